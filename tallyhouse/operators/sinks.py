@@ -1,0 +1,104 @@
+"""Parquet tables that are replaced or appended to atomically.
+
+A table is a folder of *segments*.  Each write goes to a new segment folder
+and becomes visible only once Spark has committed it (its ``_SUCCESS``
+marker exists), so a failed or stopped write leaves the previous content
+readable and is simply ignored.  A ``snapshot`` segment replaces everything
+before it; a ``delta`` segment adds rows to it.  Reading returns the latest
+snapshot plus the committed deltas after it.
+
+This is the write-new-then-switch rule that plain parquet needs: a plan that
+overwrites the path it reads from would fail and leave the folder empty.
+Segments are never modified after commit, and older ones are kept.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+SNAPSHOT = "snapshot"
+DELTA = "delta"
+
+
+class SegmentedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    # -- file system helpers (Hadoop FileSystem of the path) -------------
+    def _fs_path(self, p: str):
+        jvm = self.spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, hp
+
+    def segments(self) -> list[tuple[str, str]]:
+        """Committed segments in write order, as ``(name, kind)``."""
+        fs, root = self._fs_path(self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not status.isDirectory() or name.startswith(("_", ".")):
+                continue
+            parts = name.split("-")
+            if len(parts) < 3 or parts[1] not in (SNAPSHOT, DELTA):
+                continue
+            success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(success):
+                out.append((name, parts[1]))
+        return sorted(out)
+
+    def visible_paths(self) -> list[str]:
+        segs = self.segments()
+        start = 0
+        for i, (_, kind) in enumerate(segs):
+            if kind == SNAPSHOT:
+                start = i
+        return [f"{self.path}/{name}" for name, _ in segs[start:]]
+
+    def exists(self) -> bool:
+        return bool(self.segments())
+
+    def read(self) -> DataFrame:
+        """Current content; an empty frame of ``schema`` when nothing is committed."""
+        paths = self.visible_paths()
+        if not paths:
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed data under {self.path}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        # One scan over every visible segment folder.
+        return reader.parquet(*paths)
+
+    # -- writes ----------------------------------------------------------
+    def _new_segment(self, kind: str) -> str:
+        stamp = f"{time.time_ns():020d}"
+        return f"{self.path}/{stamp}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, df: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
+        target = self._new_segment(kind)
+        if self.schema is not None:
+            df = df.select(*[f.name for f in self.schema.fields])
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return target
+
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as the table's whole new content, in one commit."""
+        return self._write(df, SNAPSHOT, partition_by)
+
+    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Add the rows of ``df`` to the table, in one commit."""
+        return self._write(df, DELTA, partition_by)
