@@ -18,7 +18,10 @@ from tallyhouse.functions.money import REVENUE_TYPE
 from tallyhouse.operators.ranking import running_sum, top_k_per_group, top_n
 from tallyhouse.plans.reports import facts_in_period
 
-ZERO = F.lit(Decimal("0.00")).cast(REVENUE_TYPE)
+
+
+def _zero():
+    return F.lit(Decimal("0.00")).cast(REVENUE_TYPE)
 
 
 def _revenue():
@@ -41,7 +44,7 @@ def daily_revenue_series(facts: DataFrame) -> DataFrame:
     ).select(F.explode(F.sequence("lo", "hi")).alias("date"))
     return calendar.join(daily, "date", "left").select(
         "date",
-        F.coalesce("revenue", ZERO).alias("revenue"),
+        F.coalesce("revenue", _zero()).alias("revenue"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
         F.coalesce("sale_count", F.lit(0)).cast("bigint").alias("sale_count"),
     )
@@ -286,7 +289,7 @@ def city_month_over_month_growth(facts: DataFrame) -> DataFrame:
         "city_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_revenue")
     )
     joined = monthly.join(prev, ["city_id", "month"], "left").withColumn(
-        "prev_revenue", F.coalesce("prev_revenue", ZERO)
+        "prev_revenue", F.coalesce("prev_revenue", _zero())
     )
     growth = F.when(
         F.col("prev_revenue") != 0,

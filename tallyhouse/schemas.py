@@ -8,6 +8,8 @@ columns are DECIMAL(10,2); ranking totals are DECIMAL(14,2).
 
 from __future__ import annotations
 
+import re
+
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -25,8 +27,25 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_SIMPLE_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable struct from ``"name TYPE, ..."`` (no session needed)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", columns):
+        name, typ = part.split(None, 1)
+        typ = typ.strip().upper()
+        m = re.fullmatch(r"DECIMAL\((\d+),\s*(\d+)\)", typ)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[typ]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
 
 
 NAME_MAX = 255
