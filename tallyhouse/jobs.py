@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import analytics, dimensions, facts, quality, reports
 from tallyhouse.sources import scans, xml_feed
+from tallyhouse.session import new_work_folder
 from tallyhouse.sources.raw import Sources
 
 DEFAULT_START = date(2024, 1, 1)
@@ -280,3 +281,111 @@ def exact_duplicate_report(spark, folder):
 
 def key_skew_profile(spark, folder):
     return quality.key_skew_profile(Sources(spark, folder))
+
+
+# -- rankings stored in history --------------------------------------------
+
+def _history(spark, root, spec):
+    from tallyhouse.operators.sinks import SegmentedTable
+
+    root = root or new_work_folder(spark, "warehouse")
+    return SegmentedTable(spark, f"{root}/{spec.name}", spec.schema)
+
+
+def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
+                      computed_at: datetime | None = None, warehouse_root: str | None = None):
+    """Rank cities for a period and append the top N to the ``top_sales_by_city`` history."""
+    from tallyhouse.schemas import TOP_SALES_BY_CITY
+
+    w = Warehouse(spark, folder)
+    rows = reports.top_sales_by_city(w.facts, w.dim_city, start, end, n, computed_at or datetime.now(timezone.utc))
+    segment = _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(rows)
+    return spark.read.schema(TOP_SALES_BY_CITY.schema).parquet(segment)
+
+
+def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
+                 computed_at: datetime | None = None, warehouse_root: str | None = None):
+    """Rank salesmen for a period and append the top N to the ``top_salesmen`` history."""
+    from tallyhouse.schemas import TOP_SALESMEN
+
+    w = Warehouse(spark, folder)
+    rows = reports.top_salesmen(w.facts, w.dim_salesman, start, end, n, computed_at or datetime.now(timezone.utc))
+    segment = _history(spark, warehouse_root, TOP_SALESMEN).append(rows)
+    return spark.read.schema(TOP_SALESMEN.schema).parquet(segment)
+
+
+def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, warehouse_root: str | None = None):
+    """Recompute every run's rankings and append them to both histories."""
+    from pyspark.sql import functions as F
+
+    from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
+    from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
+
+    root = warehouse_root or new_work_folder(spark, "warehouse")
+    stamp = F.lit(computed_at or datetime.now(timezone.utc)).cast("timestamp")
+    w = Warehouse(spark, folder)
+    rows = reports.backfill_rankings(w.facts, w.src.report_runs, w.dim_city, w.dim_salesman)
+    from tallyhouse.operators.sinks import SegmentedTable
+
+    staged = SegmentedTable(spark, f"{root}/backfill_rankings", rows.schema)
+    done = spark.read.schema(rows.schema).parquet(staged.append(rows))
+    city = done.where(F.col("report") == "city").orderBy("run_id", "rank").select(
+        F.col("name").alias("city_name"), "state", F.col("total_sales").cast(HISTORY_TOTAL_TYPE).alias("total_sales"),
+        "period_start", "period_end", stamp.alias("computed_at"),
+    )
+    salesmen = done.where(F.col("report") == "salesman").orderBy("run_id", "rank").select(
+        F.col("name").alias("salesman_name"), F.col("total_sales").cast(HISTORY_TOTAL_TYPE).alias("total_sales"),
+        "period_start", "period_end", stamp.alias("computed_at"),
+    )
+    _history(spark, root, TOP_SALES_BY_CITY).append(city)
+    _history(spark, root, TOP_SALESMEN).append(salesmen)
+    return done
+
+
+# -- loads over the raw tables -----------------------------------------------
+
+def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = None):
+    from tallyhouse.plans.loads import load_warehouse_with_quarantine as load
+
+    return load(spark, Sources(spark, folder), warehouse_root or new_work_folder(spark, "warehouse"))
+
+
+def write_facts_by_month(spark, folder, path: str | None = None):
+    from tallyhouse.plans import refresh
+
+    target = path or f"{new_work_folder(spark, 'warehouse')}/fact_sales_by_month"
+    stored = refresh.write_facts_by_month(spark, Warehouse(spark, folder).facts, target)
+    return refresh.month_totals(stored)
+
+
+def replay_daily_incremental_loads(spark, folder):
+    from tallyhouse.plans.replay import replay_daily_incremental_loads as replay
+
+    w = Warehouse(spark, folder)
+    return replay(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman)
+
+
+# -- baskets, forecasts, segments ------------------------------------------
+
+def frequent_product_pairs(spark, folder):
+    from tallyhouse.plans import baskets
+
+    return baskets.frequent_product_pairs(Warehouse(spark, folder).facts)
+
+
+def product_association_rules(spark, folder):
+    from tallyhouse.plans import baskets
+
+    return baskets.product_association_rules(Warehouse(spark, folder).facts)
+
+
+def forecast_city_monthly_revenue(spark, folder, horizon: int = 3):
+    from tallyhouse.plans import forecast
+
+    return forecast.forecast_city_monthly_revenue(Warehouse(spark, folder).facts, horizon)
+
+
+def salesman_segments(spark, folder, k: int = 4):
+    from tallyhouse.plans import forecast
+
+    return forecast.salesman_segments(Warehouse(spark, folder).facts, k)
