@@ -81,12 +81,23 @@ class SegmentedTable:
         return reader.parquet(*paths)
 
     # -- writes ----------------------------------------------------------
-    def _new_segment(self, kind: str) -> str:
+    def _new_segment(self, kind: str, tag: str | None = None) -> str:
         stamp = f"{time.time_ns():020d}"
-        return f"{self.path}/{stamp}-{kind}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, df: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
-        target = self._new_segment(kind)
+        return f"{self.path}/{stamp}-{kind}-{tag or uuid.uuid4().hex[:12]}"
+
+    def committed_tag(self, tag: str) -> str | None:
+        """Path of the committed segment written with ``tag``, if any."""
+        for name, _ in self.segments():
+            if name.split("-", 2)[2] == tag:
+                return f"{self.path}/{name}"
+        return None
+
+    def _write(self, df: DataFrame, kind: str, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
+        if tag is not None:
+            done = self.committed_tag(tag)
+            if done is not None:
+                return done
+        target = self._new_segment(kind, tag)
         if self.schema is not None:
             df = df.select(*[f.name for f in self.schema.fields])
         writer = df.write.mode("errorifexists")
@@ -95,10 +106,14 @@ class SegmentedTable:
         writer.parquet(target)
         return target
 
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as the table's whole new content, in one commit."""
-        return self._write(df, SNAPSHOT, partition_by)
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
+        """Write ``df`` as the table's whole new content, in one commit.
+
+        With a ``tag`` (for example a micro-batch id) the write is
+        idempotent: a second write with the same tag is skipped.
+        """
+        return self._write(df, SNAPSHOT, partition_by, tag)
 
-    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Add the rows of ``df`` to the table, in one commit."""
-        return self._write(df, DELTA, partition_by)
+    def append(self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
+        """Add the rows of ``df`` to the table, in one commit (idempotent per ``tag``)."""
+        return self._write(df, DELTA, partition_by, tag)
