@@ -1,0 +1,39 @@
+"""Atomic table segments."""
+
+from pyspark.sql import types as T
+
+from tallyhouse.operators.sinks import SegmentedTable
+
+SCHEMA = T.StructType([T.StructField("id", T.LongType())])
+
+
+def ids(table):
+    return sorted(r["id"] for r in table.read().collect())
+
+
+def test_replace_append_and_empty(spark, scratch):
+    t = SegmentedTable(spark, f"{scratch}/t", SCHEMA)
+    assert ids(t) == []
+    t.append(spark.createDataFrame([(1,), (2,)], SCHEMA))
+    t.append(spark.createDataFrame([(3,)], SCHEMA))
+    assert ids(t) == [1, 2, 3]
+    t.replace(t.read().where("id > 1"))  # reading and replacing the same table is safe
+    assert ids(t) == [2, 3]
+
+
+def test_uncommitted_segment_is_invisible(spark, scratch):
+    t = SegmentedTable(spark, f"{scratch}/t", SCHEMA)
+    t.append(spark.createDataFrame([(1,)], SCHEMA))
+    # A write that never committed leaves a folder without a success marker.
+    spark.createDataFrame([(9,)], SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{scratch}/t/99999999999999999999-delta-broken")
+    assert ids(t) == [1]
+
+
+def test_tagged_writes_are_idempotent(spark, scratch):
+    t = SegmentedTable(spark, f"{scratch}/t", SCHEMA)
+    df = spark.createDataFrame([(1,)], SCHEMA)
+    t.append(df, tag="b000000000001")
+    t.append(df, tag="b000000000001")
+    assert ids(t) == [1]
