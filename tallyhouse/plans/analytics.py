@@ -155,7 +155,9 @@ def product_abc_classes(facts: DataFrame, a_share: str = "0.80", b_share: str =
     The class test compares exact decimals: the revenue before a product is
     below ``a_share`` (or ``b_share``) of the positive total.
     """
-    per = facts.groupBy("product_id").agg(_revenue().alias("revenue"))
+    # One row per product, materialized once: the total, the ranking and the
+    # non-positive products all read it.
+    per = facts.groupBy("product_id").agg(_revenue().alias("revenue")).checkpoint(eager=True)
     positive = per.where(F.col("revenue") > 0)
     total = positive.agg(F.sum("revenue")).first()[0]
     others = per.where(F.col("revenue") <= 0).select(

@@ -41,32 +41,40 @@ def frequent_pairs_from(items: DataFrame, basket_count: int, min_sales: int) ->
     )
 
 
+def prepared_baskets(facts: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct (sale, product) pairs, materialized once, and the number of baskets."""
+    items = baskets(facts).checkpoint(eager=True)
+    return items, items.select("sale_id").distinct().count()
+
+
+def _no_pairs(items: DataFrame) -> DataFrame:
+    return items.select(
+        F.col("product_id").alias("product_a"),
+        F.col("product_id").alias("product_b"),
+        F.lit(0).cast("bigint").alias("pair_sales"),
+        F.lit(0.0).alias("support"),
+    ).limit(0)
+
+
 def frequent_product_pairs(facts: DataFrame, min_sales: int | None = None) -> DataFrame:
-    items = baskets(facts)
-    basket_count = items.select("sale_id").distinct().count()
+    items, basket_count = prepared_baskets(facts)
     if basket_count == 0:
-        return items.select(
-            F.col("product_id").alias("product_a"),
-            F.col("product_id").alias("product_b"),
-            F.lit(0).cast("bigint").alias("pair_sales"),
-            F.lit(0.0).alias("support"),
-        ).limit(0)
+        return _no_pairs(items)
     return frequent_pairs_from(items, basket_count, min_sales or default_min_sales(basket_count))
 
 
 def product_association_rules(facts: DataFrame, min_sales: int | None = None, min_confidence: float = 0.05) -> DataFrame:
     """Rules antecedent -> consequent from the frequent pairs, with confidence and lift."""
-    items = baskets(facts)
-    basket_count = items.select("sale_id").distinct().count()
-    pairs = frequent_product_pairs(facts, min_sales)
+    items, basket_count = prepared_baskets(facts)
     if basket_count == 0:
-        return pairs.select(
+        return _no_pairs(items).select(
             F.col("product_a").alias("antecedent"),
             F.col("product_b").alias("consequent"),
             "pair_sales",
             F.lit(0.0).alias("confidence"),
             F.lit(0.0).alias("lift"),
         )
+    pairs = frequent_pairs_from(items, basket_count, min_sales or default_min_sales(basket_count))
     item_counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     both = pairs.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "pair_sales").unionByName(
         pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "pair_sales")

@@ -140,25 +140,30 @@ def load_dim_salesman(tables: WarehouseTables, responses: DataFrame) -> DataFram
 
 
 def fact_batch_violations(batch_facts: DataFrame, orphan_lines: DataFrame, dims: dict[str, DataFrame]) -> list[dict]:
-    """Rule breaks of a fact batch: orphans, NULLs, repeated ids, unknown members, overflow."""
+    """Rule breaks of a fact batch: orphans, NULLs, repeated ids, unknown members, overflow.
+
+    Everything except orphans is one aggregate over the batch left-joined
+    to presence flags of the three dimensions.
+    """
     found = []
     orphans = orphan_lines.count()
     if orphans:
         found.append({"rule": "line without sale", "rows": orphans})
-    nulls = batch_facts.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_COLUMNS]).first().asDict()
-    found += [{"rule": f"null {c}", "rows": n} for c, n in nulls.items() if n]
-    dup = duplicate_keys(batch_facts, ["id"]).count()
-    if dup:
-        found.append({"rule": "repeated id", "ids": dup})
+    flagged = batch_facts
     for col, dim in dims.items():
-        missing = batch_facts.where(F.col(col).isNotNull()).join(
-            dim.select(F.col("id").alias(col)), col, "left_anti"
-        ).count()
-        if missing:
-            found.append({"rule": f"unknown {col}", "rows": missing})
-    over = batch_facts.where(~fits_fact_amount("line_total")).count()
-    if over:
-        found.append({"rule": "line_total over 99999999.99", "rows": over})
+        flag = dim.select(F.col("id").alias(col)).distinct().withColumn(f"_{col}_known", F.lit(True))
+        flagged = flagged.join(flag, col, "left")
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in FACT_COLUMNS]
+    aggs += [
+        F.count_if(F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()).alias(f"unknown {col}")
+        for col in dims
+    ]
+    aggs += [
+        F.count_if(~F.coalesce(fits_fact_amount("line_total"), F.lit(True))).alias("line_total over 99999999.99"),
+        (F.count("id") - F.count_distinct("id")).alias("repeated id"),
+    ]
+    counts = flagged.agg(*aggs).first().asDict()
+    found += [{"rule": k, "rows": v} for k, v in counts.items() if v]
     return found
 
 
