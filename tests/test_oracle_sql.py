@@ -1,4 +1,4 @@
-"""Each query with reference SQL agrees with DuckDB over the same raw tables."""
+"""Each query whose result SQL can state agrees with that SQL run by DuckDB on the same raw tables."""
 
 import datetime as dt
 import math
