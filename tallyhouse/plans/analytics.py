@@ -351,15 +351,20 @@ def approx_sale_value_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Dat
 def approx_heavy_hitter_products(sale_items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of all sale lines with a product.
 
-    Counting is a partial (map-side) aggregate, so each task holds at most
-    one counter per product it sees and the shuffle carries one row per
-    product and task.  The shares are exact.
+    One pass over the lines: counting is a partial (map-side) aggregate, so
+    each task holds at most one counter per product it sees and the shuffle
+    carries one row per product and task.  The per-product counts are
+    checkpointed, and the total is summed from them.  The shares are exact.
     """
-    lines = sale_items.where(F.col("product_id").isNotNull())
-    total = lines.count()
+    counts = (
+        sale_items.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .checkpoint(eager=True)
+    )
+    total = counts.agg(F.sum("_c")).first()[0] or 0
     if total == 0:
-        return lines.select("product_id", F.lit(None).cast("double").alias("share_estimate")).limit(0)
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
+        return counts.select("product_id", F.lit(None).cast("double").alias("share_estimate")).limit(0)
     return counts.where(F.col("_c") >= F.lit(min_share * total)).select(
         "product_id", (F.col("_c") / F.lit(total)).cast("double").alias("share_estimate")
     )
