@@ -56,13 +56,17 @@ class SegmentedTable:
                 out.append((name, parts[1]))
         return sorted(out)
 
-    def visible_paths(self) -> list[str]:
+    def visible_segments(self) -> list[tuple[str, str]]:
+        """``(path, tag)`` of the segments a read returns: the latest snapshot and later deltas."""
         segs = self.segments()
         start = 0
         for i, (_, kind) in enumerate(segs):
             if kind == SNAPSHOT:
                 start = i
-        return [f"{self.path}/{name}" for name, _ in segs[start:]]
+        return [(f"{self.path}/{name}", name.split("-", 2)[2]) for name, _ in segs[start:]]
+
+    def visible_paths(self) -> list[str]:
+        return [p for p, _ in self.visible_segments()]
 
     def exists(self) -> bool:
         return bool(self.segments())

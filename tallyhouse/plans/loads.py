@@ -167,10 +167,37 @@ def fact_batch_violations(batch_facts: DataFrame, orphan_lines: DataFrame, dims:
     return found
 
 
+MARK_TAG = "mark"
+
+
+def mark_tag(mark: int) -> str:
+    return f"{MARK_TAG}{int(mark):020d}"
+
+
+def stored_mark(facts: SegmentedTable) -> int:
+    """Largest stored fact id, or 0.
+
+    Each appended fact batch records its largest id in its segment tag, so
+    the mark comes from the folder listing, committed together with the
+    rows; only segments written without a tag are scanned for ``max(id)``.
+    """
+    marks, untagged = [0], []
+    for path, tag in facts.visible_segments():
+        digits = tag[len(MARK_TAG):]
+        if tag.startswith(MARK_TAG) and digits.isdigit():
+            marks.append(int(digits))
+        else:
+            untagged.append(path)
+    if untagged:
+        scanned = facts.spark.read.schema(facts.schema).parquet(*untagged).agg(F.max("id")).first()[0]
+        marks.append(int(scanned or 0))
+    return max(marks)
+
+
 def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_headers: DataFrame) -> DataFrame:
     """Append the lines above the stored mark to ``fact_sales``, all or nothing."""
     facts = tables.fact_sales
-    mark = int(facts.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    mark = stored_mark(facts)
     lines = scan_items_above_mark(sale_items, mark).drop("committed_at")
     if lines.isEmpty():
         return facts.read()
@@ -190,7 +217,11 @@ def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_h
     problems = fact_batch_violations(built, orphans, dims)
     if problems:
         raise ValidationError("fact_sales", problems)
-    facts.append(built.withColumn("line_total", F.col("line_total").cast(FACT_AMOUNT_TYPE)).select(*FACT_COLUMNS))
+    top = int(built.agg(F.max("id")).first()[0])
+    facts.append(
+        built.withColumn("line_total", F.col("line_total").cast(FACT_AMOUNT_TYPE)).select(*FACT_COLUMNS),
+        tag=mark_tag(top),
+    )
     return facts.read()
 
 
