@@ -17,6 +17,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import REVENUE_TYPE
 from tallyhouse.operators.ranking import running_sum, top_k_per_group, top_n
 from tallyhouse.plans.reports import facts_in_period
+from tallyhouse.session import materialize
 
 
 
@@ -157,7 +158,7 @@ def product_abc_classes(facts: DataFrame, a_share: str = "0.80", b_share: str =
     """
     # One row per product, materialized once: the total, the ranking and the
     # non-positive products all read it.
-    per = facts.groupBy("product_id").agg(_revenue().alias("revenue")).checkpoint(eager=True)
+    per = facts.groupBy("product_id").agg(_revenue().alias("revenue")).transform(materialize)
     positive = per.where(F.col("revenue") > 0)
     total = positive.agg(F.sum("revenue")).first()[0]
     others = per.where(F.col("revenue") <= 0).select(
@@ -360,7 +361,7 @@ def approx_heavy_hitter_products(sale_items: DataFrame, min_share: float = 0.01)
         sale_items.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_c"))
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     total = counts.agg(F.sum("_c")).first()[0] or 0
     if total == 0:

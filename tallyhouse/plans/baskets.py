@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tallyhouse.session import materialize
 
 
 def baskets(facts: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def frequent_pairs_from(items: DataFrame, basket_count: int, min_sales: int) ->
 
 def prepared_baskets(facts: DataFrame) -> tuple[DataFrame, int]:
     """Distinct (sale, product) pairs, materialized once, and the number of baskets."""
-    items = baskets(facts).checkpoint(eager=True)
+    items = baskets(facts).transform(materialize)
     return items, items.select("sale_id").distinct().count()
 
 

@@ -36,6 +36,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources.csv_files import check_header
 from tallyhouse.sources.scans import scan_city_file, scan_items_above_mark, scan_product_file
 from tallyhouse.sources.xml_feed import shred_parsed
+from tallyhouse.session import materialize
 
 
 @dataclass
@@ -202,8 +203,8 @@ def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_h
     if lines.isEmpty():
         return facts.read()
     # One materialization of the batch serves every check and the write.
-    lines = lines.checkpoint(eager=True)
-    built = build_fact_sales(lines, sale_headers).checkpoint(eager=True)
+    lines = lines.transform(materialize)
+    built = build_fact_sales(lines, sale_headers).transform(materialize)
     orphans = lines.join(
         sale_headers.select(F.col("id").alias("sale_id")).where(F.col("sale_id").isNotNull()).distinct(),
         "sale_id",

@@ -5,26 +5,38 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their tables and streaming checkpoints below it.  Only when
-    the setting is absent (a local session) is a fresh local folder created
-    and registered as the checkpoint directory.
+    Jobs write their tables and streaming checkpoints below it, and
+    ``DataFrame.checkpoint`` writes there too, so the folder is also
+    registered with the SparkContext when only the setting names it.  Only
+    when the setting is absent (a local session) is a fresh local folder
+    created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tallyhouse-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+
+    Used where several actions read the same derived data; a lost executor
+    then costs a re-read of the checkpoint files, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"

@@ -17,6 +17,7 @@ from tallyhouse.operators.sinks import SegmentedTable
 from tallyhouse.plans.dimensions import judge_responses
 from tallyhouse.schemas import _schema
 from tallyhouse.sources.xml_feed import shred_parsed
+from tallyhouse.session import materialize
 
 NAMES_SCHEMA = _schema("id BIGINT, name STRING, fetched_at TIMESTAMP, response_id BIGINT")
 REJECTED_SCHEMA = _schema("response_id BIGINT, fetched_at TIMESTAMP, record_count INT, reason STRING")
@@ -31,7 +32,7 @@ class SalesmanFeedApplier:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}"
-        judged = judge_responses(batch.select("response_id", "fetched_at", "payload")).checkpoint(eager=True)
+        judged = judge_responses(batch.select("response_id", "fetched_at", "payload")).transform(materialize)
         seen_rejected = self.rejected.read().select("response_id")
         self.rejected.append(
             judged.where(F.col("reason").isNotNull())

@@ -31,9 +31,10 @@ def rows(values):
     return sorted((tuple(norm(x) for x in r) for r in values), key=repr)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, name):
-    folder = scale_dir("sf0.01")
+def test_query_matches_sql(spark, name, tables):
+    folder = scale_dir(tables)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for spec in RAW_TABLES:
