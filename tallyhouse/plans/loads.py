@@ -199,11 +199,11 @@ def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_h
     """Append the lines above the stored mark to ``fact_sales``, all or nothing."""
     facts = tables.fact_sales
     mark = stored_mark(facts)
-    lines = scan_items_above_mark(sale_items, mark).drop("committed_at")
+    # One materialization of the lines above the mark (a single read of the
+    # source) serves the emptiness test, every check and the write.
+    lines = scan_items_above_mark(sale_items, mark).drop("committed_at").transform(materialize)
     if lines.isEmpty():
         return facts.read()
-    # One materialization of the batch serves every check and the write.
-    lines = lines.transform(materialize)
     built = build_fact_sales(lines, sale_headers).transform(materialize)
     orphans = lines.join(
         sale_headers.select(F.col("id").alias("sale_id")).where(F.col("sale_id").isNotNull()).distinct(),
