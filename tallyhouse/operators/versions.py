@@ -1,20 +1,19 @@
 """Collapsing repeated rows of a key into one row, or none.
 
-Both operators are a single ``groupBy`` aggregate on the key, so Spark
-combines rows map-side before the shuffle and a key held by very many rows
-costs a partial aggregate, never a buffered group.
-
-The trick: for a struct ``v`` of the value columns, ``max(v)`` and
-``min(v)`` over a key's rows are equal (null-safe) exactly when all the rows
-carry the same values.  Identical copies therefore count once, and two
-distinct rows are detected without collecting or sorting anything.
+The test for "all rows of a group carry the same values" is column-wise:
+two rows differ exactly when some column differs, and a column differs
+within a group exactly when its ``min`` and ``max`` differ or NULLs are
+mixed with values (``count(c)`` is neither 0 nor the group's row count).
+These are primitive aggregates, so Spark plans them as hash aggregates with
+map-side partial aggregation: a key held by very many rows costs a partial
+aggregate, never a buffered group, and identical copies count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +24,24 @@ def all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def _column_aggs(values: Sequence[str]) -> list[Column]:
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in values:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_c_{c}")]
+    return aggs
+
+
+def _all_rows_equal(values: Sequence[str]) -> Column:
+    same = F.lit(True)
+    for c in values:
+        same = (
+            same
+            & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
+            & ((F.col(f"_c_{c}") == 0) | (F.col(f"_c_{c}") == F.col("_n")))
+        )
+    return same
+
+
 def single_valid_row(
     df: DataFrame,
     key: Sequence[str],
@@ -37,18 +54,13 @@ def single_valid_row(
     more distinct rows.  Returns ``key + values``.
     """
     key = list(key)
-    vals = F.struct(*[F.col(c) for c in values])
     agg = (
         df.where(all_not_null(key))
         .groupBy(*key)
-        .agg(
-            F.max(vals).alias("_hi"),
-            F.min(vals).alias("_lo"),
-            F.count_if(~F.coalesce(valid, F.lit(False))).alias("_bad"),
-        )
+        .agg(*_column_aggs(values), F.count_if(~F.coalesce(valid, F.lit(False))).alias("_bad"))
     )
-    return agg.where((F.col("_bad") == 0) & F.col("_hi").eqNullSafe(F.col("_lo"))).select(
-        *key, *[F.col(f"_hi.{c}").alias(c) for c in values]
+    return agg.where((F.col("_bad") == 0) & _all_rows_equal(values)).select(
+        *key, *[F.col(f"_hi_{c}").alias(c) for c in values]
     )
 
 
@@ -65,27 +77,26 @@ def latest_version(
     ``order_col`` the key is left out.  Returns ``key + values + order_col``
     and, with ``count_versions``, ``version_count`` (distinct rows of the
     key).
+
+    One shuffle by the key serves everything: a window finds the greatest
+    ``order_col`` per key, and the rows at it are checked column-wise by a
+    hash aggregate on the same partitioning.
     """
     key = list(key)
-    rank = F.unix_micros(F.col(order_col).cast("timestamp")) if _is_time(df, order_col) else F.col(order_col)
-    hi = F.struct(F.col(order_col).alias("o"), *[F.col(c) for c in values])
-    lo = F.struct((-rank).alias("o"), *[F.col(c) for c in values])
-    aggs = [F.max(hi).alias("_hi"), F.min(lo).alias("_lo")]
+    w = Window.partitionBy(*key)
+    rows = df
+    extra: list[Column] = []
     if count_versions:
-        aggs.append(
-            F.count_distinct(F.struct(F.col(order_col), *[F.col(c) for c in values]))
-            .cast("int")
-            .alias("version_count")
-        )
-    agg = df.groupBy(*key).agg(*aggs)
-    same = F.struct(*[F.col(f"_hi.{c}") for c in values]).eqNullSafe(
-        F.struct(*[F.col(f"_lo.{c}") for c in values])
+        # Distinct rows first, on the key's partitioning, so a count over the
+        # key's window is the number of versions.
+        rows = df.repartition(*key).dropDuplicates([*key, order_col, *values])
+        rows = rows.withColumn("_versions", F.count(F.lit(1)).over(w))
+        extra = [F.max("_versions").cast("int").alias("version_count")]
+    at_latest = rows.withColumn("_latest", F.max(order_col).over(w)).where(
+        F.col(order_col) == F.col("_latest")
     )
-    out = [*key, *[F.col(f"_hi.{c}").alias(c) for c in values], F.col("_hi.o").alias(order_col)]
+    agg = at_latest.groupBy(*key, order_col).agg(*_column_aggs(values), *extra)
+    out = [*key, *[F.col(f"_hi_{c}").alias(c) for c in values], order_col]
     if count_versions:
         out.append("version_count")
-    return agg.where(same).select(*out)
-
-
-def _is_time(df: DataFrame, col: str) -> bool:
-    return df.schema[col].dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
+    return agg.where(_all_rows_equal(values)).select(*out)
