@@ -49,58 +49,71 @@ class Warehouse:
 # -- sources -------------------------------------------------------------
 
 def scan_sale_headers(spark, folder):
+    """Sales extract with its declared schema; fails if a stored column has another type."""
     return scans.scan_sale_headers(Sources(spark, folder).sale_headers)
 
 
 def scan_items_above_mark(spark, folder, mark: int = 0):
+    """Sale lines with id strictly above ``mark``; the bound is pushed into the scan."""
     return scans.scan_items_above_mark(Sources(spark, folder).sale_items, mark)
 
 
 def scan_city_file(spark, folder):
+    """City CSV cells as typed rows (trimmed whole-number id, text untouched)."""
     return scans.scan_city_file(Sources(spark, folder).city_file)
 
 
 def scan_product_file(spark, folder):
+    """Product CSV cells as typed rows with the list price as DECIMAL(10,2)."""
     return scans.scan_product_file(Sources(spark, folder).product_file)
 
 
 def shred_salesman_feed(spark, folder):
+    """One row per salesman record of every well-formed distinct response."""
     return xml_feed.shred_salesman_feed(Sources(spark, folder).salesman_feed)
 
 
 # -- dimensions and facts --------------------------------------------------
 
 def current_dim_city(spark, folder):
+    """The clean city dimension: one valid, unambiguous row per city id."""
     return Warehouse(spark, folder).dim_city
 
 
 def current_dim_product(spark, folder):
+    """The clean product dimension: one valid, unambiguous row per product id."""
     return Warehouse(spark, folder).dim_product
 
 
 def current_dim_salesman(spark, folder):
+    """The salesman dimension after applying every accepted response in fetch order."""
     return Warehouse(spark, folder).dim_salesman
 
 
 def rejected_salesman_responses(spark, folder):
+    """Service responses the salesman load rejects, with the first reason."""
     return dimensions.rejected_salesman_responses(Sources(spark, folder).salesman_feed)
 
 
 def quarantine_reference_rows(spark, folder):
+    """City and product file rows that do not become a dimension row, with the reason."""
     src = Sources(spark, folder)
     return dimensions.quarantine_reference_rows(src.city_file, src.product_file)
 
 
 def build_fact_sales(spark, folder):
+    """Lines joined to headers as they are, before any check, with exact line totals."""
     src = Sources(spark, folder)
     return facts.build_fact_sales(src.sale_items, src.sale_headers)
 
 
 def clean_fact_sales(spark, folder):
+    """The validated fact table: one row per line id that passes every warehouse rule."""
     return Warehouse(spark, folder).facts
 
 
 def quarantine_sale_items(spark, folder):
+    """Every sale line row that does not become a clean fact, with the first rule it breaks."""
     w = Warehouse(spark, folder)
     return facts.quarantine_sale_items(
         w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman
@@ -108,37 +121,45 @@ def quarantine_sale_items(spark, folder):
 
 
 def quarantine_sale_headers(spark, folder):
+    """Header rows other than one copy of each valid header, with the reason."""
     return facts.quarantine_sale_headers(Sources(spark, folder).sale_headers)
 
 
 def latest_sale_items(spark, folder):
+    """The current version of every line id, with its number of distinct versions."""
     return facts.latest_sale_items(Sources(spark, folder).sale_items)
 
 
 def item_edit_history(spark, folder):
+    """Line ids changed after their first commit, with first and last quantity and price."""
     return facts.item_edit_history(Sources(spark, folder).sale_items)
 
 
 def high_water_mark(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """The id cursor a load started at ``as_of`` would use (largest committed id, or 0)."""
     return facts.high_water_mark(Sources(spark, folder).sale_items, as_of)
 
 
 def late_items_below_mark(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """Lines committed at or after ``as_of`` below that time's cursor: never loaded."""
     return facts.late_items_below_mark(Sources(spark, folder).sale_items, as_of)
 
 
 # -- reports -------------------------------------------------------------
 
 def default_report_period(spark, folder):
+    """Each run's default report period: 30 days before its interval start to its end."""
     return reports.default_report_period(Sources(spark, folder).report_runs)
 
 
 def city_revenue_full_ranking(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Every city's revenue, lines and sales in a period, with its competition rank."""
     w = Warehouse(spark, folder)
     return reports.city_revenue_full_ranking(w.facts, w.dim_city, start, end)
 
 
 def salesman_revenue_full_ranking(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Every salesman's revenue, lines and sales in a period, with its rank."""
     w = Warehouse(spark, folder)
     return reports.salesman_revenue_full_ranking(w.facts, w.dim_salesman, start, end)
 
@@ -153,133 +174,163 @@ def city_ranking_preview(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n:
 # -- analytics -------------------------------------------------------------
 
 def daily_revenue_series(spark, folder):
+    """Gap-free daily revenue, lines and sales over the span of clean facts."""
     return analytics.daily_revenue_series(Warehouse(spark, folder).facts)
 
 
 def sales_by_weekday(spark, folder):
+    """Revenue, sales and lines per ISO weekday over all clean facts."""
     return analytics.sales_by_weekday(Warehouse(spark, folder).facts)
 
 
 def salesman_activity_span(spark, folder):
+    """First and last sale date, active days, sales and revenue per salesman."""
     return analytics.salesman_activity_span(Warehouse(spark, folder).facts)
 
 
 def inactive_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Salesmen without facts in a period, with their last sale before it."""
     w = Warehouse(spark, folder)
     return analytics.inactive_salesmen(w.facts, w.dim_salesman, start, end)
 
 
 def unsold_products(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Catalogue products without facts in a period."""
     w = Warehouse(spark, folder)
     return analytics.unsold_products(w.facts, w.dim_product, start, end)
 
 
 def city_period_comparison(spark, folder, a_start=date(2024, 1, 1), a_end=date(2024, 6, 30),
                            b_start=date(2024, 4, 1), b_end=date(2024, 12, 31)):
+    """Each city's revenue in two periods side by side, with the change."""
     return analytics.city_period_comparison(Warehouse(spark, folder).facts, a_start, a_end, b_start, b_end)
 
 
 def price_deviation_by_product(spark, folder):
+    """How charged prices compare with each product's list price."""
     w = Warehouse(spark, folder)
     return analytics.price_deviation_by_product(w.facts, w.dim_product)
 
 
 def unit_price_outliers(spark, folder):
+    """Facts priced below half or above 1.5 times their product's lower median price."""
     return analytics.unit_price_outliers(Warehouse(spark, folder).facts)
 
 
 def product_abc_classes(spark, folder):
+    """A/B/C classes of products by cumulative share of revenue."""
     return analytics.product_abc_classes(Warehouse(spark, folder).facts)
 
 
 def returns_by_product(spark, folder):
+    """Returned units and value per product against units sold."""
     return analytics.returns_by_product(Warehouse(spark, folder).facts)
 
 
 def top_cities_per_state(spark, folder, start=DEFAULT_START, end=DEFAULT_END, k: int = 3):
+    """The k best-selling cities within each state for a period."""
     w = Warehouse(spark, folder)
     return analytics.top_cities_per_state(w.facts, w.dim_city, start, end, k)
 
 
 def top_products_by_revenue(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10):
+    """The n products with the highest revenue in a period, with units."""
     w = Warehouse(spark, folder)
     return analytics.top_products_by_revenue(w.facts, w.dim_product, start, end, n)
 
 
 def top_salesmen_per_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, k: int = 3):
+    """The k best-selling salesmen within each city for a period."""
     w = Warehouse(spark, folder)
     return analytics.top_salesmen_per_city(w.facts, w.dim_salesman, start, end, k)
 
 
 def monthly_revenue_by_city(spark, folder):
+    """Revenue, lines, sales and units per city and calendar month."""
     return analytics.monthly_revenue_by_city(Warehouse(spark, folder).facts)
 
 
 def monthly_revenue_by_category(spark, folder):
+    """Revenue, units and lines per product category and month."""
     w = Warehouse(spark, folder)
     return analytics.monthly_revenue_by_category(w.facts, w.dim_product)
 
 
 def revenue_rollup_year_state_category(spark, folder):
+    """Revenue by year, state and category with subtotals and a grand total."""
     w = Warehouse(spark, folder)
     return analytics.revenue_rollup_year_state_category(w.facts, w.dim_city, w.dim_product)
 
 
 def city_month_over_month_growth(spark, folder):
+    """Each city's monthly revenue against the previous calendar month."""
     return analytics.city_month_over_month_growth(Warehouse(spark, folder).facts)
 
 
 def salesman_running_revenue(spark, folder):
+    """Each salesman's revenue per sale date and cumulative to that date."""
     return analytics.salesman_running_revenue(Warehouse(spark, folder).facts)
 
 
 def sale_basket_stats(spark, folder):
+    """Per sale: lines, units, distinct products and total over clean facts."""
     return analytics.sale_basket_stats(Warehouse(spark, folder).facts)
 
 
 def approx_distinct_products_per_city(spark, folder):
+    """HyperLogLog estimate of distinct products bought per city."""
     return analytics.approx_distinct_products_per_city(Warehouse(spark, folder).facts)
 
 
 def approx_sale_value_quantiles(spark, folder):
+    """Approximate median, p90 and p99 sale value per month."""
     return analytics.approx_sale_value_quantiles(Warehouse(spark, folder).facts)
 
 
 def approx_heavy_hitter_products(spark, folder):
+    """Products on at least one percent of all sale lines, with their share."""
     return analytics.approx_heavy_hitter_products(Sources(spark, folder).sale_items)
 
 
 def duplicate_city_names(spark, folder):
+    """Names shared by several cities, which labels alone cannot tell apart."""
     return analytics.duplicate_city_names(Warehouse(spark, folder).dim_city)
 
 
 # -- data quality ----------------------------------------------------------
 
 def check_not_null(spark, folder):
+    """NULL counts of every column the warehouse stores as required."""
     return quality.check_not_null(Sources(spark, folder))
 
 
 def check_primary_key(spark, folder):
+    """Key values held by two or more rows where the warehouse needs them unique."""
     return quality.check_primary_key(Sources(spark, folder))
 
 
 def check_foreign_keys(spark, folder):
+    """References from sales and lines to sales, salesmen, cities and products that do not exist."""
     return quality.check_foreign_keys(Sources(spark, folder))
 
 
 def check_value_bounds(spark, folder):
+    """Counts of values too long or too large for the warehouse column types."""
     return quality.check_value_bounds(Sources(spark, folder))
 
 
 def conform_product_rows(spark, folder):
+    """Catalogue rows in the dimension's types, with the first column that cannot be stored."""
     return quality.conform_product_rows(Sources(spark, folder).product_file)
 
 
 def exact_duplicate_report(spark, folder):
+    """Rows, distinct rows and exact repeats of each raw table."""
     return quality.exact_duplicate_report(Sources(spark, folder))
 
 
 def key_skew_profile(spark, folder):
+    """The heaviest values of the join and grouping keys, to size skew handling."""
     return quality.key_skew_profile(Sources(spark, folder))
 
 
@@ -345,12 +396,14 @@ def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, w
 # -- loads over the raw tables -----------------------------------------------
 
 def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = None):
+    """Load dimensions, facts and quarantine tables from the raw tables; row counts read back."""
     from tallyhouse.plans.loads import load_warehouse_with_quarantine as load
 
     return load(spark, Sources(spark, folder), warehouse_root or new_work_folder(spark, "warehouse"))
 
 
 def write_facts_by_month(spark, folder, path: str | None = None):
+    """Store clean facts partitioned by sale month (replacing the folder); month totals read back."""
     from tallyhouse.plans import refresh
 
     target = path or f"{new_work_folder(spark, 'warehouse')}/fact_sales_by_month"
@@ -359,6 +412,7 @@ def write_facts_by_month(spark, folder, path: str | None = None):
 
 
 def replay_daily_incremental_loads(spark, folder):
+    """Which lines the daily id-cursor load loads, in which scheduled run, and at what total."""
     from tallyhouse.plans.replay import replay_daily_incremental_loads as replay
 
     w = Warehouse(spark, folder)
@@ -368,24 +422,28 @@ def replay_daily_incremental_loads(spark, folder):
 # -- baskets, forecasts, segments ------------------------------------------
 
 def frequent_product_pairs(spark, folder):
+    """Product pairs bought together in at least ``min_sales`` baskets."""
     from tallyhouse.plans import baskets
 
     return baskets.frequent_product_pairs(Warehouse(spark, folder).facts)
 
 
 def product_association_rules(spark, folder):
+    """Rules 'buyers of A also buy B' with confidence and lift."""
     from tallyhouse.plans import baskets
 
     return baskets.product_association_rules(Warehouse(spark, folder).facts)
 
 
 def forecast_city_monthly_revenue(spark, folder, horizon: int = 3):
+    """Trend-plus-season forecast of each city's revenue for the next months."""
     from tallyhouse.plans import forecast
 
     return forecast.forecast_city_monthly_revenue(Warehouse(spark, folder).facts, horizon)
 
 
 def salesman_segments(spark, folder, k: int = 4):
+    """K-means segments of salesmen by revenue, basket value, activity and city mix."""
     from tallyhouse.plans import forecast
 
     return forecast.salesman_segments(Warehouse(spark, folder).facts, k)

@@ -24,14 +24,16 @@ def all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _column_aggs(values: Sequence[str]) -> list[Column]:
+def column_aggs(values: Sequence[str]) -> list[Column]:
+    """Row count plus min, max and non-null count of each value column."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in values:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_c_{c}")]
     return aggs
 
 
-def _all_rows_equal(values: Sequence[str]) -> Column:
+def all_rows_equal(values: Sequence[str]) -> Column:
+    """True when the aggregated rows of a group carry identical values (see module notes)."""
     same = F.lit(True)
     for c in values:
         same = (
@@ -57,9 +59,9 @@ def single_valid_row(
     agg = (
         df.where(all_not_null(key))
         .groupBy(*key)
-        .agg(*_column_aggs(values), F.count_if(~F.coalesce(valid, F.lit(False))).alias("_bad"))
+        .agg(*column_aggs(values), F.count_if(~F.coalesce(valid, F.lit(False))).alias("_bad"))
     )
-    return agg.where((F.col("_bad") == 0) & _all_rows_equal(values)).select(
+    return agg.where((F.col("_bad") == 0) & all_rows_equal(values)).select(
         *key, *[F.col(f"_hi_{c}").alias(c) for c in values]
     )
 
@@ -95,8 +97,8 @@ def latest_version(
     at_latest = rows.withColumn("_latest", F.max(order_col).over(w)).where(
         F.col(order_col) == F.col("_latest")
     )
-    agg = at_latest.groupBy(*key, order_col).agg(*_column_aggs(values), *extra)
+    agg = at_latest.groupBy(*key, order_col).agg(*column_aggs(values), *extra)
     out = [*key, *[F.col(f"_hi_{c}").alias(c) for c in values], order_col]
     if count_versions:
         out.append("version_count")
-    return agg.where(_all_rows_equal(values)).select(*out)
+    return agg.where(all_rows_equal(values)).select(*out)

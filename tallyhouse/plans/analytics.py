@@ -61,6 +61,7 @@ def sales_by_weekday(facts: DataFrame) -> DataFrame:
 
 
 def salesman_activity_span(facts: DataFrame) -> DataFrame:
+    """First and last sale date, active days, distinct sales and revenue per salesman."""
     return facts.groupBy("salesman_id").agg(
         F.min("date").alias("first_sale_date"),
         F.max("date").alias("last_sale_date"),
@@ -184,6 +185,7 @@ def product_abc_classes(facts: DataFrame, a_share: str = "0.80", b_share: str =
 
 
 def returns_by_product(facts: DataFrame) -> DataFrame:
+    """Per product with a return: returned units and value, units sold and the return rate."""
     q = F.col("quantity")
     per = facts.groupBy("product_id").agg(
         F.count_if(q < 0).alias("_neg"),
@@ -198,6 +200,7 @@ def returns_by_product(facts: DataFrame) -> DataFrame:
 
 
 def top_cities_per_state(facts: DataFrame, dim_city: DataFrame, start, end, k: int = 3) -> DataFrame:
+    """The k best cities within each state by period revenue, ties by lower id."""
     totals = facts_in_period(facts, start, end).groupBy("city_id").agg(_revenue().alias("total_sales"))
     labelled = totals.join(
         dim_city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), "state"), "city_id"
@@ -209,6 +212,7 @@ def top_cities_per_state(facts: DataFrame, dim_city: DataFrame, start, end, k: i
 
 
 def top_products_by_revenue(facts: DataFrame, dim_product: DataFrame, start, end, n: int = 10) -> DataFrame:
+    """The n products with the highest period revenue, ranked, with units and labels."""
     per = facts_in_period(facts, start, end).groupBy("product_id").agg(
         _revenue().alias("total_sales"), F.sum("quantity").cast("bigint").alias("units")
     )
@@ -223,6 +227,7 @@ def top_products_by_revenue(facts: DataFrame, dim_product: DataFrame, start, end
 
 
 def top_salesmen_per_city(facts: DataFrame, dim_salesman: DataFrame, start, end, k: int = 3) -> DataFrame:
+    """The k best salesmen within each city by period revenue, ties by lower id."""
     totals = facts_in_period(facts, start, end).groupBy("city_id", "salesman_id").agg(
         _revenue().alias("total_sales")
     )
@@ -236,6 +241,7 @@ def top_salesmen_per_city(facts: DataFrame, dim_salesman: DataFrame, start, end,
 
 
 def monthly_revenue_by_city(facts: DataFrame) -> DataFrame:
+    """Revenue, lines, distinct sales and units per (city, first day of month)."""
     return facts.groupBy("city_id", month_start("date").alias("month")).agg(
         _revenue().alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
@@ -245,6 +251,7 @@ def monthly_revenue_by_city(facts: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_category(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue, units and lines per (category as stored, month); aggregated per product first."""
     per = facts.groupBy("product_id", month_start("date").alias("month")).agg(
         _revenue().alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -313,6 +320,7 @@ def salesman_running_revenue(facts: DataFrame) -> DataFrame:
 
 
 def sale_basket_stats(facts: DataFrame) -> DataFrame:
+    """Per sale with a clean fact: its header fields, lines, units, distinct products and total."""
     return facts.groupBy("sale_id").agg(
         F.max("date").alias("date"),
         F.max("salesman_id").alias("salesman_id"),

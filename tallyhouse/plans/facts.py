@@ -284,6 +284,7 @@ def high_water_mark(sale_items: DataFrame, as_of: datetime | None = None) -> Dat
 
 
 def mark_value(sale_items: DataFrame, as_of: datetime | None = None) -> int:
+    """The mark of ``high_water_mark`` as a Python int (one scalar to the driver)."""
     return int(high_water_mark(sale_items, as_of).first()["mark"])
 
 
@@ -299,4 +300,5 @@ def late_items_below_mark(sale_items: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def fact_columns(df: DataFrame) -> DataFrame:
+    """The fact columns in table order."""
     return df.select(*FACT_COLUMNS)

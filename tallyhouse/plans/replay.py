@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount, line_total
-from tallyhouse.operators.versions import all_not_null
+from tallyhouse.operators.versions import all_not_null, all_rows_equal, column_aggs
 from tallyhouse.plans.facts import HEADER_VALUES, LINE_VALUES, valid_headers
 
 
@@ -87,11 +87,17 @@ def replay_daily_incremental_loads(
 ) -> DataFrame:
     """One row per loaded line: ``id``, the ``run_id`` that loaded it and its ``line_total`` then."""
     runs = scheduled_runs(report_runs)
-    vals = F.struct(*LINE_VALUES)
+    # One row per (id, commit time); ``_same`` says its rows are identical.
     epochs = (
-        sale_items.groupBy("id", "committed_at")
-        .agg(F.max(vals).alias("_hi"), F.min(vals).alias("_lo"))
-        .where(F.col("id") > 0)
+        sale_items.where(F.col("id") > 0)
+        .groupBy("id", "committed_at")
+        .agg(*column_aggs(LINE_VALUES))
+        .select(
+            "id",
+            "committed_at",
+            all_rows_equal(LINE_VALUES).alias("_same"),
+            *[F.col(f"_hi_{c}").alias(c) for c in LINE_VALUES],
+        )
     )
     epochs = _first_run_after(epochs, runs)
     # The epoch is seen only if no later version becomes visible in the same run.
@@ -100,9 +106,7 @@ def replay_daily_incremental_loads(
         F.col("first_seq").isNotNull()
         & (F.col("_next_seq").isNull() | (F.col("_next_seq") > F.col("first_seq")))
     )
-    lines = epochs.where(F.col("_hi").eqNullSafe(F.col("_lo"))).select(
-        "id", "first_seq", *[F.col(f"_hi.{c}").alias(c) for c in LINE_VALUES]
-    ).where(all_not_null(LINE_VALUES))
+    lines = epochs.where(F.col("_same")).select("id", "first_seq", *LINE_VALUES).where(all_not_null(LINE_VALUES))
     h = valid_headers(sale_headers).select(F.col("id").alias("sale_id"), *HEADER_VALUES)
     clean = (
         lines.join(h, "sale_id")

@@ -36,6 +36,7 @@ def facts_in_period(facts: DataFrame, start, end) -> DataFrame:
 
 
 def member_totals(facts: DataFrame, member: str) -> DataFrame:
+    """Exact revenue per member id."""
     return facts.groupBy(member).agg(F.sum("line_total").alias("total_sales"))
 
 
@@ -49,6 +50,7 @@ def ranked_members(facts: DataFrame, member: str, dim: DataFrame, labels: list[s
 
 
 def stamp(df: DataFrame, start, end, computed_at: datetime) -> DataFrame:
+    """Add the period bounds and the run time, with totals in the history type."""
     return df.withColumns(
         {
             "total_sales": F.col("total_sales").cast(HISTORY_TOTAL_TYPE),
@@ -102,6 +104,7 @@ def full_ranking(facts: DataFrame, member: str, start, end) -> DataFrame:
 
 
 def city_revenue_full_ranking(facts: DataFrame, dim_city: DataFrame, start, end) -> DataFrame:
+    """Every city with facts in the period, labelled, with totals and competition rank."""
     ranked = full_ranking(facts, "city_id", start, end)
     dim = dim_city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), "state")
     return ranked.join(dim, "city_id", "left").select(
@@ -110,6 +113,7 @@ def city_revenue_full_ranking(facts: DataFrame, dim_city: DataFrame, start, end)
 
 
 def salesman_revenue_full_ranking(facts: DataFrame, dim_salesman: DataFrame, start, end) -> DataFrame:
+    """Every salesman with facts in the period, labelled, with totals and rank."""
     ranked = full_ranking(facts, "salesman_id", start, end)
     dim = dim_salesman.select(F.col("id").alias("salesman_id"), F.col("name").alias("salesman_name"))
     return ranked.join(dim, "salesman_id", "left").select(
