@@ -190,6 +190,26 @@ def classify_sale_items(
     return joined.select(*LINE_COLUMNS, *HEADER_VALUES, reason.alias("reason"))
 
 
+def facts_from_classified(classified: DataFrame) -> DataFrame:
+    """The clean fact rows of a ``classify_sale_items`` result (rows with no reason)."""
+    return classified.where(F.col("reason").isNull()).select(
+        "id",
+        "sale_id",
+        "salesman_id",
+        "city_id",
+        "product_id",
+        "quantity",
+        "unit_price",
+        line_total().cast(FACT_AMOUNT_TYPE).alias("line_total"),
+        "date",
+    )
+
+
+def quarantine_from_classified(classified: DataFrame) -> DataFrame:
+    """The quarantined rows of a ``classify_sale_items`` result, with their reason."""
+    return classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
+
+
 def quarantine_sale_items(
     sale_items: DataFrame,
     sale_headers: DataFrame,

@@ -282,13 +282,13 @@ def load_warehouse_with_quarantine(spark: SparkSession, src, root: str) -> DataF
         written["dim_product"].read(),
         written["dim_salesman"].read(),
     )
-    written["fact_sales"] = store(
-        "fact_sales", facts.clean_fact_sales(src.sale_items, src.sale_headers, dim_city, dim_product, dim_salesman)
-    )
-    written["quarantine_sale_items"] = store(
-        "quarantine_sale_items",
-        facts.quarantine_sale_items(src.sale_items, src.sale_headers, dim_city, dim_product, dim_salesman),
+    # One classification pass over the lines yields both the facts and the
+    # quarantined rows, so the two tables partition the extract by construction.
+    classified = materialize(
+        facts.classify_sale_items(src.sale_items, src.sale_headers, dim_city, dim_product, dim_salesman)
     )
+    written["fact_sales"] = store("fact_sales", facts.facts_from_classified(classified))
+    written["quarantine_sale_items"] = store("quarantine_sale_items", facts.quarantine_from_classified(classified))
     written["quarantine_sale_headers"] = store(
         "quarantine_sale_headers", facts.quarantine_sale_headers(src.sale_headers)
     )

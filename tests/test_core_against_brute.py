@@ -92,3 +92,12 @@ def test_latest_sale_items(spark, folder):
     got = {r["id"]: (r["committed_at"], r["version_count"]) for r in jobs.latest_sale_items(spark, folder).collect()}
     want = {k: (v[4].replace(tzinfo=None), n) for k, (v, n) in brute.latest_items(folder).items()}
     assert got == want
+
+
+def test_classification_yields_clean_facts(spark, folder):
+    from tallyhouse.plans import facts
+
+    w = jobs.Warehouse(spark, folder)
+    classified = facts.classify_sale_items(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman)
+    got = {r["id"]: tuple(r) for r in facts.facts_from_classified(classified).collect()}
+    assert got == brute.clean_facts(folder)
