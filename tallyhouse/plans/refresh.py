@@ -9,12 +9,12 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import REVENUE_TYPE
 from tallyhouse.operators.sinks import SegmentedTable
 from tallyhouse.plans.analytics import monthly_revenue_by_city
-from tallyhouse.schemas import FACT_COLUMNS, FACT_SALES, _schema
+from tallyhouse.schemas import FACT_COLUMNS, FACT_SALES, columns_schema
 
-MONTHLY_CITY_SCHEMA = _schema(
+MONTHLY_CITY_SCHEMA = columns_schema(
     "city_id BIGINT, month DATE, revenue DECIMAL(20,2), line_count BIGINT, sale_count BIGINT, units BIGINT"
 )
-FACTS_BY_MONTH_SCHEMA = _schema(
+FACTS_BY_MONTH_SCHEMA = columns_schema(
     "id BIGINT, sale_id BIGINT, salesman_id BIGINT, city_id BIGINT, product_id BIGINT, quantity INT, "
     "unit_price DECIMAL(10,2), line_total DECIMAL(10,2), date DATE, month DATE"
 )

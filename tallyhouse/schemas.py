@@ -36,7 +36,7 @@ _SIMPLE_TYPES = {
 }
 
 
-def _schema(columns: str) -> T.StructType:
+def columns_schema(columns: str) -> T.StructType:
     """A nullable struct from ``"name TYPE, ..."`` (no session needed)."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", columns):
@@ -53,29 +53,29 @@ STATE_MAX = 2
 
 SALE_HEADERS = TableSpec(
     "sale_headers",
-    _schema("id BIGINT, salesman_id BIGINT, city_id BIGINT, date DATE"),
+    columns_schema("id BIGINT, salesman_id BIGINT, city_id BIGINT, date DATE"),
     key=("id",),
 )
 SALE_ITEMS = TableSpec(
     "sale_items",
-    _schema(
+    columns_schema(
         "id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
         "unit_price DECIMAL(10,2), committed_at TIMESTAMP"
     ),
     key=("id",),
 )
 PRODUCT_FILE = TableSpec(
-    "product_file", _schema("id STRING, name STRING, category STRING, base_price STRING")
+    "product_file", columns_schema("id STRING, name STRING, category STRING, base_price STRING")
 )
-CITY_FILE = TableSpec("city_file", _schema("id STRING, name STRING, state STRING"))
+CITY_FILE = TableSpec("city_file", columns_schema("id STRING, name STRING, state STRING"))
 SALESMAN_FEED = TableSpec(
     "salesman_feed",
-    _schema("response_id BIGINT, fetched_at TIMESTAMP, payload STRING"),
+    columns_schema("response_id BIGINT, fetched_at TIMESTAMP, payload STRING"),
     key=("response_id",),
 )
 REPORT_RUNS = TableSpec(
     "report_runs",
-    _schema(
+    columns_schema(
         "run_id BIGINT, interval_start TIMESTAMP, interval_end TIMESTAMP, "
         "top_n INT, triggered_by STRING"
     ),
@@ -84,25 +84,25 @@ REPORT_RUNS = TableSpec(
 
 DIM_CITY = TableSpec(
     "dim_city",
-    _schema("id BIGINT, name STRING, state STRING"),
+    columns_schema("id BIGINT, name STRING, state STRING"),
     key=("id",),
     max_lengths={"name": NAME_MAX, "state": STATE_MAX},
 )
 DIM_SALESMAN = TableSpec(
     "dim_salesman",
-    _schema("id BIGINT, name STRING"),
+    columns_schema("id BIGINT, name STRING"),
     key=("id",),
     max_lengths={"name": NAME_MAX},
 )
 DIM_PRODUCT = TableSpec(
     "dim_product",
-    _schema("id BIGINT, name STRING, category STRING, base_price DECIMAL(10,2)"),
+    columns_schema("id BIGINT, name STRING, category STRING, base_price DECIMAL(10,2)"),
     key=("id",),
     max_lengths={"name": NAME_MAX, "category": NAME_MAX},
 )
 FACT_SALES = TableSpec(
     "fact_sales",
-    _schema(
+    columns_schema(
         "id BIGINT, sale_id BIGINT, salesman_id BIGINT, city_id BIGINT, product_id BIGINT, "
         "quantity INT, unit_price DECIMAL(10,2), line_total DECIMAL(10,2), date DATE"
     ),
@@ -110,14 +110,14 @@ FACT_SALES = TableSpec(
 )
 TOP_SALES_BY_CITY = TableSpec(
     "top_sales_by_city",
-    _schema(
+    columns_schema(
         "city_name STRING, state STRING, total_sales DECIMAL(14,2), "
         "period_start DATE, period_end DATE, computed_at TIMESTAMP"
     ),
 )
 TOP_SALESMEN = TableSpec(
     "top_salesmen",
-    _schema(
+    columns_schema(
         "salesman_name STRING, total_sales DECIMAL(14,2), "
         "period_start DATE, period_end DATE, computed_at TIMESTAMP"
     ),

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sinks import SegmentedTable
 from tallyhouse.plans.dimensions import judge_responses
-from tallyhouse.schemas import _schema
+from tallyhouse.schemas import columns_schema
 from tallyhouse.sources.xml_feed import shred_parsed
 from tallyhouse.session import materialize
 
-NAMES_SCHEMA = _schema("id BIGINT, name STRING, fetched_at TIMESTAMP, response_id BIGINT")
-REJECTED_SCHEMA = _schema("response_id BIGINT, fetched_at TIMESTAMP, record_count INT, reason STRING")
+NAMES_SCHEMA = columns_schema("id BIGINT, name STRING, fetched_at TIMESTAMP, response_id BIGINT")
+REJECTED_SCHEMA = columns_schema("response_id BIGINT, fetched_at TIMESTAMP, record_count INT, reason STRING")
 
 
 class SalesmanFeedApplier:
