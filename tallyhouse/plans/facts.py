@@ -256,37 +256,39 @@ def latest_sale_items(sale_items: DataFrame) -> DataFrame:
 
 
 def item_edit_history(sale_items: DataFrame) -> DataFrame:
-    """Line ids with two or more distinct rows, with their first and last values."""
-    rest = ["sale_id", "product_id", "quantity", "unit_price"]
-    micros = F.unix_micros("committed_at")
-    first_a = F.min(F.struct(F.col("committed_at").alias("t"), *rest))
-    first_b = F.max(F.struct((-micros).alias("t"), *rest))
-    last_a = F.max(F.struct(F.col("committed_at").alias("t"), *rest))
-    last_b = F.min(F.struct((-micros).alias("t"), *rest))
-    versions = F.count_distinct(F.struct(*LINE_COLUMNS))
-    agg = sale_items.groupBy("id").agg(
-        versions.cast("int").alias("version_count"),
-        first_a.alias("fa"),
-        first_b.alias("fb"),
-        last_a.alias("la"),
-        last_b.alias("lb"),
-    )
-
-    def side(a: str, b: str, c: str) -> Column:
-        same = F.struct(*[F.col(f"{a}.{x}") for x in rest]).eqNullSafe(
-            F.struct(*[F.col(f"{b}.{x}") for x in rest])
-        )
-        return F.when(same, F.col(f"{a}.{c}"))
+    """Line ids with two or more distinct rows, with their first and last values.
 
+    Rows are deduplicated on the id's partitioning, so a window gives each
+    id's first and last commit time and one hash aggregate on the same
+    partitioning counts the distinct rows at each: when exactly one row holds
+    that time its quantity and price are reported, otherwise NULL.
+    """
+    w = Window.partitionBy("id")
+    rows = sale_items.select(*LINE_COLUMNS).repartition("id").dropDuplicates(LINE_COLUMNS)
+    rows = rows.withColumn("_first", F.min("committed_at").over(w)).withColumn("_last", F.max("committed_at").over(w))
+    at_first = F.col("committed_at") == F.col("_first")
+    at_last = F.col("committed_at") == F.col("_last")
+    agg = rows.groupBy("id").agg(
+        F.count(F.lit(1)).cast("int").alias("version_count"),
+        F.min("committed_at").alias("first_committed_at"),
+        F.max("committed_at").alias("last_committed_at"),
+        F.count_if(at_first).alias("_n_first"),
+        F.count_if(at_last).alias("_n_last"),
+        F.max(F.when(at_first, F.col("quantity"))).alias("_fq"),
+        F.max(F.when(at_last, F.col("quantity"))).alias("_lq"),
+        F.max(F.when(at_first, F.col("unit_price"))).alias("_fp"),
+        F.max(F.when(at_last, F.col("unit_price"))).alias("_lp"),
+    )
+    one_first, one_last = F.col("_n_first") == 1, F.col("_n_last") == 1
     return agg.where(F.col("version_count") >= 2).select(
         "id",
         "version_count",
-        F.col("fa.t").alias("first_committed_at"),
-        F.col("la.t").alias("last_committed_at"),
-        side("fa", "fb", "quantity").alias("first_quantity"),
-        side("la", "lb", "quantity").alias("last_quantity"),
-        side("fa", "fb", "unit_price").alias("first_unit_price"),
-        side("la", "lb", "unit_price").alias("last_unit_price"),
+        "first_committed_at",
+        "last_committed_at",
+        F.when(one_first, F.col("_fq")).alias("first_quantity"),
+        F.when(one_last, F.col("_lq")).alias("last_quantity"),
+        F.when(one_first, F.col("_fp")).alias("first_unit_price"),
+        F.when(one_last, F.col("_lp")).alias("last_unit_price"),
     )
 
 

@@ -101,3 +101,27 @@ def test_classification_yields_clean_facts(spark, folder):
     classified = facts.classify_sale_items(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman)
     got = {r["id"]: tuple(r) for r in facts.facts_from_classified(classified).collect()}
     assert got == brute.clean_facts(folder)
+
+
+def edit_history_by_hand(folder):
+    by_id = {}
+    for r in brute.rows(folder, "sale_items"):
+        by_id.setdefault(r["id"], set()).add(
+            (r["committed_at"].replace(tzinfo=None), r["sale_id"], r["product_id"], r["quantity"], r["unit_price"])
+        )
+    out = {}
+    for i, rows in by_id.items():
+        if len(rows) < 2:
+            continue
+        lo, hi = min(v[0] for v in rows), max(v[0] for v in rows)
+        first = [v for v in rows if v[0] == lo]
+        last = [v for v in rows if v[0] == hi]
+        fq, fp = (first[0][3], first[0][4]) if len(first) == 1 else (None, None)
+        lq, lp = (last[0][3], last[0][4]) if len(last) == 1 else (None, None)
+        out[i] = (len(rows), lo, hi, fq, lq, fp, lp)
+    return out
+
+
+def test_item_edit_history(spark, folder):
+    got = {r["id"]: tuple(r)[1:] for r in jobs.item_edit_history(spark, folder).collect()}
+    assert got == edit_history_by_hand(folder)
