@@ -118,6 +118,16 @@ class SegmentedTable:
         """
         return self._write(df, SNAPSHOT, partition_by, tag)
 
+    def compact(self, tag: str | None = None) -> str:
+        """Rewrite the visible content as one snapshot (fewer, larger files).
+
+        Earlier segments stay on disk but are no longer read.  The data is
+        materialized first, so the new snapshot never reads itself.
+        """
+        from tallyhouse.session import materialize
+
+        return self.replace(materialize(self.read()), tag=tag)
+
     def append(self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
         """Add the rows of ``df`` to the table, in one commit (idempotent per ``tag``)."""
         return self._write(df, DELTA, partition_by, tag)

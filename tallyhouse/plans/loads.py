@@ -184,8 +184,8 @@ def stored_mark(facts: SegmentedTable) -> int:
     """
     marks, untagged = [0], []
     for path, tag in facts.visible_segments():
-        digits = tag[len(MARK_TAG):]
-        if tag.startswith(MARK_TAG) and digits.isdigit():
+        digits = tag[len(MARK_TAG) : len(MARK_TAG) + 20]
+        if tag.startswith(MARK_TAG) and len(digits) == 20 and digits.isdigit():
             marks.append(int(digits))
         else:
             untagged.append(path)
@@ -226,6 +226,13 @@ def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_h
     return facts.read()
 
 
+def compact_fact_table(tables: WarehouseTables) -> DataFrame:
+    """Rewrite ``fact_sales`` as one snapshot that still records the mark."""
+    facts = tables.fact_sales
+    facts.compact(tag=f"{mark_tag(stored_mark(facts))}-compact")
+    return facts.read()
+
+
 @dataclass
 class SourceBatches:
     """One set of source batches for a warehouse load."""

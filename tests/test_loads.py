@@ -98,3 +98,16 @@ def test_product_header_binds_by_name(spark, scratch):
     too_big = spark.createDataFrame([("8", "n", "c", "123456789.00")], "id string, name string, category string, base_price string")
     with pytest.raises(ValidationError):
         loads.load_dim_product(t, too_big)
+
+
+def test_compaction_keeps_content_and_mark(spark, seed_dir, scratch):
+    src = Sources(spark, seed_dir)
+    t = loads.WarehouseTables(spark, scratch)
+    loads.load_warehouse(t, batches(src, 20))
+    loads.load_warehouse(t, batches(src, 30))
+    before = sorted(map(tuple, t.fact_sales.read().collect()))
+    loads.compact_fact_table(t)
+    assert len(t.fact_sales.visible_segments()) == 1
+    assert sorted(map(tuple, t.fact_sales.read().collect())) == before
+    assert loads.stored_mark(t.fact_sales) == 30
+    assert loads.load_warehouse(t, batches(src)).count() == 50
