@@ -72,3 +72,95 @@ def test_month_over_month_uses_the_calendar_month_before(spark):
 
     got = {(r["city_id"], r["month"]): (r["revenue"], r["prev_revenue"]) for r in jobs.city_month_over_month_growth(spark, folder).collect()}
     assert got == {(c, m): (v, monthly.get((c, prev(m)), 0)) for (c, m), v in monthly.items()}
+
+
+def test_daily_series_is_gap_free(spark):
+    folder = scale_dir(FOLDER)
+    facts = list(brute.clean_facts(folder).values())
+    rows = jobs.daily_revenue_series(spark, folder).orderBy("date").collect()
+    days = [r["date"] for r in rows]
+    assert days[0] == min(f[8] for f in facts) and days[-1] == max(f[8] for f in facts)
+    assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+    assert sum(r["revenue"] for r in rows) == sum(f[7] for f in facts)
+    assert sum(r["line_count"] for r in rows) == len(facts)
+
+
+def test_weekdays_and_returns(spark):
+    folder = scale_dir(FOLDER)
+    facts = list(brute.clean_facts(folder).values())
+    per_day = defaultdict(int)
+    for f in facts:
+        per_day[f[8].isoweekday()] += f[7]
+    assert {r["weekday"]: r["revenue"] for r in jobs.sales_by_weekday(spark, folder).collect()} == dict(per_day)
+    neg = defaultdict(lambda: [0, 0, 0])
+    for f in facts:
+        if f[5] < 0:
+            neg[f[4]][0] += -f[5]
+            neg[f[4]][1] += -f[7]
+    for f in facts:
+        if f[4] in neg and f[5] > 0:
+            neg[f[4]][2] += f[5]
+    got = {r["product_id"]: [r["returned_units"], r["returned_value"], r["sold_units"]] for r in jobs.returns_by_product(spark, folder).collect()}
+    assert got == {k: v for k, v in neg.items()}
+
+
+def test_abc_classes(spark):
+    folder = scale_dir(FOLDER)
+    rev = defaultdict(int)
+    for f in brute.clean_facts(folder).values():
+        rev[f[4]] += f[7]
+    positive = sorted(((v, p) for p, v in rev.items() if v > 0), key=lambda x: (-x[0], x[1]))
+    total = sum(v for v, _ in positive)
+    want, run = {}, 0
+    for v, p in positive:
+        before = run
+        run += v
+        want[p] = "A" if before < total * 8 / 10 else "B" if before < total * 95 / 100 else "C"
+    want.update({p: "C" for p, v in rev.items() if v <= 0})
+    assert {r["product_id"]: r["class"] for r in jobs.product_abc_classes(spark, folder).collect()} == want
+
+
+def test_frequent_pairs(spark):
+    folder = scale_dir(FOLDER)
+    baskets = defaultdict(set)
+    for f in brute.clean_facts(folder).values():
+        baskets[f[1]].add(f[4])
+    b = len(baskets)
+    min_sales = max(2, -(-b // 1000))
+    counts = defaultdict(int)
+    for items in baskets.values():
+        items = sorted(items)
+        for i, x in enumerate(items):
+            for y in items[i + 1:]:
+                counts[(x, y)] += 1
+    want = {k: v for k, v in counts.items() if v >= min_sales}
+    got = {(r["product_a"], r["product_b"]): r["pair_sales"] for r in jobs.frequent_product_pairs(spark, folder).collect()}
+    assert got == want
+
+
+def test_approximations_within_their_bounds(spark):
+    import math
+
+    folder = scale_dir(FOLDER)
+    facts = list(brute.clean_facts(folder).values())
+    distinct = defaultdict(set)
+    for f in facts:
+        distinct[f[3]].add(f[4])
+    for r in jobs.approx_distinct_products_per_city(spark, folder).collect():
+        exact = len(distinct[r["city_id"]])
+        assert abs(r["distinct_products_estimate"] - exact) <= 0.05 * exact
+    totals = defaultdict(int)
+    month_of = {}
+    for f in facts:
+        totals[f[1]] += f[7]
+        month_of[f[1]] = f[8].replace(day=1)
+    per_month = defaultdict(list)
+    for s, t in totals.items():
+        per_month[month_of[s]].append(float(t))
+    for r in jobs.approx_sale_value_quantiles(spark, folder).collect():
+        values = sorted(per_month[r["month"]])
+        n = len(values)
+        assert r["sale_count"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
