@@ -164,3 +164,65 @@ def test_approximations_within_their_bounds(spark):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_activity_running_and_baskets(spark):
+    folder = scale_dir(FOLDER)
+    facts = list(brute.clean_facts(folder).values())
+    span = defaultdict(lambda: [None, None, set(), set(), 0])
+    for f in facts:
+        s = span[f[2]]
+        s[0] = f[8] if s[0] is None else min(s[0], f[8])
+        s[1] = f[8] if s[1] is None else max(s[1], f[8])
+        s[2].add(f[8])
+        s[3].add(f[1])
+        s[4] += f[7]
+    got = {r["salesman_id"]: (r["first_sale_date"], r["last_sale_date"], r["active_days"], r["sale_count"], r["revenue"])
+           for r in jobs.salesman_activity_span(spark, folder).collect()}
+    assert got == {k: (v[0], v[1], len(v[2]), len(v[3]), v[4]) for k, v in span.items()}
+    last = {}
+    for r in jobs.salesman_running_revenue(spark, folder).orderBy("salesman_id", "date").collect():
+        last[r["salesman_id"]] = r["cumulative_revenue"]
+    assert last == {k: v[4] for k, v in span.items()}
+    basket = defaultdict(lambda: [0, 0, set(), 0])
+    for f in facts:
+        b = basket[f[1]]
+        b[0] += 1
+        b[1] += f[5]
+        b[2].add(f[4])
+        b[3] += f[7]
+    got = {r["sale_id"]: (r["line_count"], r["units"], r["distinct_products"], r["sale_total"]) for r in jobs.sale_basket_stats(spark, folder).collect()}
+    assert got == {k: (v[0], v[1], len(v[2]), v[3]) for k, v in basket.items()}
+
+
+def test_period_reports(spark):
+    folder = scale_dir(FOLDER)
+    facts = list(brute.clean_facts(folder).values())
+    in_period = [f for f in facts if START <= f[8] <= END]
+    sold = {f[4] for f in in_period}
+    unsold = {r["product_id"] for r in jobs.unsold_products(spark, folder).collect()}
+    assert unsold == set(brute.dim_product(folder)) - sold
+    active = {f[2] for f in in_period}
+    got = {r["salesman_id"]: r["last_sale_date"] for r in jobs.inactive_salesmen(spark, folder).collect()}
+    want = {}
+    for s in set(brute.dim_salesman(folder)) - active:
+        before = [f[8] for f in facts if f[2] == s and f[8] < START]
+        want[s] = max(before) if before else None
+    assert got == want
+    a = (date(2024, 1, 1), date(2024, 6, 30))
+    b = (date(2024, 4, 1), date(2024, 12, 31))
+    cmp = defaultdict(lambda: [0, 0])
+    for f in facts:
+        if a[0] <= f[8] <= a[1]:
+            cmp[f[3]][0] += f[7]
+        if b[0] <= f[8] <= b[1]:
+            cmp[f[3]][1] += f[7]
+    got = {r["city_id"]: (r["revenue_a"], r["revenue_b"], r["change"]) for r in jobs.city_period_comparison(spark, folder).collect()}
+    assert got == {c: (v[0], v[1], v[1] - v[0]) for c, v in cmp.items()}
+    per = defaultdict(lambda: [0, 0])
+    for f in in_period:
+        per[f[4]][0] += f[7]
+        per[f[4]][1] += f[5]
+    best = sorted(per.items(), key=lambda kv: (-kv[1][0], kv[0]))[:10]
+    got = [(r["rank"], r["product_id"], r["total_sales"], r["units"]) for r in jobs.top_products_by_revenue(spark, folder).orderBy("rank").collect()]
+    assert got == [(i + 1, p, v[0], v[1]) for i, (p, v) in enumerate(best)]
