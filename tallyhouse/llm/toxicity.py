@@ -29,6 +29,9 @@ CLEARLY = 6.0
 #: An average over thousands of n-grams is small; it is scaled before the softmax.
 SCALE = 100.0
 _FILTER_BITS = 20
+_SLICE = 1 << 18
+#: Counters of the first look at the training texts, as a power of two.
+_COUNTERS = 22
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -38,7 +41,7 @@ def subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     a word carries one separator at either end.
     """
     raw, at = utf8(texts)
-    for i, j in slices(at):
+    for i, j in slices(at, _SLICE):
         data, edge = LOWER[raw[at[i] : at[j]]], at[i : j + 1] - at[i]
         text_of = np.repeat(np.arange(j - i), np.diff(edge))
         # one separator before, between and after the texts
@@ -101,6 +104,24 @@ def distinct_texts(texts: pa.Array) -> np.ndarray:
     return np.array(places, int)
 
 
+def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First text of each run, and each text's distinct n-grams with the text and their number in it."""
+    first = 0
+    for n, found, owner in subwords(texts):
+        order = np.lexsort((found, owner))
+        found, owner = found[order], owner[order]
+        new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else np.zeros(0, int)
+        yield first, found[new], owner[new] + first, np.diff(np.append(new, len(found)))
+        first += n
+
+
+def _clearly_apart(with_0: np.ndarray, with_1: np.ndarray, n_0: int, n_1: int) -> np.ndarray:
+    """Whether the shares of texts with an n-gram differ by ``CLEARLY`` standard errors."""
+    both = np.add(with_0, with_1, dtype=np.float32) / (n_0 + n_1)
+    error = np.sqrt(np.maximum(both * (1 - both), 1e-12) * np.float32(1 / n_0 + 1 / n_1))
+    return np.abs(with_1 / np.float32(n_1) - with_0 / np.float32(n_0)) >= CLEARLY * error
+
+
 def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 6, rate: float = 0.3) -> ToxicityModel:
     """Fit embeddings and softmax by gradient steps on one text at a time (Adagrad).
 
@@ -108,28 +129,32 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int
     """
     once = distinct_texts(texts)
     texts, labels, weights = texts.take(pa.array(once)), labels[once], weights[once]
-    lengths, grams, owners, first = [], [], [], 0
-    for n, found, owner in subwords(texts):
-        lengths.append(np.bincount(owner, minlength=n))
-        order = np.lexsort((found, owner))
-        found, owner = found[order], owner[order]
-        new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else np.zeros(0, int)
-        grams.append(np.stack([found[new], np.diff(np.append(new, len(found))).astype(np.uint64)]))
-        owners.append((owner[new] + first).astype(np.int32))
-        first += n
+    first = len(texts)
     if not first or len(set(labels.tolist())) < 2:
         share = float(np.average(labels, weights=weights)) if first else 0.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 * (2 * share - 1) if first else -30.0)
-    length, (gram, count), owner = np.maximum(np.concatenate(lengths), 1), np.concatenate(grams, axis=1), np.concatenate(owners)
-    known, code = np.unique(gram, return_inverse=True)
-    with_0, with_1 = (np.bincount(code[labels[owner] == label], minlength=len(known)) for label in (0, 1))
-    n_0, n_1 = (labels == 0).sum(), (labels == 1).sum()
-    both = (with_0 + with_1) / (n_0 + n_1)
-    clear = np.abs(with_1 / n_1 - with_0 / n_0) >= CLEARLY * np.sqrt(np.maximum(both * (1 - both), 1e-12) * (1 / n_0 + 1 / n_1))
-    renumbered = np.where(clear, np.cumsum(clear) - 1, -1)[code]
-    use = renumbered >= 0
-    owner, column, share = owner[use], renumbered[use], SCALE * count[use].astype(float) / length[owner[use]]
-    known, rows = known[clear], np.searchsorted(owner, np.arange(first + 1))
+    # a first look finds where clear n-grams may be, so that the others need no memory
+    with_ = np.zeros((2, 1 << _COUNTERS), np.int16)
+    for _, found, owner, _ in _distinct_subwords(texts):
+        for label in (0, 1):
+            counter, times = np.unique(found[labels[owner] == label] >> np.uint64(64 - _COUNTERS), return_counts=True)
+            with_[label, counter] += times.astype(np.int16)
+    n_0, n_1 = int((labels == 0).sum()), int((labels == 1).sum())
+    maybe = _clearly_apart(with_[0], with_[1], n_0, n_1)
+    length, grams, owners, shares = np.ones(first), [], [], []
+    for start, found, owner, times in _distinct_subwords(texts):
+        total = np.bincount(owner - start, times)
+        length[start : start + len(total)] = np.maximum(total, 1)
+        some = maybe[found >> np.uint64(64 - _COUNTERS)]
+        grams.append(found[some])
+        owners.append(owner[some])
+        shares.append(SCALE * times[some] / length[owner[some]])
+    owner, share = np.concatenate(owners), np.concatenate(shares)
+    known, column = np.unique(np.concatenate(grams), return_inverse=True)
+    clear = _clearly_apart(*(np.bincount(column[labels[owner] == label], minlength=len(known)) for label in (0, 1)), n_0, n_1)
+    use = clear[column]
+    owner, column, share, known = owner[use], (np.cumsum(clear) - 1)[column[use]], share[use], known[clear]
+    rows = np.searchsorted(owner, np.arange(first + 1))
 
     rng, weights = np.random.default_rng(3), weights / weights.mean()
     table, softmax, bias = rng.normal(0, 0.01, (len(known), DIMENSIONS)), rng.normal(0, 0.5, (2, DIMENSIONS)), np.zeros(2)
