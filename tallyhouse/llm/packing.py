@@ -27,6 +27,8 @@ END_ID = 0
 #: Dimensions of the curve and bits of each.
 AXES, BITS = 4, 12
 TOKENS_PER_PARTITION = 1 << 24
+#: Documents cut at a time.
+_ROWS = 256
 #: How byte-level files split a text before they merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -123,7 +125,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             for text in batch.column("text"):
                 own.append(np.append(encode(text.as_py() or ""), np.uint32(END_ID)))
                 held += len(own[-1])
-                if held > 1 << 20:
+                if held > 1 << 18:
                     yield pack_batch(batch.column("id").slice(done, len(own)), own)
                     done, own, held = done + len(own), [], 0
             if own:
@@ -161,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lay the documents of a partition end to end and cut them into sequences."""
     open_, used, sequence, kind = [], 0, None, None
-    for batch in batches:
+    for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
         kind = batch.column("id").type
         done = []
         for key, stored, n, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
