@@ -1,26 +1,29 @@
 """Integrity checks that the warehouse enforces before any write.
 
 Each check returns a DataFrame of violations; an empty result means the
-batch passes.  Loaders call :func:`raise_on_violations`, which reads only a
-bounded sample of the violations to the driver for the error message.
+batch passes.  Loaders call :func:`raise_on_violations`, which stores every
+violation and puts the number of rows per rule in the error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import new_work_folder
+
 
 class ValidationError(ValueError):
     """A batch breaks a warehouse rule; nothing was written."""
 
-    def __init__(self, table: str, violations: list[dict]):
+    def __init__(self, table: str, violations: list[dict], path: str | None = None):
         self.table = table
+        self.path = path
         self.violations = violations
         shown = "; ".join(str(v) for v in violations)
-        super().__init__(f"{table}: batch rejected: {shown}")
+        super().__init__(f"{table}: batch rejected: {shown}" + (f"; all rows in {path}" if path else ""))
 
 
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -66,19 +69,16 @@ def missing_references(child: DataFrame, column: str, parent: DataFrame, parent_
     return values.join(parents, "missing_value", "left_anti")
 
 
-def length_violations(df: DataFrame, max_lengths: Mapping[str, int]) -> Column:
-    """A condition true when any string column exceeds its maximum length.
+def raise_on_violations(table: str, violations: DataFrame) -> None:
+    """Store all violations and raise :class:`ValidationError` if there are any.
 
-    Lengths count characters (code points), not bytes; NULL breaks no bound.
+    Every row goes to a table of its own below the shared folder; the error
+    holds the number of rows per ``rule`` and the table's path.
     """
-    cond = F.lit(False)
-    for c, n in max_lengths.items():
-        cond = cond | F.coalesce(F.length(F.col(c)) > F.lit(n), F.lit(False))
-    return cond
-
-
-def raise_on_violations(table: str, violations: DataFrame, sample: int = 20) -> None:
-    """Raise :class:`ValidationError` when the violation frame is non-empty."""
-    rows = violations.limit(sample).collect()
-    if rows:
-        raise ValidationError(table, [r.asDict() for r in rows])
+    if violations.isEmpty():
+        return
+    path = new_work_folder(violations.sparkSession, f"violations-{table}")
+    rest = [c for c in violations.columns if c != "rule"]
+    violations.select("rule", F.to_json(F.struct(*rest)).alias("row")).write.parquet(path)
+    counts = violations.sparkSession.read.parquet(path).groupBy("rule").count().orderBy("rule").collect()
+    raise ValidationError(table, [{"rule": r["rule"], "rows": r["count"]} for r in counts], path)

@@ -49,6 +49,15 @@ def top_k_per_group(
     )
 
 
+def _ranged(df: DataFrame, *spec: int | Column) -> DataFrame:
+    """Rows in ranges, with the number of their range in ``_pid``.
+
+    Computed once: each evaluation of a range partitioning samples bounds of
+    its own, so ranks and offsets must read the same stored one.
+    """
+    return materialize(df.repartitionByRange(*spec).withColumn("_pid", F.spark_partition_id()))
+
+
 def _offsets(ranged: DataFrame, measure: Column) -> DataFrame:
     per_part = ranged.groupBy("_pid").agg(measure.alias("_part"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +81,7 @@ def global_rank(
     """
     order = F.col(value_col).desc() if descending else F.col(value_col).asc()
     parts = [num_partitions] if num_partitions else []
-    ranged = df.repartitionByRange(*parts, order).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, *parts, order)
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(order)))
     offsets = _offsets(ranged, F.count(F.lit(1)))
     return (
@@ -91,7 +100,7 @@ def running_sum(
 ) -> DataFrame:
     """Cumulative sum of ``value_col`` along a total ``order``, row included."""
     parts = [num_partitions] if num_partitions else []
-    ranged = df.repartitionByRange(*parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, *parts, *order)
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value_col).over(w))
     offsets = _offsets(ranged, F.sum(value_col))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,8 +82,15 @@ class SegmentedTable:
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        # One scan over every visible segment folder.
-        return reader.parquet(*paths)
+        # one scan over all plain segments; a partitioned one is a folder tree of its own
+        plain = [p for p in paths if not self._is_partitioned(p)]
+        scans = [reader.parquet(*plain)] if plain else []
+        scans += [reader.parquet(p) for p in paths if p not in plain]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _is_partitioned(self, path: str) -> bool:
+        fs, folder = self._fs_path(path)
+        return any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(folder))
 
     # -- writes ----------------------------------------------------------
     def _new_segment(self, kind: str, tag: str | None = None) -> str:
@@ -90,11 +98,12 @@ class SegmentedTable:
         return f"{self.path}/{stamp}-{kind}-{tag or uuid.uuid4().hex[:12]}"
 
     def committed_tag(self, tag: str) -> str | None:
-        """Path of the committed segment written with ``tag``, if any."""
-        for name, _ in self.segments():
-            if name.split("-", 2)[2] == tag:
-                return f"{self.path}/{name}"
-        return None
+        """Path of the visible segment written with ``tag``, if any.
+
+        Segments that a later snapshot replaced do not count: their rows are
+        gone, so writing them again is no repetition.
+        """
+        return next((path for path, own in self.visible_segments() if own == tag), None)
 
     def _write(self, df: DataFrame, kind: str, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
         if tag is not None:

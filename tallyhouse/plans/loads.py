@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount
-from tallyhouse.operators.checks import ValidationError, duplicate_keys
+from tallyhouse.operators.checks import ValidationError, duplicate_keys, raise_on_violations
 from tallyhouse.operators.sinks import SegmentedTable
 from tallyhouse.operators.upsert import merge_by_key
 from tallyhouse.plans.dimensions import judge_responses
@@ -66,18 +66,15 @@ class WarehouseTables:
         return self.table(FACT_SALES)
 
 
-def _violations(batch: DataFrame, spec: TableSpec, required: list[str], extra: dict | None = None) -> list[dict]:
-    """All rule breaks of a dimension batch, computed in one aggregate plus a key check."""
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in required]
-    for c, n in spec.max_lengths.items():
-        aggs.append(F.count_if(F.coalesce(F.length(F.col(c)) > F.lit(n), F.lit(False))).alias(f"{c} over {n}"))
-    for label, cond in (extra or {}).items():
-        aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(label))
-    counts = batch.agg(*aggs).first().asDict()
-    found = [{"rule": k, "rows": v} for k, v in counts.items() if v]
-    for r in duplicate_keys(batch, list(spec.key)).limit(20).collect():
-        found.append({"rule": "repeated id", **r.asDict()})
-    return found
+def _violations(batch: DataFrame, spec: TableSpec, required: list[str], extra: dict | None = None) -> DataFrame:
+    """Every rule break of a dimension batch: the ``rule`` with the row or the repeated key."""
+    rules = {f"null {c}": F.col(c).isNull() for c in required}
+    rules |= {f"{c} over {n}": F.length(F.col(c)) > n for c, n in spec.max_lengths.items()}
+    rules |= extra or {}
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()]))
+    rows = batch.select(F.explode(broken).alias("rule"), "*")
+    repeated = duplicate_keys(batch, list(spec.key)).withColumn("rule", F.lit("repeated id"))
+    return rows.unionByName(repeated, allowMissingColumns=True)
 
 
 def _upsert(table: SegmentedTable, batch: DataFrame, spec: TableSpec, update: list[str]) -> DataFrame:
@@ -92,8 +89,7 @@ def load_dim_city(tables: WarehouseTables, cities: DataFrame) -> DataFrame:
     """Upsert parsed city rows (``id, name, state``) into ``dim_city``, all or nothing."""
     batch = cities.select(*DIM_CITY.columns)
     problems = _violations(batch, DIM_CITY, DIM_CITY.columns)
-    if problems:
-        raise ValidationError("dim_city", problems)
+    raise_on_violations("dim_city", problems)
     return _upsert(tables.dim_city, batch, DIM_CITY, ["name", "state"])
 
 
@@ -115,8 +111,7 @@ def load_dim_product(tables: WarehouseTables, product_cells: DataFrame) -> DataF
         "unparsable or oversized base_price": F.col("_price_text").isNotNull() & F.col("base_price").isNull(),
     }
     problems = _violations(parsed, DIM_PRODUCT, DIM_PRODUCT.columns, extra)
-    if problems:
-        raise ValidationError("dim_product", problems)
+    raise_on_violations("dim_product", problems)
     return _upsert(tables.dim_product, parsed.select(*DIM_PRODUCT.columns), DIM_PRODUCT, ["name", "category", "base_price"])
 
 
@@ -129,14 +124,9 @@ def load_dim_salesman(tables: WarehouseTables, responses: DataFrame) -> DataFram
     """
     judged = judge_responses(responses)
     bad = judged.where(F.col("reason").isin("malformed", "bad_id", "missing_name", "name_too_long"))
-    problems = [r.asDict() for r in bad.select("response_id", "reason").limit(20).collect()]
+    raise_on_violations("dim_salesman", bad.select(F.col("reason").alias("rule"), "response_id"))
     records = shred_parsed(judged).select("id", "name")
-    if not problems:
-        problems = [
-            {"rule": "repeated id", **r.asDict()} for r in duplicate_keys(records, ["id"]).limit(20).collect()
-        ]
-    if problems:
-        raise ValidationError("dim_salesman", problems)
+    raise_on_violations("dim_salesman", duplicate_keys(records, ["id"]).withColumn("rule", F.lit("repeated id")))
     return _upsert(tables.dim_salesman, records, DIM_SALESMAN, ["name"])
 
 

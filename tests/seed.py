@@ -1,46 +1,57 @@
-"""A small invented warehouse: five cities, products and salesmen, 25 sales of two lines."""
+"""A small made-up warehouse: six cities, seven products, eight salesmen and 36 sales of two lines."""
 
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-CITIES = [(1, "São Paulo", "SP"), (2, "Rio de Janeiro", "RJ"), (3, "Belo Horizonte", "MG"), (4, "Curitiba", "PR"), (5, "Porto Alegre", "RS")]
+CITIES = [(1, "Larkmoor", "NV"), (2, "Tindale", "OK"), (3, "Port Esker", "ME"), (4, "Quillan", "NV"), (5, "Saint Ovin", "TX"), (6, "Ägersund", "ME")]
 PRODUCTS = [
-    (1, "Laptop", "Electronics", "2500"), (2, "Smartphone", "Electronics", "1200"), (3, "Desk Chair", "Furniture", "800"),
-    (4, "Monitor", "Electronics", "1500"), (5, "Keyboard", "Accessories", "250"),
-]
-SALESMEN = [(i, f"Salesman {i}") for i in range(1, 6)]
-# sale: salesman, city, date, first line (product, quantity, price), second line
-SALES = [
-    (1, 1, "2024-01-05", (1, 1, 2400), (5, 2, 240)), (1, 2, "2024-01-12", (2, 2, 1150), (5, 1, 250)),
-    (1, 3, "2024-02-03", (3, 1, 750), (5, 1, 240)), (1, 1, "2024-02-20", (4, 2, 1450), (1, 1, 2500)),
-    (1, 4, "2024-03-08", (5, 3, 250), (3, 1, 800)), (2, 2, "2024-01-07", (1, 1, 2350), (4, 1, 1500)),
-    (2, 3, "2024-01-19", (2, 1, 1100), (5, 2, 230)), (2, 5, "2024-02-14", (4, 2, 1480), (3, 1, 790)),
-    (2, 1, "2024-03-01", (1, 1, 2500), (2, 1, 1200)), (2, 2, "2024-03-22", (3, 2, 780), (5, 3, 245)),
-    (3, 3, "2024-01-10", (1, 2, 2450), (4, 1, 1500)), (3, 4, "2024-01-28", (2, 1, 1180), (5, 2, 250)),
-    (3, 5, "2024-02-09", (3, 1, 800), (4, 1, 1450)), (3, 3, "2024-02-25", (1, 1, 2500), (2, 2, 1200)),
-    (3, 1, "2024-03-15", (5, 2, 240), (3, 1, 780)), (4, 4, "2024-01-03", (4, 1, 1500), (1, 1, 2450)),
-    (4, 5, "2024-01-22", (2, 1, 1150), (5, 3, 250)), (4, 2, "2024-02-06", (3, 2, 800), (4, 1, 1490)),
-    (4, 4, "2024-02-28", (1, 1, 2500), (5, 2, 240)), (4, 3, "2024-03-18", (2, 2, 1180), (3, 1, 790)),
-    (5, 5, "2024-01-15", (4, 1, 1500), (2, 1, 1200)), (5, 1, "2024-02-01", (1, 1, 2480), (5, 3, 245)),
-    (5, 2, "2024-02-17", (3, 1, 800), (4, 1, 1500)), (5, 5, "2024-03-05", (1, 2, 2450), (2, 1, 1200)),
-    (5, 4, "2024-03-28", (5, 4, 250), (3, 1, 780)),
+    (1, "Lantern", "Camping", "39.90"), (2, "Canvas tent", "Camping", "410.00"), (3, "Kettle", "Kitchen", "28.75"), (4, "Cast pan", "Kitchen", "64.20"),
+    (5, "Hand saw", "Tools", "33.10"), (6, "Work bench", "Tools", "285.00"), (7, "Rope, 20 m", "Camping", "17.45"),
 ]
+SALESMEN = [(i, name) for i, name in enumerate(("Ada Brook", "Ben Orr", "Cleo Finn", "Dov Hale", "Eli Marsh", "Fay Tull", "Gus Wren", "Hal Yates"), 1)]
+FIRST_DAY, DAYS = date(2024, 1, 1), 91
 COMMIT_START = datetime(2024, 4, 1)
 
 
 def headers():
-    return [(n + 1, s, c, date.fromisoformat(d)) for n, (s, c, d, _, _) in enumerate(SALES)]
+    """Sales as ``(id, salesman, city, date)``; the first two lie on the bounds of February."""
+    rng = random.Random(36)
+    days = [date(2024, 2, 1), date(2024, 2, 28), *(FIRST_DAY + timedelta(days=rng.randrange(DAYS)) for _ in range(34))]
+    return [(n, rng.randint(1, 8), rng.randint(1, 6), day) for n, day in enumerate(days, 1)]
 
 
 def items():
+    """Lines as ``(id, sale, product, quantity, unit price, committed)``; sale n has lines 2n - 1 and 2n."""
+    rng = random.Random(72)
+    prices = {i: Decimal(price) for i, _, _, price in PRODUCTS}
     out = []
-    for n, (_, _, _, a, b) in enumerate(SALES):
-        for k, (p, q, price) in enumerate((a, b)):
-            item_id = 2 * (n + 1) - 1 + k
-            out.append((item_id, n + 1, p, q, Decimal(price).quantize(Decimal("0.01")), COMMIT_START + timedelta(minutes=item_id)))
+    for line in range(1, 2 * len(headers()) + 1):
+        product = rng.randint(1, 7)
+        price = prices[product] - Decimal(rng.randrange(0, 500)) / 100
+        out.append((line, (line + 1) // 2, product, rng.randint(1, 6), price, COMMIT_START + timedelta(minutes=line)))
     return out
 
 
+def lines_between(start, end):
+    """``(salesman, city, amount)`` of the lines sold in a period, both days included."""
+    sale = {n: (salesman, city, day) for n, salesman, city, day in headers()}
+    return [(*sale[n][:2], quantity * price) for _, n, _, quantity, price, _ in items() if date.fromisoformat(start) <= sale[n][2] <= date.fromisoformat(end)]
+
+
+def ranking(member, start, end):
+    """``(id, total)`` of salesmen (0) or cities (1), best first."""
+    total = Counter()
+    for line in lines_between(start, end):
+        total[line[member]] += line[2]
+    return sorted(total.items(), key=lambda t: (-t[1], t[0]))
+
+
+def revenue_up_to(line):
+    return sum(quantity * price for n, _, _, quantity, price, _ in items() if n <= line)
+
+
 def feed_payload():
     body = "".join(f"<return><id>{i}</id><name>{n}</name></return>" for i, n in SALESMEN)
     return f'<getAllSalesmenResponse xmlns="urn:example:sales">{body}</getAllSalesmenResponse>'

@@ -1,5 +1,6 @@
 """Warehouse loads on the seed: all or nothing, idempotent reruns, cursor semantics."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -32,12 +33,12 @@ def test_incremental_loads(spark, seed_dir, scratch):
     t = loads.WarehouseTables(spark, scratch)
     first = loads.load_warehouse(t, batches(src, 30))
     assert first.count() == 30 and first.agg(F.max("id")).first()[0] == 30
-    assert revenue(first) == Decimal("45015.00")
+    assert revenue(first) == seed.revenue_up_to(30)
     second = loads.load_warehouse(t, batches(src))
-    assert second.count() == 50 and revenue(second) == Decimal("76180.00")
+    assert second.count() == 72 and revenue(second) == seed.revenue_up_to(72)
     segments = len(t.fact_sales.segments())
     third = loads.load_warehouse(t, batches(src))
-    assert third.count() == 50 and len(t.fact_sales.segments()) == segments
+    assert third.count() == 72 and len(t.fact_sales.segments()) == segments
 
 
 def test_lines_below_mark_never_load(spark, seed_dir, scratch):
@@ -47,7 +48,7 @@ def test_lines_below_mark_never_load(spark, seed_dir, scratch):
     # Item 7 edited and item 29 arriving again below the mark change nothing.
     late = src.sale_items.where(F.col("id").isin(7, 29)).withColumn("quantity", F.col("quantity") + 5)
     out = loads.load_fact_incremental(t, late, src.sale_headers)
-    assert out.count() == 30 and revenue(out) == Decimal("45015.00")
+    assert out.count() == 30 and revenue(out) == seed.revenue_up_to(30)
 
 
 def test_rejected_fact_batch_writes_nothing(spark, seed_dir, scratch):
@@ -69,7 +70,7 @@ def test_unknown_salesman_rejects_facts(spark, seed_dir, scratch):
     )
     with pytest.raises(ValidationError):
         loads.load_warehouse(t, loads.SourceBatches(src.city_file, empty_feed, src.product_file, src.sale_items, src.sale_headers))
-    assert t.dim_city.read().count() == 5  # dimensions written before the failure stay
+    assert t.dim_city.read().count() == 6  # dimensions written before the failure stay
     assert t.fact_sales.read().count() == 0
 
 
@@ -110,4 +111,14 @@ def test_compaction_keeps_content_and_mark(spark, seed_dir, scratch):
     assert len(t.fact_sales.visible_segments()) == 1
     assert sorted(map(tuple, t.fact_sales.read().collect())) == before
     assert loads.stored_mark(t.fact_sales) == 30
-    assert loads.load_warehouse(t, batches(src)).count() == 50
+    assert loads.load_warehouse(t, batches(src)).count() == 72
+
+
+def test_every_repeated_id_is_reported(spark, scratch):
+    t = loads.WarehouseTables(spark, scratch)
+    twice = spark.createDataFrame([(str(i), f"City {i}", "NV") for i in range(50)] * 2, "id string, name string, state string")
+    with pytest.raises(ValidationError) as error:
+        loads.load_dim_city_cells(t, twice)
+    stored = spark.read.parquet(error.value.path).where("rule = 'repeated id'")
+    assert sorted(json.loads(r["row"])["id"] for r in stored.collect()) == list(range(50))
+    assert {"rule": "repeated id", "rows": 50} in error.value.violations

@@ -103,3 +103,16 @@ def test_running_sum_matches_brute_force(spark):
     for i, v in ordered:
         acc += v
         assert got[i] == acc
+
+
+def test_ranks_and_sums_of_many_rows_with_default_partitions(spark):
+    n = 300_000
+    rows = spark.range(n).selectExpr("id", "(id * 7919) % 1000003 AS value", "concat('name ', id) AS name").repartition(7)
+    ranked = global_rank(rows, "value")
+    values = sorted(((k * 7919) % 1000003 for k in range(n)), reverse=True)
+    want = spark.createDataFrame(list(enumerate(values, 1)), "rank int, value long")
+    assert ranked.count() == n
+    assert ranked.join(want, ["rank", "value"], "left_anti").isEmpty()
+    summed = running_sum(rows, [F.col("value"), F.col("id")], "value", "total")
+    assert summed.count() == n
+    assert summed.agg(F.max("total")).first()[0] == sum(values)

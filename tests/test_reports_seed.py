@@ -1,7 +1,6 @@
-"""Rankings of the seed warehouse; expected totals are worked out by hand from its rows."""
+"""Rankings of the seed warehouse; expected totals are summed in plain Python from its rows."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 
@@ -9,17 +8,9 @@ from tallyhouse import jobs
 from tallyhouse.plans import reports
 from tests import seed
 
-PERIODS = [
-    ("2024-01-01", "2024-03-31", 50, "76180", [(3, 17000), (5, 16700), (1, 16455), (2, 14085), (4, 11940)],
-     [(3, 16490), (5, 16095), (2, 15155), (4, 15070), (1, 13370)]),
-    ("2024-01-01", "2024-01-31", 18, "27470", [(3, 7960), (2, 6400), (4, 5630), (5, 4600), (1, 2880)],
-     [(3, 8080), (4, 5850), (1, 5430), (2, 5410), (5, 2700)]),
-    ("2024-02-01", "2024-02-28", 18, "28875", [(1, 8615), (5, 6000), (3, 5890), (2, 5390), (4, 2980)],
-     [(3, 7150), (1, 6390), (4, 6070), (5, 5515), (2, 3750)]),
-    ("2024-03-01", "2024-03-31", 14, "19835", [(5, 6100), (1, 4960), (4, 3330), (3, 3150), (2, 2295)],
-     [(5, 7880), (2, 5995), (4, 3150), (1, 1550), (3, 1260)]),
-    ("2024-01-05", "2024-01-05", 2, "2880", [(1, 2880)], [(1, 2880)]),
-]
+PERIODS = [("2024-01-01", "2024-03-31"), ("2024-01-01", "2024-01-31"), ("2024-02-01", "2024-02-28"), ("2024-03-01", "2024-03-31"), ("2024-02-01", "2024-02-01")]
+QUARTER = PERIODS[0]
+NAMES = {i: name for i, name, _ in seed.CITIES}
 
 
 @pytest.fixture(scope="module")
@@ -29,22 +20,23 @@ def seed_dir(spark, tmp_path_factory):
     return seed.write_sources(spark, new_work_folder(spark, "seed"))
 
 
-@pytest.mark.parametrize("start,end,lines,revenue,cities,salesmen", PERIODS)
-def test_seed_rankings(spark, seed_dir, start, end, lines, revenue, cities, salesmen):
+@pytest.mark.parametrize(("start", "end"), PERIODS)
+def test_seed_rankings(spark, seed_dir, start, end):
+    lines = seed.lines_between(start, end)
     w = jobs.Warehouse(spark, seed_dir)
     facts = reports.facts_in_period(w.facts, start, end)
-    assert facts.count() == lines
-    assert facts.agg({"line_total": "sum"}).first()[0] == Decimal(revenue)
+    assert facts.count() == len(lines)
+    assert facts.agg({"line_total": "sum"}).first()[0] == sum(line[2] for line in lines)
     city = reports.full_ranking(w.facts, "city_id", start, end).orderBy("rank", "city_id").collect()
-    assert [(r["city_id"], int(r["total_sales"])) for r in city] == cities
+    assert [(r["city_id"], r["total_sales"]) for r in city] == seed.ranking(1, start, end)
     top = reports.full_ranking(w.facts, "salesman_id", start, end).orderBy("rank", "salesman_id").collect()
-    assert [(r["salesman_id"], int(r["total_sales"])) for r in top] == salesmen
+    assert [(r["salesman_id"], r["total_sales"]) for r in top] == seed.ranking(0, start, end)
 
 
 def test_top_two_cities_and_history_stamps(spark, seed_dir):
     at = datetime(2024, 4, 1, 6, 0, 0, 123456)
     rows = jobs.city_ranking_preview(spark, seed_dir, "2024-01-01", "2024-03-31", 2, at).collect()
-    assert [(r["city_name"], int(r["total_sales"])) for r in rows] == [("Belo Horizonte", 17000), ("Porto Alegre", 16700)]
+    assert [(r["city_name"], r["total_sales"]) for r in rows] == [(NAMES[i], total) for i, total in seed.ranking(1, *QUARTER)[:2]]
     assert {(r["period_start"], r["period_end"], r["computed_at"]) for r in rows} == {(date(2024, 1, 1), date(2024, 3, 31), at)}
 
 
@@ -68,13 +60,15 @@ def test_history_appends_and_exact_lookup(spark, seed_dir, scratch):
     for at in (datetime(2024, 4, 1), datetime(2024, 4, 2)):
         jobs.top_sales_by_city(spark, seed_dir, "2024-01-01", "2024-03-31", 10, at, warehouse_root=scratch)
     stored = SegmentedTable(spark, f"{scratch}/{TOP_SALES_BY_CITY.name}", TOP_SALES_BY_CITY.schema).read()
-    assert stored.count() == 10
-    assert history.history_by_period(stored, date(2024, 1, 1), date(2024, 3, 31)).count() == 10
+    assert stored.count() == 12
+    assert history.history_by_period(stored, date(2024, 1, 1), date(2024, 3, 31)).count() == 12
     assert history.history_by_period(stored, date(2024, 1, 1), date(2024, 3, 30)).count() == 0
-    assert history.history_lookup(stored, date(2024, 1, 1), None).count() == 10
-    assert history.history_latest_runs(stored).count() == 5
+    assert history.history_lookup(stored, date(2024, 1, 1), None).count() == 12
+    assert history.history_latest_runs(stored).count() == 6
     totals = [r["total_sales"] for r in history.history_all(stored).collect()]
     assert totals == sorted(totals, reverse=True)
     first = history.city_history_json(stored).first()["json"]
-    assert first.startswith('{"cityName":"Belo Horizonte","state":"MG","totalSales":17000.00,"periodStart":"2024-01-01"')
+    best, total = seed.ranking(1, *QUARTER)[0]
+    state = {i: s for i, _, s in seed.CITIES}[best]
+    assert first.startswith(f'{{"cityName":"{NAMES[best]}","state":"{state}","totalSales":{total},"periodStart":"2024-01-01"')
     assert '"computedAt":"2024-04-0' in first and first.endswith('T00:00:00.000000"}')

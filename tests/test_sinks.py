@@ -37,3 +37,21 @@ def test_tagged_writes_are_idempotent(spark, scratch):
     t.append(df, tag="b000000000001")
     t.append(df, tag="b000000000001")
     assert ids(t) == [1]
+
+
+def test_a_tag_counts_only_while_its_rows_are_visible(spark, scratch):
+    t = SegmentedTable(spark, f"{scratch}/restored", spark.range(0).schema)
+    t.append(spark.range(1, 11), tag="mark10")
+    t.replace(spark.range(1, 6))
+    t.append(spark.range(6, 11), tag="mark10")
+    t.append(spark.range(6, 11), tag="mark10")
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(1, 11))
+
+
+def test_partitioned_appends_are_read_together(spark, scratch):
+    rows = spark.range(10).selectExpr("id", "id % 3 AS part")
+    t = SegmentedTable(spark, f"{scratch}/by_part", rows.schema)
+    t.append(rows, partition_by=["part"])
+    t.append(rows, partition_by=["part"])
+    t.append(rows)
+    assert sorted(map(tuple, t.read().collect())) == sorted(map(tuple, rows.collect() * 3))
