@@ -1,8 +1,12 @@
 """Entry points: each job reads the raw tables from a folder and returns a DataFrame.
 
-Every function takes ``(spark, source_folder)`` plus keyword parameters with
-defaults, so a scheduler can call it directly.  The work itself lives in
-``tallyhouse.plans``; these functions only wire sources to plans.
+Every function takes ``(spark, source_folder)`` plus keyword parameters, so a
+scheduler can call it directly.  The work itself lives in ``tallyhouse.plans``;
+these functions only wire sources to plans.
+
+Jobs that write do so in the warehouse folder ``warehouse_root``, by default the
+one of ``session.warehouse_folder``.  Jobs over the stored warehouse take that
+folder in place of the source folder.
 """
 
 from __future__ import annotations
@@ -11,9 +15,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import analytics, dimensions, facts, quality, reports
+from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.plans import analytics, dimensions, facts, history, loads, quality, reports, runs
+from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
+from tallyhouse.session import new_work_folder, warehouse_folder
 from tallyhouse.sources import scans, xml_feed
-from tallyhouse.session import new_work_folder
+from tallyhouse.sources.csv_files import read_reference_csv
 from tallyhouse.sources.raw import Sources
 
 DEFAULT_START = date(2024, 1, 1)
@@ -46,6 +53,12 @@ class Warehouse:
         )
 
 
+def _stored(spark, name: str, rows: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """``rows`` as the whole new content of a warehouse table, read back from it."""
+    table = SegmentedTable(spark, f"{warehouse_root or warehouse_folder(spark)}/{name}", rows.schema)
+    return spark.read.schema(rows.schema).parquet(table.replace(rows))
+
+
 # -- sources -------------------------------------------------------------
 
 def scan_sale_headers(spark, folder):
@@ -68,9 +81,14 @@ def scan_product_file(spark, folder):
     return scans.scan_product_file(Sources(spark, folder).product_file)
 
 
-def shred_salesman_feed(spark, folder):
-    """One row per salesman record of every well-formed distinct response."""
-    return xml_feed.shred_salesman_feed(Sources(spark, folder).salesman_feed)
+def shred_salesman_feed(spark, folder, warehouse_root: str | None = None):
+    """One row per salesman record of every well-formed distinct response.
+
+    The others are stored as ``malformed_salesman_responses``.
+    """
+    feed = Sources(spark, folder).salesman_feed
+    _stored(spark, "malformed_salesman_responses", xml_feed.malformed_responses(feed), warehouse_root)
+    return xml_feed.shred_salesman_feed(feed)
 
 
 # -- dimensions and facts --------------------------------------------------
@@ -85,20 +103,26 @@ def current_dim_product(spark, folder):
     return Warehouse(spark, folder).dim_product
 
 
-def current_dim_salesman(spark, folder):
-    """The salesman dimension after applying every accepted response in fetch order."""
+def current_dim_salesman(spark, folder, warehouse_root: str | None = None):
+    """The salesman dimension after applying every accepted response in fetch order.
+
+    The others are stored as ``rejected_salesman_responses``, with the reason.
+    """
+    rejected_salesman_responses(spark, folder, warehouse_root)
     return Warehouse(spark, folder).dim_salesman
 
 
-def rejected_salesman_responses(spark, folder):
-    """Service responses the salesman load rejects, with the first reason."""
-    return dimensions.rejected_salesman_responses(Sources(spark, folder).salesman_feed)
+def rejected_salesman_responses(spark, folder, warehouse_root: str | None = None):
+    """Store the service responses the salesman load rejects, with the first reason."""
+    rows = dimensions.rejected_salesman_responses(Sources(spark, folder).salesman_feed)
+    return _stored(spark, "rejected_salesman_responses", rows, warehouse_root)
 
 
-def quarantine_reference_rows(spark, folder):
-    """City and product file rows that do not become a dimension row, with the reason."""
+def quarantine_reference_rows(spark, folder, warehouse_root: str | None = None):
+    """Store the city and product file rows that do not become a dimension row, with the reason."""
     src = Sources(spark, folder)
-    return dimensions.quarantine_reference_rows(src.city_file, src.product_file)
+    rows = dimensions.quarantine_reference_rows(src.city_file, src.product_file)
+    return _stored(spark, "quarantine_reference_rows", rows, warehouse_root)
 
 
 def build_fact_sales(spark, folder):
@@ -112,17 +136,19 @@ def clean_fact_sales(spark, folder):
     return Warehouse(spark, folder).facts
 
 
-def quarantine_sale_items(spark, folder):
-    """Every sale line row that does not become a clean fact, with the first rule it breaks."""
+def quarantine_sale_items(spark, folder, warehouse_root: str | None = None):
+    """Store every sale line row that does not become a clean fact, with the first rule it breaks."""
     w = Warehouse(spark, folder)
-    return facts.quarantine_sale_items(
+    rows = facts.quarantine_sale_items(
         w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman
     )
+    return _stored(spark, "quarantine_sale_items", rows, warehouse_root)
 
 
-def quarantine_sale_headers(spark, folder):
-    """Header rows other than one copy of each valid header, with the reason."""
-    return facts.quarantine_sale_headers(Sources(spark, folder).sale_headers)
+def quarantine_sale_headers(spark, folder, warehouse_root: str | None = None):
+    """Store the header rows other than one copy of each valid header, with the reason."""
+    rows = facts.quarantine_sale_headers(Sources(spark, folder).sale_headers)
+    return _stored(spark, "quarantine_sale_headers", rows, warehouse_root)
 
 
 def latest_sale_items(spark, folder):
@@ -337,17 +363,12 @@ def key_skew_profile(spark, folder):
 # -- rankings stored in history --------------------------------------------
 
 def _history(spark, root, spec):
-    from tallyhouse.operators.sinks import SegmentedTable
-
-    root = root or new_work_folder(spark, "warehouse")
-    return SegmentedTable(spark, f"{root}/{spec.name}", spec.schema)
+    return SegmentedTable(spark, f"{root or warehouse_folder(spark)}/{spec.name}", spec.schema)
 
 
 def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
                       computed_at: datetime | None = None, warehouse_root: str | None = None):
     """Rank cities for a period and append the top N to the ``top_sales_by_city`` history."""
-    from tallyhouse.schemas import TOP_SALES_BY_CITY
-
     w = Warehouse(spark, folder)
     rows = reports.top_sales_by_city(w.facts, w.dim_city, start, end, n, computed_at or datetime.now(timezone.utc))
     segment = _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(rows)
@@ -357,8 +378,6 @@ def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: in
 def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
                  computed_at: datetime | None = None, warehouse_root: str | None = None):
     """Rank salesmen for a period and append the top N to the ``top_salesmen`` history."""
-    from tallyhouse.schemas import TOP_SALESMEN
-
     w = Warehouse(spark, folder)
     rows = reports.top_salesmen(w.facts, w.dim_salesman, start, end, n, computed_at or datetime.now(timezone.utc))
     segment = _history(spark, warehouse_root, TOP_SALESMEN).append(rows)
@@ -370,16 +389,11 @@ def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, w
     from pyspark.sql import functions as F
 
     from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
-    from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
 
-    root = warehouse_root or new_work_folder(spark, "warehouse")
     stamp = F.lit(computed_at or datetime.now(timezone.utc)).cast("timestamp")
     w = Warehouse(spark, folder)
     rows = reports.backfill_rankings(w.facts, w.src.report_runs, w.dim_city, w.dim_salesman)
-    from tallyhouse.operators.sinks import SegmentedTable
-
-    staged = SegmentedTable(spark, f"{root}/backfill_rankings", rows.schema)
-    done = spark.read.schema(rows.schema).parquet(staged.append(rows))
+    done = _stored(spark, "backfill_rankings", rows, warehouse_root)
     city = done.where(F.col("report") == "city").orderBy("run_id", "rank").select(
         F.col("name").alias("city_name"), "state", F.col("total_sales").cast(HISTORY_TOTAL_TYPE).alias("total_sales"),
         "period_start", "period_end", stamp.alias("computed_at"),
@@ -388,18 +402,89 @@ def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, w
         F.col("name").alias("salesman_name"), F.col("total_sales").cast(HISTORY_TOTAL_TYPE).alias("total_sales"),
         "period_start", "period_end", stamp.alias("computed_at"),
     )
-    _history(spark, root, TOP_SALES_BY_CITY).append(city)
-    _history(spark, root, TOP_SALESMEN).append(salesmen)
+    _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(city)
+    _history(spark, warehouse_root, TOP_SALESMEN).append(salesmen)
     return done
 
 
+def rank_stored_sales(spark, warehouse: str, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
+                      computed_at: datetime | None = None):
+    """Rank cities and salesmen by the stored facts of a warehouse and append both to its histories."""
+    t = loads.WarehouseTables(spark, warehouse)
+    stamp = computed_at or datetime.now(timezone.utc)
+    return runs.ranking_rows(*runs.append_rankings(t, t.fact_sales.read(), start, end, n, stamp))
+
+
+def city_history(spark, warehouse: str, start: date | None = None, end: date | None = None):
+    """Stored city rankings of one exact period, or all of them, largest total first."""
+    return history.history_lookup(_history(spark, warehouse, TOP_SALES_BY_CITY).read(), start, end)
+
+
+def salesman_history(spark, warehouse: str, start: date | None = None, end: date | None = None):
+    """Stored salesman rankings of one exact period, or all of them, largest total first."""
+    return history.history_lookup(_history(spark, warehouse, TOP_SALESMEN).read(), start, end)
+
+
 # -- loads over the raw tables -----------------------------------------------
 
+def _load_input(spark, folder, warehouse_root, cities_csv=None, products_csv=None, fetched_from=None):
+    """The warehouse tables and one set of source batches.
+
+    City and product cells come from a CSV file where one is named, and only
+    salesman responses fetched at or after ``fetched_from`` are loaded.
+    """
+    src = Sources(spark, folder)
+    cities = read_reference_csv(spark, cities_csv, ["id", "name", "state"], "dim_city") if cities_csv else src.city_file
+    products = (
+        read_reference_csv(spark, products_csv, ["id", "name", "category", "base_price"], "dim_product")
+        if products_csv else src.product_file
+    )
+    responses = src.salesman_feed if fetched_from is None else src.salesman_feed.where(src.salesman_feed.fetched_at >= fetched_from)
+    tables = loads.WarehouseTables(spark, warehouse_root or warehouse_folder(spark))
+    return tables, loads.SourceBatches(cities, responses, products, src.sale_items, src.sale_headers)
+
+
+def load_cities(spark, folder, warehouse_root: str | None = None, cities_csv: str | None = None):
+    """Upsert the city file into ``dim_city``; a row that breaks a rule stops the load."""
+    tables, batches = _load_input(spark, folder, warehouse_root, cities_csv=cities_csv)
+    return loads.load_dim_city_cells(tables, batches.city_cells)
+
+
+def load_products(spark, folder, warehouse_root: str | None = None, products_csv: str | None = None):
+    """Upsert the product file into ``dim_product``; a row that breaks a rule stops the load."""
+    tables, batches = _load_input(spark, folder, warehouse_root, products_csv=products_csv)
+    return loads.load_dim_product(tables, batches.product_cells)
+
+
+def load_salesmen(spark, folder, warehouse_root: str | None = None, fetched_from: datetime | None = None):
+    """Upsert service responses into ``dim_salesman``; a record that breaks a rule stops the load."""
+    tables, batches = _load_input(spark, folder, warehouse_root, fetched_from=fetched_from)
+    return loads.load_dim_salesman(tables, batches.salesman_responses)
+
+
+def load_sales(spark, folder, warehouse_root: str | None = None):
+    """Append the sale lines above the stored mark to ``fact_sales``, all or nothing."""
+    tables, batches = _load_input(spark, folder, warehouse_root)
+    return loads.load_fact_incremental(tables, batches.sale_items, batches.sale_headers)
+
+
+def load_warehouse(spark, folder, warehouse_root: str | None = None, cities_csv: str | None = None,
+                   products_csv: str | None = None, fetched_from: datetime | None = None):
+    """Upsert the three dimensions, then append the new facts; a broken rule stops the load."""
+    return loads.load_warehouse(*_load_input(spark, folder, warehouse_root, cities_csv, products_csv, fetched_from))
+
+
+def daily_warehouse_run(spark, folder, run_id: int, warehouse_root: str | None = None, computed_at: datetime | None = None,
+                        cities_csv: str | None = None, products_csv: str | None = None, fetched_from: datetime | None = None):
+    """Load the warehouse, then append both rankings for the default period of a run."""
+    tables, batches = _load_input(spark, folder, warehouse_root, cities_csv, products_csv, fetched_from)
+    stamp = computed_at or datetime.now(timezone.utc)
+    return runs.daily_warehouse_run(tables, batches, Sources(spark, folder).report_runs, run_id, stamp)
+
+
 def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = None):
     """Load dimensions, facts and quarantine tables from the raw tables; row counts read back."""
-    from tallyhouse.plans.loads import load_warehouse_with_quarantine as load
-
-    return load(spark, Sources(spark, folder), warehouse_root or new_work_folder(spark, "warehouse"))
+    return loads.load_warehouse_with_quarantine(spark, Sources(spark, folder), warehouse_root or warehouse_folder(spark))
 
 
 def write_facts_by_month(spark, folder, path: str | None = None):

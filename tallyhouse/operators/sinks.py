@@ -5,7 +5,9 @@ and becomes visible only once Spark has committed it (its ``_SUCCESS``
 marker exists), so a failed or stopped write leaves the previous content
 readable and is simply ignored.  A ``snapshot`` segment replaces everything
 before it; a ``delta`` segment adds rows to it.  Reading returns the latest
-snapshot plus the committed deltas after it.
+snapshot plus the committed deltas after it.  A ``compacted`` segment is a
+snapshot of rows that earlier segments hold already, so a stream over the
+table's files leaves it out.
 
 This is the write-new-then-switch rule that plain parquet needs: a plan that
 overwrites the path it reads from would fail and leave the folder empty.
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 SNAPSHOT = "snapshot"
 DELTA = "delta"
+COMPACTED = "compacted"
 
 
 class SegmentedTable:
@@ -50,7 +53,7 @@ class SegmentedTable:
             if not status.isDirectory() or name.startswith(("_", ".")):
                 continue
             parts = name.split("-")
-            if len(parts) < 3 or parts[1] not in (SNAPSHOT, DELTA):
+            if len(parts) < 3 or parts[1] not in (SNAPSHOT, DELTA, COMPACTED):
                 continue
             success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(success):
@@ -62,7 +65,7 @@ class SegmentedTable:
         segs = self.segments()
         start = 0
         for i, (_, kind) in enumerate(segs):
-            if kind == SNAPSHOT:
+            if kind != DELTA:
                 start = i
         return [(f"{self.path}/{name}", name.split("-", 2)[2]) for name, _ in segs[start:]]
 
@@ -135,7 +138,7 @@ class SegmentedTable:
         """
         from tallyhouse.session import materialize
 
-        return self.replace(materialize(self.read()), tag=tag)
+        return self._write(materialize(self.read()), COMPACTED, tag=tag)
 
     def append(self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> str:
         """Add the rows of ``df`` to the table, in one commit (idempotent per ``tag``)."""

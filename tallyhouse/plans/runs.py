@@ -55,7 +55,11 @@ def daily_warehouse_run(
     """
     start, end, n = run_period(report_runs, run_id)
     facts = load_warehouse(tables, batches)
-    city, salesmen = append_rankings(tables, facts, start, end, n, computed_at)
+    return ranking_rows(*append_rankings(tables, facts, start, end, n, computed_at))
+
+
+def ranking_rows(city: DataFrame, salesmen: DataFrame) -> DataFrame:
+    """Rows of both rankings in one frame; salesmen have no state."""
     return city.select(
         F.lit("city").alias("report"), F.col("city_name").alias("name"), "state",
         "total_sales", "period_start", "period_end", "computed_at",

@@ -13,13 +13,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables and streaming checkpoints below it, and
     ``DataFrame.checkpoint`` writes there too, so the folder is also
-    registered with the SparkContext when only the setting names it.  Only
-    when the setting is absent (a local session) is a fresh local folder
-    created and registered.
+    registered with the SparkContext when only the setting names it.  A local
+    session without the setting gets a fresh local folder; on a cluster that
+    folder would exist on one machine only, so the setting is required there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
@@ -37,6 +39,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where jobs keep the stored warehouse unless they are told otherwise."""
+    return f"{checkpoint_root(spark)}/tallyhouse/warehouse"
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
