@@ -38,22 +38,29 @@ class Encoder:
 
     ``tiktoken`` runs the file's merges several times as fast.  It needs ids in
     the order of the merges; a file with other ids, another split pattern or a
-    normalizer is run by ``tokenizers`` itself.
+    normalizer is run by ``tokenizers`` itself, as are texts with a longer run of
+    white space than ``tiktoken`` can split.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        fast = _merge_ranks(json.loads(tokenizer.to_str()))
+        self._tokenizer = Tokenizer.from_file(path)
+        fast = _merge_ranks(json.loads(self._tokenizer.to_str()))
         if fast:
             self._encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=fast[0], special_tokens=fast[1])
             self.encode = self._merged
         else:
-            self.encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            self.encode = self._plain
+
+    def _plain(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _merged(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return self._plain(text)
 
 
 def _merge_ranks(file: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:

@@ -91,7 +91,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share 85% of their three-word shingles, directly or through others."""
     found = find_near_duplicates(read(folder, "documents", spark), words=3, percent=85)
-    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+    # every row of the document that names its component counts as kept
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

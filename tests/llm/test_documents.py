@@ -9,12 +9,14 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.mixing import mix_sources, repeat_documents
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import encoder, pack_documents
+from tallyhouse.llm.queries import near_duplicate_documents
 from tallyhouse.llm.sharding import shard_documents, tree
 
 SCHEMA = "doc_id long, text string, source string, kept string, row_hash string"
@@ -157,8 +159,6 @@ def test_repeated_documents_keep_all_columns(docs):
 
 
 def test_packing_round_trip(docs, rows, empty):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     pieces = pack_documents(docs, path).collect()
@@ -185,6 +185,20 @@ def test_packing_round_trip(docs, rows, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_tokens_of_very_long_white_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " \n" * 600_000 + "b"
+    assert encoder(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_near_duplicates_name_their_component(spark, scratch):
+    # made up for the test: one document delivered twice, a copy of it, and a row without text
+    rows = [(4, "a b c d e"), (4, "a b c d e"), (9, "A b c d e"), (11, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = near_duplicate_documents(spark, scratch).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == [(4, 3, 4, True), (4, 3, 4, True), (9, 3, 4, False), (11, 0, 11, True)]
+
+
 def test_shards(docs, rows, empty):
     found = shard_documents(docs, tree(8), tree(9)).collect()
     assert Counter((r.id, r.size, r.text_crc32) for r in found) == Counter((r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in rows)
