@@ -1,82 +1,66 @@
 """Shredding of the salesman service's XML responses.
 
-Each landed response is one XML document listing salesmen as repeated
-``return`` elements, each holding an ``id`` and a ``name``.  Documents come
-bare (``getAllSalesmenResponse`` as the root) or wrapped in a SOAP
-``Envelope``/``Body``, with any namespace prefix.
-
-Parsing uses Spark's built-in ``from_xml`` with a schema that lists every
-wrapper path, so it runs inside the JVM on the executors, one document per
-row:
-
-* ``ignoreNamespace`` matches elements by local name whatever the prefix;
-* ``ignoreSurroundingSpaces=false`` keeps names untrimmed;
-* ``id`` and ``name`` are read as ``array<string>`` and element 0 is taken,
-  so the *first* child wins and a missing child is NULL, never shifting a
-  later record's value onto the wrong id;
-* ``PERMISSIVE`` mode with a corrupt-record column flags documents that are
-  not well-formed (for example cut off mid-document) instead of failing or
-  silently yielding nothing.
+Each landed response is one XML document listing salesmen as ``return``
+elements, each holding an ``id`` and a ``name``.  They may stand at any depth
+and under any namespace prefix, so no schema can list their places; the
+documents are read whole by the standard XML parser, in Arrow batches on the
+executors.  A document that is not well-formed (cut off, or followed by text or
+a second root) has no records.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_whole_number
 
 RECORD_TAG = "return"
-_CORRUPT = "_corrupt_record"
-_RECORDS = f"array<struct<id: array<string>, name: array<string>>>"
-# Every place a record list may sit below the document root.
-FEED_SCHEMA = (
-    f"`{RECORD_TAG}` {_RECORDS}, "
-    f"getAllSalesmenResponse struct<`{RECORD_TAG}`: {_RECORDS}>, "
-    f"Body struct<`{RECORD_TAG}`: {_RECORDS}, getAllSalesmenResponse struct<`{RECORD_TAG}`: {_RECORDS}>>, "
-    f"{_CORRUPT} string"
-)
-FEED_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
+_RECORDS = pa.list_(pa.struct([("id_text", pa.string()), ("name", pa.string())]))
+
+
+def _first_text(element: ElementTree.Element, name: str) -> str | None:
+    """Full text of the first child with this local name; null without one."""
+    child = element.find(f"{{*}}{name}")
+    return None if child is None else "".join(child.itertext())
+
+
+def document_records(document: str | None) -> list[dict[str, str | None]] | None:
+    """The records of one document in document order; null if it is not well-formed."""
+    try:
+        root = ElementTree.fromstring(document or "")
+    except ElementTree.ParseError:
+        return None
+    return [
+        {"id_text": _first_text(e, "id"), "name": _first_text(e, "name")}
+        for e in root.iter()
+        if e.tag.rpartition("}")[2] == RECORD_TAG
+    ]
 
 
 def parse_feed(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """One row per distinct response: ``well_formed`` and its ``records``.
 
     ``records`` is an array of ``struct<id_text, name>`` in document order,
-    empty for a malformed document.  Rows sharing a ``response_id`` are
-    redelivered copies and count once.
+    empty for a malformed or missing document.  Rows sharing a ``response_id``
+    are redelivered copies and count once.
     """
-    doc = F.from_xml(F.col(payload), FEED_SCHEMA, FEED_OPTIONS)
+
+    @F.arrow_udf("array<struct<id_text: string, name: string>>")
+    def records(documents: pa.Array) -> pa.Array:
+        return pa.array([document_records(d) for d in documents.to_pylist()], _RECORDS)
+
     parsed = feed.dropDuplicates(["response_id"]).select(
-        "response_id", "fetched_at", doc.alias("doc")
-    )
-    empty = F.array().cast(_RECORDS)
-    raw = F.concat(
-        F.coalesce(F.col(f"doc.`{RECORD_TAG}`"), empty),
-        F.coalesce(F.col(f"doc.getAllSalesmenResponse.`{RECORD_TAG}`"), empty),
-        F.coalesce(F.col(f"doc.Body.`{RECORD_TAG}`"), empty),
-        F.coalesce(F.col(f"doc.Body.getAllSalesmenResponse.`{RECORD_TAG}`"), empty),
-    )
-    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull()
-    records = F.transform(
-        raw,
-        lambda r: F.struct(
-            F.get(r["id"], 0).alias("id_text"),
-            F.get(r["name"], 0).alias("name"),
-        ),
+        "response_id", "fetched_at", records(F.col(payload)).alias("records")
     )
     return parsed.select(
         "response_id",
         "fetched_at",
-        well_formed.alias("well_formed"),
-        F.when(well_formed, records).otherwise(
-            F.array().cast("array<struct<id_text: string, name: string>>")
-        ).alias("records"),
+        F.col("records").isNotNull().alias("well_formed"),
+        F.coalesce("records", F.array().cast("array<struct<id_text: string, name: string>>")).alias("records"),
     )
 
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from tallyhouse.plans.dimensions import current_dim_salesman, rejected_salesman_responses
-from tallyhouse.sources.xml_feed import shred_salesman_feed
+from tallyhouse.sources.xml_feed import malformed_responses, shred_salesman_feed
 
 T = datetime(2024, 1, 1)
 
@@ -42,6 +42,23 @@ def test_envelope_empty_and_truncated(spark):
     assert {r["response_id"]: r["reason"] for r in rejected_salesman_responses(f).collect()} == {3: "malformed"}
 
 
+def test_records_at_any_depth_and_trailing_content(spark):
+    record = "<return><id>{}</id><name>n</name></return>"
+    docs = [
+        f"<a><b><c xmlns='urn:x'>{record.format(1)}</c></b>{record.format(2)}</a>",
+        f"<r>{record.format(3)}</r> trailing",
+        f"<r>{record.format(4)}</r><r>{record.format(5)}</r>",
+        f"<r>{record.format(6)}</r>\n<!-- the end -->\n",
+        record.format(7),
+        f"<?xml version='1.0' encoding='ISO-8859-1'?><r>{record.format(8)}</r>",
+        "",
+        None,
+    ]
+    f = feed(spark, docs)
+    assert sorted((r["response_id"], r["ordinal"], r["id"]) for r in shred_salesman_feed(f).collect()) == [(1, 1, 1), (1, 2, 2), (4, 1, 6), (5, 1, 7), (6, 1, 8)]
+    assert {r["response_id"] for r in malformed_responses(f).collect()} == {2, 3, 7, 8}
+
+
 def test_dimension_applies_in_fetch_order(spark):
     rows = [
         (1, datetime(2024, 1, 1), "<r><return><id>1</id><name>old</name></return></r>"),
