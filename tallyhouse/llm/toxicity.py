@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.near_duplicates import shingle_sets
+from tallyhouse.llm.near_duplicates import linked_sets, shingle_sets
 from tallyhouse.llm.words import BYTE, LETTER_OR_DIGIT, LOWER, mix, slices, utf8
 
 #: Labelled rows of each label that training reads at most.
 ROWS_PER_LABEL = 2500
+#: Share of common shingles from which two texts count as copies.
+COPY_PERCENT = 80
 LENGTHS = (3, 4, 5, 6)
 DIMENSIONS = 8
 #: Standard errors by which an n-gram's rates must differ to get an embedding.
@@ -86,22 +88,22 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def distinct_texts(texts: pa.Array) -> np.ndarray:
-    """Places of texts that are no near copy of an earlier one.
+def shares_of_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """What each text counts: near copies count as one text together, any other text counts 1.
 
     Copies carry the same label, so a family of them would pass for evidence.
-    Two texts count as near copies when one of eight minimum hashes of their
-    word shingles agrees.
+    Texts of one label are near copies when they share ``COPY_PERCENT`` of their
+    three-word shingles, directly or through others, or have no words at all.
     """
-    factors = mix(np.arange(1, 9, dtype=np.uint64))[:, None] | np.uint64(1)
-    seen: set[tuple[int, int]] = set()
-    places = []
-    for k, own in enumerate(shingle_sets(texts, 3)):
-        keys = list(enumerate((own * factors).min(1).tolist())) if len(own) else [(-1, 0)]
-        if seen.isdisjoint(keys):
-            places.append(k)
-        seen.update(keys)
-    return np.array(places, int)
+    sets = list(shingle_sets(texts, 3))
+    filled, family = np.array([len(s) > 0 for s in sets], bool), np.arange(len(sets))
+    for label in (0, 1):
+        own, empty = np.flatnonzero((labels == label) & filled), np.flatnonzero((labels == label) & ~filled)
+        family[empty] = empty[:1]
+        # a link leads from a text reached before to a new one
+        for a, b in linked_sets([sets[k] for k in own], COPY_PERCENT) if len(own) else []:
+            family[own[b]] = family[own[a]]
+    return 1 / np.bincount(family)[family]
 
 
 def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,7 +117,7 @@ def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.nd
         first += n
 
 
-def _clearly_apart(with_0: np.ndarray, with_1: np.ndarray, n_0: int, n_1: int) -> np.ndarray:
+def _clearly_apart(with_0: np.ndarray, with_1: np.ndarray, n_0: float, n_1: float) -> np.ndarray:
     """Whether the shares of texts with an n-gram differ by ``CLEARLY`` standard errors."""
     both = np.add(with_0, with_1, dtype=np.float32) / (n_0 + n_1)
     error = np.sqrt(np.maximum(both * (1 - both), 1e-12) * np.float32(1 / n_0 + 1 / n_1))
@@ -127,19 +129,16 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int
 
     ``weights`` say how many labelled rows each text stands for.
     """
-    once = distinct_texts(texts)
-    texts, labels, weights = texts.take(pa.array(once)), labels[once], weights[once]
-    first = len(texts)
+    first, counts = len(texts), shares_of_copies(texts, labels)
+    weights = weights * counts
     if not first or len(set(labels.tolist())) < 2:
         share = float(np.average(labels, weights=weights)) if first else 0.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 * (2 * share - 1) if first else -30.0)
     # a first look finds where clear n-grams may be, so that the others need no memory
-    with_ = np.zeros((2, 1 << _COUNTERS), np.int16)
+    with_ = np.zeros((2, 1 << _COUNTERS), np.float32)
     for _, found, owner, _ in _distinct_subwords(texts):
-        for label in (0, 1):
-            counter, times = np.unique(found[labels[owner] == label] >> np.uint64(64 - _COUNTERS), return_counts=True)
-            with_[label, counter] += times.astype(np.int16)
-    n_0, n_1 = int((labels == 0).sum()), int((labels == 1).sum())
+        np.add.at(with_, (labels[owner], found >> np.uint64(64 - _COUNTERS)), counts[owner].astype(np.float32))
+    n_0, n_1 = np.bincount(labels, counts)
     maybe = _clearly_apart(with_[0], with_[1], n_0, n_1)
     length, grams, owners, shares = np.ones(first), [], [], []
     for start, found, owner, times in _distinct_subwords(texts):
@@ -151,7 +150,7 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int
         shares.append(SCALE * times[some] / length[owner[some]])
     owner, share = np.concatenate(owners), np.concatenate(shares)
     known, column = np.unique(np.concatenate(grams), return_inverse=True)
-    clear = _clearly_apart(*(np.bincount(column[labels[owner] == label], minlength=len(known)) for label in (0, 1)), n_0, n_1)
+    clear = _clearly_apart(*(np.bincount(column, counts[owner] * (labels[owner] == label), len(known)) for label in (0, 1)), n_0, n_1)
     use = clear[column]
     owner, column, share, known = owner[use], (np.cumsum(clear) - 1)[column[use]], share[use], known[clear]
     rows = np.searchsorted(owner, np.arange(first + 1))

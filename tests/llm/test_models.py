@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import main_text, queries
 from tallyhouse.llm.page_layouts import MAIN, made_page
-from tallyhouse.llm.toxicity import drop_toxic, learn_toxicity
+from tallyhouse.llm.toxicity import drop_toxic, learn_toxicity, shares_of_copies, train
 from tallyhouse.llm.vector_search import numbered, top_k
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -41,6 +41,31 @@ def test_toxicity_sees_misspelt_words(spark):
     assert nothing.scores(pa.array(["anything"]))[0] < 0.5
 
 
+def made_up_words(rng, n):
+    return ["".join(rng.choice(list("abcdefghiklmnoprstuvw"), rng.integers(4, 10))) for _ in range(n)]
+
+
+def test_toxicity_learns_from_texts_with_a_common_passage():
+    # made up for the test
+    rng = np.random.default_rng(4)
+    filler = made_up_words(rng, 2000)
+    passage = " ".join(rng.choice(filler, 50))
+    texts = [" ".join([passage, *rng.choice(filler, 200), *["blockhead"] * 4 * label]) for label in (0, 1) for _ in range(150)]
+    labels = np.repeat([0, 1], 150)
+    model = train(pa.array(texts[:100] + texts[150:250]), np.repeat([0, 1], 100), np.ones(200))
+    unseen = texts[100:150] + texts[250:]
+    assert np.mean((model.scores(pa.array(unseen)) >= 0.5) == np.repeat([0, 1], 50)) > 0.95
+    assert (shares_of_copies(pa.array(texts), labels) == 1).all()
+
+
+def test_copies_of_one_label_count_as_one_text():
+    # made up for the test
+    words = made_up_words(np.random.default_rng(6), 100)
+    text, longer, half = " ".join(words), " ".join([*words, "end"]), " ".join(words[:50])
+    texts, labels = [text, longer, text, half, text, "", None, ""], np.array([0, 0, 0, 0, 1, 1, 1, 0])
+    assert shares_of_copies(pa.array(texts), labels).tolist() == [1 / 3, 1 / 3, 1 / 3, 1, 1, 0.5, 0.5, 1]
+
+
 @pytest.mark.parametrize("block", [7, 8192])
 def test_top_k_against_all_scores(spark, monkeypatch, block):
     monkeypatch.setattr("tallyhouse.llm.vector_search.VECTORS", block)
