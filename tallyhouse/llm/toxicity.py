@@ -1,10 +1,11 @@
 """Toxicity from averaged subword embeddings.
 
-A word is seen as its character n-grams.  Those that stand in toxic and other
-texts at clearly different rates have an embedding, all others a zero vector;
-the vectors of a text are averaged and go into a linear softmax.  Embeddings
-and softmax are trained together.  A misspelt word keeps most of its n-grams
-and so most of its meaning.
+A word is seen as its character n-grams.  Every n-gram has an embedding, found
+by its hash in a table of fixed size; the vectors of a text are averaged and go
+into a linear softmax.  Embeddings and softmax are trained together, and the
+less an n-gram's rates in toxic and other texts differ, the more its embedding
+is held near zero.  A misspelt word keeps most of its n-grams and so most of
+its meaning.
 """
 
 from __future__ import annotations
@@ -26,14 +27,13 @@ ROWS_PER_LABEL = 2500
 COPY_PERCENT = 80
 LENGTHS = (3, 4, 5, 6)
 DIMENSIONS = 8
-#: Standard errors by which an n-gram's rates must differ to get an embedding.
-CLEARLY = 6.0
+#: Part of an embedding that a full training step takes away.
+DECAY = 0.01
 #: An average over thousands of n-grams is small; it is scaled before the softmax.
 SCALE = 100.0
-_FILTER_BITS = 20
+#: Embeddings in the table, as a power of two.
+_TABLE_BITS = 22
 _SLICE = 1 << 18
-#: Counters of the first look at the training texts, as a power of two.
-_COUNTERS = 22
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,25 +65,24 @@ def subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield j - i, mix(np.concatenate(found)), np.concatenate(owners)
 
 
+def _places(grams: np.ndarray) -> np.ndarray:
+    """Where the embeddings of n-grams stand in the table."""
+    return (grams >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``gains[i]`` is what n-gram ``known[i]`` adds to the difference of the two softmax inputs."""
+    """``gains[i]`` is what an n-gram at place ``i`` adds to the difference of the two softmax inputs."""
 
-    known: np.ndarray
     gains: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of the label 1 for each text."""
-        maybe = np.zeros(1 << _FILTER_BITS, bool)
-        maybe[self.known >> np.uint64(64 - _FILTER_BITS)] = True
         out = [np.zeros(0)]
         for n, grams, owner in subwords(texts):
             length = np.maximum(np.bincount(owner, minlength=n), 1)
-            some = np.flatnonzero(maybe[grams >> np.uint64(64 - _FILTER_BITS)])
-            place = np.minimum(np.searchsorted(self.known, grams[some]), max(0, len(self.known) - 1))
-            same = self.known[place] == grams[some] if len(self.known) else np.zeros(0, bool)
-            mean = np.bincount(owner[some[same]], self.gains[place[same]], n) / length
+            mean = np.bincount(owner, self.gains[_places(grams)], n) / length
             out.append(1 / (1 + np.exp(-np.clip(SCALE * mean + self.bias, -30, 30))))
         return np.concatenate(out)
 
@@ -106,76 +105,65 @@ def shares_of_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return 1 / np.bincount(family)[family]
 
 
-def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First text of each run, and each text's distinct n-grams with the text and their number in it."""
-    first = 0
+def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text: the places of its n-grams in the table, each once, and their shares of the text."""
     for n, found, owner in subwords(texts):
-        order = np.lexsort((found, owner))
-        found, owner = found[order], owner[order]
-        new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else np.zeros(0, int)
-        yield first, found[new], owner[new] + first, np.diff(np.append(new, len(found)))
-        first += n
+        key, times = np.unique(owner.astype(np.int64) << _TABLE_BITS | _places(found), return_counts=True)
+        edge = np.searchsorted(key, np.arange(n + 1) << _TABLE_BITS)
+        place = (key & ((1 << _TABLE_BITS) - 1)).astype(np.int32)
+        for i, j in zip(edge[:-1], edge[1:], strict=True):
+            yield place[i:j], (times[i:j] / max(1, times[i:j].sum())).astype(np.float32)
 
 
-def _clearly_apart(with_0: np.ndarray, with_1: np.ndarray, n_0: float, n_1: float) -> np.ndarray:
-    """Whether the shares of texts with an n-gram differ by ``CLEARLY`` standard errors."""
-    both = np.add(with_0, with_1, dtype=np.float32) / (n_0 + n_1)
-    error = np.sqrt(np.maximum(both * (1 - both), 1e-12) * np.float32(1 / n_0 + 1 / n_1))
-    return np.abs(with_1 / np.float32(n_1) - with_0 / np.float32(n_0)) >= CLEARLY * error
+def _evidence(with_0: np.ndarray, with_1: np.ndarray, n_0: float, n_1: float) -> np.ndarray:
+    """Squared difference of the shares of texts with an n-gram, in standard errors."""
+    both = (with_0 + with_1 + np.float32(0.5)) / np.float32(n_0 + n_1 + 1)
+    error = both * np.maximum(1 - both, np.float32(1e-3)) * np.float32(1 / n_0 + 1 / n_1)
+    return (with_1 / np.float32(n_1) - with_0 / np.float32(n_0)) ** 2 / error
 
 
 def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 6, rate: float = 0.3) -> ToxicityModel:
     """Fit embeddings and softmax by gradient steps on one text at a time (Adagrad).
 
-    ``weights`` say how many labelled rows each text stands for.
+    ``weights`` say how many labelled rows each text stands for.  An n-gram
+    enters in proportion to its evidence, so that steps and decay leave the many
+    chance n-grams of a text close to zero and a rare telling one counts.
     """
     first, counts = len(texts), shares_of_copies(texts, labels)
     weights = weights * counts
     if not first or len(set(labels.tolist())) < 2:
         share = float(np.average(labels, weights=weights)) if first else 0.0
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 * (2 * share - 1) if first else -30.0)
-    # a first look finds where clear n-grams may be, so that the others need no memory
-    with_ = np.zeros((2, 1 << _COUNTERS), np.float32)
-    for _, found, owner, _ in _distinct_subwords(texts):
-        np.add.at(with_, (labels[owner], found >> np.uint64(64 - _COUNTERS)), counts[owner].astype(np.float32))
-    n_0, n_1 = np.bincount(labels, counts)
-    maybe = _clearly_apart(with_[0], with_[1], n_0, n_1)
-    length, grams, owners, shares = np.ones(first), [], [], []
-    for start, found, owner, times in _distinct_subwords(texts):
-        total = np.bincount(owner - start, times)
-        length[start : start + len(total)] = np.maximum(total, 1)
-        some = maybe[found >> np.uint64(64 - _COUNTERS)]
-        grams.append(found[some])
-        owners.append(owner[some])
-        shares.append(SCALE * times[some] / length[owner[some]])
-    owner, share = np.concatenate(owners), np.concatenate(shares)
-    known, column = np.unique(np.concatenate(grams), return_inverse=True)
-    clear = _clearly_apart(*(np.bincount(column, counts[owner] * (labels[owner] == label), len(known)) for label in (0, 1)), n_0, n_1)
-    use = clear[column]
-    owner, column, share, known = owner[use], (np.cumsum(clear) - 1)[column[use]], share[use], known[clear]
-    rows = np.searchsorted(owner, np.arange(first + 1))
+        return ToxicityModel(np.zeros(1 << _TABLE_BITS, np.float32), 30.0 * (2 * share - 1) if first else -30.0)
+    rows, with_ = list(_distinct_subwords(texts)), np.zeros((2, 1 << _TABLE_BITS), np.float32)
+    for k, (own, _) in enumerate(rows):
+        with_[labels[k], own] += np.float32(counts[k])
+    # as a share of what six standard errors give
+    evidence = _evidence(*with_, *np.bincount(labels, counts)) / np.float32(36)
+    for own, part in rows:
+        part *= np.float32(SCALE) * evidence[own]
 
     rng, weights = np.random.default_rng(3), weights / weights.mean()
-    table, softmax, bias = rng.normal(0, 0.01, (len(known), DIMENSIONS)), rng.normal(0, 0.5, (2, DIMENSIONS)), np.zeros(2)
-    seen, seen_softmax, seen_bias = np.full(len(known), 1e-6), np.full(softmax.shape, 1e-2), np.full(2, 1e-2)
+    table, softmax, bias = np.zeros((1 << _TABLE_BITS, DIMENSIONS), np.float32), rng.normal(0, 0.5, (2, DIMENSIONS)), np.zeros(2)
+    seen, seen_softmax, seen_bias = np.ones(1 << _TABLE_BITS, np.float32), np.full(softmax.shape, 1e-2), np.full(2, 1e-2)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for k in rng.permutation(first):
-            own, part = column[rows[k] : rows[k + 1]], share[rows[k] : rows[k + 1]]
-            mean = part @ table[own]
+            own, part = rows[k]
+            vectors = table[own]
+            mean = part @ vectors
             raw = softmax @ mean + bias
             error = np.exp(raw - raw.max())
             error /= error.sum()
             error[labels[k]] -= 1
             error *= weights[k]
-            back, by_softmax = softmax.T @ error, np.outer(error, mean)
+            back, by_softmax = (softmax.T @ error).astype(np.float32), np.outer(error, mean)
             seen_softmax += by_softmax**2
             softmax -= 0.3 * step * by_softmax / np.sqrt(seen_softmax)
             seen_bias += error**2
             bias -= 0.3 * step * error / np.sqrt(seen_bias)
             seen[own] += part**2 * (back @ back)
-            table[own] -= (step * part / np.sqrt(seen[own]))[:, None] * back
-    return ToxicityModel(known, table @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
+            table[own] = vectors * np.float32(1 - step * DECAY) - (np.float32(step) * part / np.sqrt(seen[own]))[:, None] * back
+    return ToxicityModel(table @ (softmax[1] - softmax[0]).astype(np.float32) * evidence, float(bias[1] - bias[0]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:

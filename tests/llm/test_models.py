@@ -58,6 +58,18 @@ def test_toxicity_learns_from_texts_with_a_common_passage():
     assert (shares_of_copies(pa.array(texts), labels) == 1).all()
 
 
+def test_toxicity_learns_insults_that_are_rare_each():
+    # made up for the test; each insult stands in about 1.3% of the toxic texts
+    rng = np.random.default_rng(5)
+    filler, insults = made_up_words(rng, 2000), made_up_words(rng, 230)
+    texts = [" ".join([*rng.choice(filler, 60), *rng.choice(insults, 3 * label)]) for label in (0, 1) for _ in range(1000)]
+    labels = np.repeat([0, 1], 1000)
+    held_out = np.arange(2000) % 5 == 0
+    model = train(pa.array(texts).filter(pa.array(~held_out)), labels[~held_out], np.ones(1600))
+    predicted = model.scores(pa.array(texts).filter(pa.array(held_out))) >= 0.5
+    assert np.mean(predicted == labels[held_out]) > 0.9
+
+
 def test_copies_of_one_label_count_as_one_text():
     # made up for the test
     words = made_up_words(np.random.default_rng(6), 100)
