@@ -170,7 +170,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Train on at most ``ROWS_PER_LABEL`` labelled rows of each label, chosen by hash.
 
     Rows whose label is neither 0 nor 1 are left out, as are labels without a
-    document.  With one label only, every text gets that label.
+    document.  Equal rows of a document are read once.  With one label only,
+    every text gets that label.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("l_id"), F.col(label_col).cast("int").alias("label")).distinct()
     there = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
@@ -180,7 +181,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         chosen = own if chosen is None else chosen.union(own)
     if chosen is None:
         return train(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("l_id")).select(F.col(text_col).alias("text"), "label").toArrow().combine_chunks()
+    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("l_id")).select("l_id", F.col(text_col).alias("text"), "label")
+    # a document may stand in the table any number of times; in a fixed order, the same rows give the same model
+    rows = found.distinct().drop("l_id").toArrow().sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()
     label = rows["label"].to_numpy().astype(int)
     size = np.maximum(np.bincount(label, minlength=2), 1)
     weights = np.array([there.get(0, 0), there.get(1, 0)]) / size

@@ -78,6 +78,16 @@ def test_copies_of_one_label_count_as_one_text():
     assert shares_of_copies(pa.array(texts), labels).tolist() == [1 / 3, 1 / 3, 1 / 3, 1, 1, 0.5, 0.5, 1]
 
 
+def test_toxicity_reads_a_repeated_document_once(spark, monkeypatch):
+    # made up for the test
+    docs = spark.createDataFrame([(1, "one")] * 500 + [(1, "other"), (2, "one"), (3, None), (4, "no label")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    read = []
+    monkeypatch.setattr("tallyhouse.llm.toxicity.train", lambda texts, label, weights: read.extend(zip(texts.to_pylist(), label.tolist(), weights.tolist(), strict=True)))
+    learn_toxicity(docs, labels)
+    assert read == [("one", 0, 1.0), ("one", 1, 0.5), ("other", 1, 0.5), (None, 0, 1.0)]
+
+
 @pytest.mark.parametrize("block", [7, 8192])
 def test_top_k_against_all_scores(spark, monkeypatch, block):
     monkeypatch.setattr("tallyhouse.llm.vector_search.VECTORS", block)
