@@ -70,6 +70,15 @@ def test_toxicity_learns_insults_that_are_rare_each():
     assert np.mean(predicted == labels[held_out]) > 0.9
 
 
+def test_toxicity_leaves_no_word_of_toxic_texts_out():
+    # made up for the test; the other words have none of these letters
+    rng = np.random.default_rng(8)
+    filler, insults = made_up_words(rng, 20000), ["".join(rng.choice(list("jqxyz"), 8)) for _ in range(60)]
+    texts = [" ".join([*rng.choice(filler, 100), *[insults[(k + i) % 60] for i in range(4 * label)]]) for label in (0, 1) for k in range(120)]
+    model = train(pa.array(texts), np.repeat([0, 1], 120), np.ones(240))
+    assert model.scores(pa.array(insults)).min() > model.scores(pa.array([""]))[0]
+
+
 def test_copies_of_one_label_count_as_one_text():
     # made up for the test
     words = made_up_words(np.random.default_rng(6), 100)
