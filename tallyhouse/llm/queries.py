@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_duplicates import find_exact_duplicates
+from tallyhouse.llm.jaccard_join import similar_documents
 from tallyhouse.llm.language import identify_languages, learn_prototypes
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.main_text import extract_main_text, train_on_layouts
@@ -113,3 +114,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(read(folder, "documents", spark)).select(
         F.col("id").alias("doc_id"), "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score"
     )
+
+
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by 90% similarity of their three-word shingles, directly or through others."""
+    found = similar_documents(read(folder, "documents", spark), words=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), F.col("n_grams").alias("n_shingles"), "component_id")
