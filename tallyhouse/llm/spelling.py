@@ -182,8 +182,8 @@ def spelling_variants(vocabulary: DataFrame, times: int = 10) -> DataFrame:
     empty result.
     """
     words = materialize(vocabulary.select("word", "n").repartition("word"))
-    pairs = near_words(words)
-    both = pairs.union(pairs.select("b", "b_n", "a", "a_n"))
+    pair, swapped = F.struct("a", "b", "b_n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("a_n").alias("b_n"))
+    both = near_words(words).select(F.inline(F.array(pair, swapped)))
     best = F.min(F.struct((-F.col("b_n")).alias("minus"), F.col("b").alias("form")))
     near = both.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), best.alias("best"))
     near = near.select("word", "n_near", (-F.col("best.minus")).alias("form_n"), F.col("best.form").alias("form"))
