@@ -2,10 +2,9 @@
 
 A word is seen as its character n-grams.  Every n-gram has an embedding, found
 by its hash in a table of fixed size; the vectors of a text are averaged and go
-into a linear softmax.  Embeddings and softmax are trained together, and the
-less an n-gram's rates in toxic and other texts differ, the more its embedding
-is held near zero.  A misspelt word keeps most of its n-grams and so most of
-its meaning.
+into a linear softmax.  Embeddings and softmax are trained together, and an
+embedding stays zero until the texts pull it one way by more than chance would.
+A misspelt word keeps most of its n-grams and so most of its meaning.
 """
 
 from __future__ import annotations
@@ -26,12 +25,12 @@ ROWS_PER_LABEL = 2500
 #: Share of common shingles from which two texts count as copies.
 COPY_PERCENT = 80
 LENGTHS = (3, 4, 5, 6)
-DIMENSIONS = 8
-#: Part of an embedding that a full training step takes away.
-DECAY = 0.01
+DIMENSIONS = 4
+#: Pull that leaves an embedding at zero: at least ``HOLD``, and ``CHANCE`` times what pulls in random directions add up to.
+HOLD, CHANCE = 1.0, 1.0
 #: An average over thousands of n-grams is small; it is scaled before the softmax.
-SCALE = 100.0
-#: Embeddings in the table, as a power of two.
+SCALE = 300.0
+#: Places that n-grams are hashed to, as a power of two.
 _TABLE_BITS = 22
 _SLICE = 1 << 18
 
@@ -72,17 +71,19 @@ def _places(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``gains[i]`` is what an n-gram at place ``i`` adds to the difference of the two softmax inputs."""
+    """``gains[i]`` is what an n-gram at ``places[i]`` adds to the difference of the two softmax inputs; others add nothing."""
 
+    places: np.ndarray
     gains: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of the label 1 for each text."""
-        out = [np.zeros(0)]
+        gains, out = np.zeros(1 << _TABLE_BITS, np.float32), [np.zeros(0)]
+        gains[self.places] = self.gains
         for n, grams, owner in subwords(texts):
             length = np.maximum(np.bincount(owner, minlength=n), 1)
-            mean = np.bincount(owner, self.gains[_places(grams)], n) / length
+            mean = np.bincount(owner, gains[_places(grams)], n) / length
             out.append(1 / (1 + np.exp(-np.clip(SCALE * mean + self.bias, -30, 30))))
         return np.concatenate(out)
 
@@ -106,50 +107,74 @@ def shares_of_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
 
 def _distinct_subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text: the places of its n-grams in the table, each once, and their shares of the text."""
+    """For each text: the places of its n-grams, each once, and how often they occur there."""
     for n, found, owner in subwords(texts):
         key, times = np.unique(owner.astype(np.int64) << _TABLE_BITS | _places(found), return_counts=True)
         edge = np.searchsorted(key, np.arange(n + 1) << _TABLE_BITS)
-        place = (key & ((1 << _TABLE_BITS) - 1)).astype(np.int32)
-        for i, j in zip(edge[:-1], edge[1:], strict=True):
-            yield place[i:j], (times[i:j] / max(1, times[i:j].sum())).astype(np.float32)
+        place, times = (key & ((1 << _TABLE_BITS) - 1)).astype(np.int32), times.astype(np.float32)
+        yield from ((place[i:j], times[i:j]) for i, j in zip(edge[:-1], edge[1:], strict=True))
 
 
-def _evidence(with_0: np.ndarray, with_1: np.ndarray, n_0: float, n_1: float) -> np.ndarray:
-    """Squared difference of the shares of texts with an n-gram, in standard errors."""
-    both = (with_0 + with_1 + np.float32(0.5)) / np.float32(n_0 + n_1 + 1)
-    error = both * np.maximum(1 - both, np.float32(1e-3)) * np.float32(1 / n_0 + 1 / n_1)
-    return (with_1 / np.float32(n_1) - with_0 / np.float32(n_0)) ** 2 / error
+class Embeddings:
+    """Vectors of n-grams, kept as the sum of what pulled them (follow the regularised leader).
 
+    The regularisation works alike on many and on few texts: chance pulls of a
+    rare n-gram do not move it, a telling one moves after a few texts.
+    """
+
+    def __init__(self, n: int):
+        self.pull, self.squares = np.zeros((n, DIMENSIONS), np.float32), np.zeros(n, np.float32)
+
+    def vectors(self, own: np.ndarray | slice = slice(None)) -> np.ndarray:
+        pull, spread = self.pull[own], np.sqrt(self.squares[own])
+        size = np.sqrt((pull * pull).sum(1))
+        left = np.maximum(0, 1 - (HOLD + CHANCE * spread) / np.maximum(size, np.float32(1e-9)))
+        return -pull * (left / (1 + spread)).astype(np.float32)[:, None]
+
+    def learn(self, own: np.ndarray, vectors: np.ndarray, part: np.ndarray, back: np.ndarray) -> None:
+        """Take in the gradient ``part * back`` of the n-grams ``own``, which have these vectors now."""
+        before = self.squares[own]
+        after = before + part**2 * (back @ back)
+        self.pull[own] += part[:, None] * back - (np.sqrt(after) - np.sqrt(before))[:, None] * vectors
+        self.squares[own] = after
 
-def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 6, rate: float = 0.3) -> ToxicityModel:
-    """Fit embeddings and softmax by gradient steps on one text at a time (Adagrad).
+
+def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 6) -> ToxicityModel:
+    """Fit embeddings and softmax by gradient steps on one text at a time.
 
     ``weights`` say how many labelled rows each text stands for.  An n-gram
-    enters in proportion to its evidence, so that steps and decay leave the many
-    chance n-grams of a text close to zero and a rare telling one counts.
+    counts the less in the average the more texts hold it, whatever their labels.
     """
-    first, counts = len(texts), shares_of_copies(texts, labels)
+    nothing = np.zeros(0, np.int32)
+    if not len(texts):
+        return ToxicityModel(nothing, nothing, -30.0)
+    counts = shares_of_copies(texts, labels)
     weights = weights * counts
-    if not first or len(set(labels.tolist())) < 2:
-        share = float(np.average(labels, weights=weights)) if first else 0.0
-        return ToxicityModel(np.zeros(1 << _TABLE_BITS, np.float32), 30.0 * (2 * share - 1) if first else -30.0)
-    rows, with_ = list(_distinct_subwords(texts)), np.zeros((2, 1 << _TABLE_BITS), np.float32)
-    for k, (own, _) in enumerate(rows):
-        with_[labels[k], own] += np.float32(counts[k])
-    # as a share of what six standard errors give
-    evidence = _evidence(*with_, *np.bincount(labels, counts)) / np.float32(36)
+    if len(set(labels.tolist())) < 2:
+        return ToxicityModel(nothing, nothing, 30.0 * (2 * int(labels[0]) - 1))
+    rows, texts_with = list(_distinct_subwords(texts)), np.zeros(1 << _TABLE_BITS, np.float32)
+    for (own, _), count in zip(rows, counts, strict=True):
+        texts_with[own] += np.float32(count)
+    # only n-grams that occur have an embedding; from here on they go by its number
+    places = np.flatnonzero(texts_with).astype(np.int32)
+    number = np.zeros(1 << _TABLE_BITS, np.int32)
+    number[places] = np.arange(len(places))
+    for own, _ in rows:
+        own[:] = number[own]
+    most = max(2.0, float(counts.sum()))
+    rarity = np.clip(1 - np.log(np.maximum(texts_with[places], 1)) / np.float32(np.log(most)), 0, 1)
+    del number, texts_with
     for own, part in rows:
-        part *= np.float32(SCALE) * evidence[own]
+        part *= np.float32(SCALE / max(1.0, float(part.sum()))) * rarity[own]
 
-    rng, weights = np.random.default_rng(3), weights / weights.mean()
-    table, softmax, bias = np.zeros((1 << _TABLE_BITS, DIMENSIONS), np.float32), rng.normal(0, 0.5, (2, DIMENSIONS)), np.zeros(2)
-    seen, seen_softmax, seen_bias = np.ones(1 << _TABLE_BITS, np.float32), np.full(softmax.shape, 1e-2), np.full(2, 1e-2)
+    rng, weights, table = np.random.default_rng(3), weights / weights.mean(), Embeddings(len(places))
+    softmax, bias = rng.normal(0, 0.5, (2, DIMENSIONS)), np.zeros(2)
+    seen_softmax, seen_bias = np.full(softmax.shape, 1e-2), np.full(2, 1e-2)
     for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for k in rng.permutation(first):
+        step = 0.1 * (1 - epoch / epochs)
+        for k in rng.permutation(len(rows)):
             own, part = rows[k]
-            vectors = table[own]
+            vectors = table.vectors(own)
             mean = part @ vectors
             raw = softmax @ mean + bias
             error = np.exp(raw - raw.max())
@@ -158,12 +183,12 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int
             error *= weights[k]
             back, by_softmax = (softmax.T @ error).astype(np.float32), np.outer(error, mean)
             seen_softmax += by_softmax**2
-            softmax -= 0.3 * step * by_softmax / np.sqrt(seen_softmax)
+            softmax -= step * by_softmax / np.sqrt(seen_softmax)
             seen_bias += error**2
-            bias -= 0.3 * step * error / np.sqrt(seen_bias)
-            seen[own] += part**2 * (back @ back)
-            table[own] = vectors * np.float32(1 - step * DECAY) - (np.float32(step) * part / np.sqrt(seen[own]))[:, None] * back
-    return ToxicityModel(table @ (softmax[1] - softmax[0]).astype(np.float32) * evidence, float(bias[1] - bias[0]))
+            bias -= step * error / np.sqrt(seen_bias)
+            table.learn(own, vectors, part, back)
+    gains = table.vectors() @ (softmax[1] - softmax[0]).astype(np.float32) * rarity
+    return ToxicityModel(places[gains != 0], gains[gains != 0], float(bias[1] - bias[0]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -171,7 +196,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Rows whose label is neither 0 nor 1 are left out, as are labels without a
     document.  Equal rows of a document are read once.  With one label only,
-    every text gets that label.
+    every text gets that label, without any every text is clean.  Null texts and
+    empty ones are texts without words.  Other columns of both tables are not read.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("l_id"), F.col(label_col).cast("int").alias("label")).distinct()
     there = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
@@ -181,17 +207,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         chosen = own if chosen is None else chosen.union(own)
     if chosen is None:
         return train(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("l_id")).select("l_id", F.col(text_col).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    found = texts.join(F.broadcast(chosen), F.col("id") == F.col("l_id")).select("l_id", "text", "label")
     # a document may stand in the table any number of times; in a fixed order, the same rows give the same model
     rows = found.distinct().drop("l_id").toArrow().sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()
     label = rows["label"].to_numpy().astype(int)
     size = np.maximum(np.bincount(label, minlength=2), 1)
     weights = np.array([there.get(0, 0), there.get(1, 0)]) / size
-    return train(pa.array(rows["text"].to_pylist(), pa.large_string()), label, weights[label])
+    return train(rows["text"].cast(pa.large_string()).combine_chunks(), label, weights[label])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, score`` of every row, from the whole text alone; null counts as empty."""
+    """``id, score`` of every row, from the whole text alone; null counts as empty.
+
+    Repeated rows are scored each, equal texts alike.  An empty table gives an
+    empty result.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

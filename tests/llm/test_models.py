@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import main_text, queries
 from tallyhouse.llm.page_layouts import MAIN, made_page
-from tallyhouse.llm.toxicity import drop_toxic, learn_toxicity, shares_of_copies, train
+from tallyhouse.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity, shares_of_copies, train
 from tallyhouse.llm.vector_search import numbered, top_k
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -25,6 +25,23 @@ def test_toxicity_of_held_out_documents(spark):
     assert found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("double"))).first()[0] > 0.97
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    found = queries.document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic = 1").cache()
+    assert found.where("not held_out").agg(F.avg("predicted")).first()[0] > 0.9
+    assert found.where("held_out").agg(F.avg("predicted")).first()[0] > 0.7
+
+
+def test_toxicity_reads_only_its_own_columns(spark):
+    # made up for the test: columns named like those the training uses
+    rows = [(i, t, "x", 5, None) for i, t in enumerate(["you blockhead", "a fine day", None, "", "blockhead " * 5000])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string, l_id int, id string")
+    labels = spark.createDataFrame([(0, 1, 7), (1, 0, 7), (4, 1, 7), (9, 1, 7)], "doc_id long, toxic int, label int")
+    model = learn_toxicity(docs, labels)
+    assert score_toxicity(docs, model).count() == 5 and drop_toxic(docs, model).columns == docs.columns
+    assert score_toxicity(docs.limit(0), model).count() == drop_toxic(docs.limit(0), model).count() == 0
+
+
 def test_toxicity_sees_misspelt_words(spark):
     # made up for the test
     rng = np.random.default_rng(2)
@@ -130,3 +147,29 @@ def test_main_text_of_odd_pages(spark):
     found = {r.id: r.text for r in main_text.extract_main_text(df, main_text.train_on_layouts()).collect()}
     assert found[1] == "A & B\none two three\nfür"
     assert found[2] == found[3] == found[5] == ""
+
+
+@pytest.mark.parametrize(("inside", "text"), [
+    ("one <noscript><p>Enable scripts</p></noscript>two", "one two"),
+    ("one <template><div>part<template>x</template></div> y</template>two", "one two"),
+    ("one <svg><g><text>label</text></g></svg>two", "one two"),
+    ("one <svg/>two", "one two"),
+    ("price <math><mi>x</mi><mo>=</mo><mn>2</mn></math> here", "price x=2 here"),
+    ("one <picture><source srcset=a><img src=b></picture> two <x-note>three</x-note>", "one two three"),
+    ("one <select><option>a<option>b</select>two", "one two"),
+    ("one <button>never closed", "one"),
+])
+def test_hidden_and_inline_elements(inside, text):
+    # made up for the test
+    elements = main_text.read_page(f"<article><p>{inside}</p><p>after</p></article>")
+    assert [t for e in elements for _, t in e.texts] == [text, "after"]
+
+
+def test_main_text_of_odd_tables(spark):
+    # made up for the test: a very long page, a repeated row and columns named like those of the result
+    page = f"<article><h1>Title</h1>{'<p>Some words of the article that go on.</p>' * 20_000}</article>"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, None)]
+    df, model = spark.createDataFrame(rows, "page_id long, url string, html string, text string"), main_text.train_on_layouts()
+    found = {(r.id, r.text.count("\n")) for r in main_text.extract_main_text(df, model).collect()}
+    assert found == {(1, 20_000), (2, 0)}
+    assert main_text.extract_main_text(df.limit(0), model).count() == 0
