@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.near_duplicates import shingle_sets
-from tallyhouse.llm.rows import row_hash
+from tallyhouse.llm.rows import row_hash, sized
 from tallyhouse.llm.words import mix
 from tallyhouse.session import materialize
 
@@ -29,8 +29,6 @@ from tallyhouse.session import materialize
 TILE_GRAMS, SMALL = 1 << 20, 512
 #: 64-bit words of a bitmap at most.
 WIDEST = 256
-#: Rows up to which a table is sent to every executor.
-BROADCAST_ROWS = 100_000
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -154,7 +152,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     keyed = materialize(_keyed(source, words, percent).withColumn("row", F.monotonically_increasing_id()))
     # one row stands for all with the same set
     repeated = keyed.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    rows = keyed.join(_sized(repeated.select("digest", "first")), "digest", "left").select("id", "row_hash", "row", "n_grams", F.coalesce("first", "row").alias("set"), "keys")
+    rows = keyed.join(sized(repeated.select("digest", "first")), "digest", "left").select("id", "row_hash", "row", "n_grams", F.coalesce("first", "row").alias("set"), "keys")
     places = rows.where("row = set").select("set", "n_grams", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.min("set").alias("center"), F.max("set").alias("last")).where("center <> last").select("key", "center")
     clusters = materialize(components(places.join(shared, "key").select(F.col("set").alias("a"), F.col("center").alias("b"))))
@@ -164,12 +162,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     return named.join(smallest, "component", "left").select("id", "n_grams", F.when(F.col("members").isNull(), F.col("id")).otherwise(F.col("smallest")).alias("component_id"))
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    """The table, computed, and marked to be sent to every executor if it is small."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _band(size: Column, percent: int) -> Column:
     """Number of the size band, as many as matter for texts that fit a row."""
     edges = [int(e) for e in size_bands(percent) if e < 1 << 31]
@@ -187,9 +179,9 @@ def _links(source: DataFrame, keyed: DataFrame, clusters: DataFrame, words: int,
     whole = members.groupBy("component").agg(weight.alias("weight")).select("component", (F.col("weight") <= TILE_GRAMS).alias("fits"))
     members = members.join(whole, "component").withColumn("band", F.when(F.col("fits"), 0).otherwise(F.col("band"))).drop("fits")
     tiles = members.groupBy("component", "band").agg(F.when(F.col("band") == 0, 1).otherwise(F.ceil(2 * weight / TILE_GRAMS)).cast("int").alias("tiles"))
-    others = tiles.select(F.col("component").alias("o_component"), F.col("band").alias("o_band"), F.col("tiles").alias("o_tiles"))
+    others = sized(tiles.select(F.col("component").alias("o_component"), F.col("band").alias("o_band"), F.col("tiles").alias("o_tiles")))
     tile = F.pmod(F.xxhash64("set"), F.col("tiles")).cast("int")
-    placed = _sized(members.join(tiles, ["component", "band"]).withColumn("tile", tile).drop("tiles", "n_grams"))
+    placed = sized(members.join(tiles, ["component", "band"]).withColumn("tile", tile).drop("tiles", "n_grams"))
     texts = source.join(placed, F.col("id").eqNullSafe(F.col("m_id")) & (F.col("row_hash") == F.col("m_hash"))).select("set", "component", "band", "tile", "text")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,4 +204,5 @@ def _links(source: DataFrame, keyed: DataFrame, clusters: DataFrame, words: int,
         .withColumn("o_tile", F.explode(F.sequence(F.lit(0), F.col("o_tiles") - 1)))
         .select("set", "grams", "component", F.least(here, there).alias("i"), F.greatest(here, there).alias("j"))
     )
-    return dealt.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
+    # dealt out by tile, so that a large cluster does not stay in one task
+    return dealt.repartition("component", "i", "j").groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")

@@ -23,12 +23,15 @@ from tallyhouse.llm.boosting import BoostedTrees, boost
 from tallyhouse.llm.page_layouts import MAIN, made_page
 
 TRAINING_PAGES = 600
-#: Elements that run within a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that start a line of their own; all others run within a line of text.
+BLOCK = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
 #: Elements that have no content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text no reader sees as text.
-HIDDEN = frozenset("script style template noscript title textarea select option button iframe object svg canvas audio video math".split())
+HIDDEN = frozenset("script style template noscript title textarea select datalist button iframe object svg canvas audio video".split())
 RAW = frozenset(["script", "style", "textarea", "title", "iframe"])
 #: Elements that an element of the same kind ends.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -63,11 +66,13 @@ def read_page(page: str) -> list[Element]:
     """The block elements of a page in page order, each behind its parent.
 
     Text belongs to the innermost block around it; a block that starts or ends
-    ends the run of text before it.  Unclosed and misplaced tags are repaired
-    as browsers do in the common cases.
+    ends the run of text before it.  Whatever a hidden element holds is left out.
+    Unclosed and misplaced tags are repaired as browsers do in the common cases.
     """
     root = Element("html", -1, 0, 0, frozenset())
-    elements, stack, run, order, links, hidden = [root], [0], [], 0, 0, 0
+    elements, stack, run, order, links = [root], [0], [], 0, 0
+    # open elements from the outermost hidden one inwards
+    hidden: list[str] = []
     at, end = 0, len(page)
 
     def finish() -> None:
@@ -91,25 +96,36 @@ def read_page(page: str) -> list[Element]:
                     if links:
                         elements[stack[-1]].linked += len(text)
             continue
-        tag = tag.lower()
-        if tag in HIDDEN:
-            if tag in RAW and not closing:
-                stop = re.compile(rf"</{tag}[\s>/]", re.I).search(page, at)
-                close = page.find(">", stop.start()) if stop else -1
-                at = end if close < 0 else close + 1
-            elif not names.endswith("/"):
-                hidden = max(0, hidden + (-1 if closing else 1))
+        tag, empty = tag.lower(), names.endswith("/")
+        if tag in RAW and not closing:
+            stop = re.compile(rf"</{tag}[\s>/]", re.I).search(page, at)
+            close = page.find(">", stop.start()) if stop else -1
+            at = end if close < 0 else close + 1
+            continue
+        if hidden:
+            if not closing:
+                if tag not in EMPTY and not empty:
+                    hidden.append(tag)
+                continue
+            if tag in hidden:
+                del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
+                continue
+            # the end of an element around the hidden one ends that too
+            if all(elements[k].tag != tag for k in stack[1:]):
+                continue
+            hidden.clear()
+        elif tag in HIDDEN:
+            if not closing and not empty:
+                hidden.append(tag)
             continue
-        if tag in INLINE:
+        if tag not in BLOCK:
             if tag == "br":
                 run.append(" ")
             elif tag == "a":
                 links = 0 if closing else 1
             continue
-        if tag in ("html", "head"):
-            continue
         finish()
-        hidden = links = 0
+        links = 0
         if closing:
             for k in range(len(stack) - 1, 0, -1):
                 if elements[stack[k]].tag == tag:

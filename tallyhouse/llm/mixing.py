@@ -123,7 +123,8 @@ def mix_sources(
     Documents: ``row, id, text_hash, source, size, source_size, target``.
     Pieces: ``slot, row, pass, first_word, words``, in the order of slots.  A
     source's pieces add up to its target, cut to whole words; a document is
-    taken again only after all others of its source.  Null is a source of its
+    taken again only after all others of its source.  They follow each other by a
+    hash of id and text, so the mix is the same however the table is read.  Null is a source of its
     own, the last one; null and empty texts have no words and no pieces.  The
     sources are a list that fits the driver.
     """
@@ -137,7 +138,7 @@ def mix_sources(
         [(i, s.source, s.size, s.target) for i, s in enumerate(shares)], "source_no int, s_source string, source_size long, target double"
     )
     sized = sized.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("s_source"))).drop("s_source")
-    shuffled = with_position(sized.withColumn("order", F.xxhash64("text_hash", "row")), "source_no", ["order", "row"], sum(r[2] for r in found), F.col("size"), "start")
+    shuffled = with_position(sized, "source_no", ["text_hash", "row"], sum(r[2] for r in found), F.col("size"), "start")
     again = F.explode(F.sequence(F.lit(0), F.lit(int(np.ceil(most)) - 1)))
     quota = F.floor("target")
     taken = (

@@ -10,6 +10,7 @@ for one task are compared in pairs of blocks.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.rows import keep_rows, row_hash
+from tallyhouse.llm.rows import keep_rows, row_hash, sized
 from tallyhouse.llm.words import NOT_SPACE, hash_words, mix
 from tallyhouse.session import materialize
 
 #: Signature values a document may have, and the chance to miss a pair just at the threshold.
 MAX_VALUES, MISS = 240, 1e-5
-#: Sets compared in one task at most: twice as many, from two blocks.
-BLOCK_SETS = 1024
+#: Sets in a block, and shingles of all of them; one task compares two blocks.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 
 
 def bands(percent: int) -> tuple[int, int]:
@@ -58,7 +59,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, row_hash, n_shingles, set_key, bands`` of every row; ``set_key`` is null for an empty set."""
+    """``id, row_hash, n_shingles, digest, bands`` of every row; equal sets have equal digests, empty ones none."""
     rows, count = bands(percent)
     permutations = np.random.default_rng(7).integers(1, 1 << 62, rows * count // 2, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     band_factors = mix(np.arange(rows * count, dtype=np.uint64) + np.uint64(99)).reshape(count, rows)
@@ -78,15 +79,15 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     low, high = np.minimum(low, moved.min(1)), np.maximum(high, moved.max(1))
                 values = np.concatenate([low, high]).reshape(count, rows)
                 keys.append(mix((values * band_factors).sum(1)).view(np.int64))
-                key.append(int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]))
+                key.append(hashlib.sha256(own.tobytes()).digest())
             yield pa.record_batch(
-                [batch.column("id"), batch.column("row_hash"), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "row_hash", "n_shingles", "set_key", "bands"],
+                [batch.column("id"), batch.column("row_hash"), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "row_hash", "n_shingles", "digest", "bands"],
             )
 
     rows_in = docs.select("id", "row_hash", "text")
     kind = rows_in.schema["id"].dataType.simpleString()
-    return rows_in.mapInArrow(sign, f"id {kind}, row_hash long, n_shingles long, set_key long, bands array<long>")
+    return rows_in.mapInArrow(sign, f"id {kind}, row_hash long, n_shingles long, digest binary, bands array<long>")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -144,8 +145,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
     """
     source = docs.select(F.col(id_col).alias("id"), row_hash(id_col, text_col).alias("row_hash"), F.col(text_col).alias("text"))
     signed = materialize(signatures(source, words, percent).withColumn("row", F.monotonically_increasing_id()))
+    # the first row of those with one set names the set
+    repeated = sized(signed.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    signed = signed.join(repeated, "digest", "left").withColumn("set_key", F.when(F.col("digest").isNotNull(), F.coalesce("first", "row"))).drop("digest", "first")
     sets = signed.where("set_key is not null")
-    one_each = sets.select("set_key", "bands").dropDuplicates(["set_key"])
+    one_each = sets.where("row = set_key")
     places = one_each.select("set_key", F.posexplode("bands").alias("band", "value")).select("set_key", F.xxhash64("band", "value").alias("bucket"))
     buckets = places.groupBy("bucket").agg(F.min("set_key").alias("center"), F.max("set_key").alias("last")).where("center <> last")
     clusters = components(places.join(buckets, "bucket").select(F.col("set_key").alias("a"), F.col("center").alias("b")))
@@ -175,14 +179,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
 
 def _confirmed(source: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys of a cluster, confirmed on full sets."""
-    # one document stands for all with the same set
-    chosen = (
-        sets.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
-        .groupBy("set_key", "component").agg(F.min("row").alias("row"))
-        .join(sets.select("row", "id", "row_hash"), "row")
-        .select("set_key", "component", F.col("id").alias("c_id"), F.col("row_hash").alias("c_hash"))
+    chosen = materialize(
+        sets.where("row = set_key").join(clusters.withColumnRenamed("node", "set_key"), "set_key")
+        .select("set_key", "component", "n_shingles", F.col("id").alias("c_id"), F.col("row_hash").alias("c_hash"))
     )
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    most = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = chosen.groupBy("component").agg(F.ceil(most).cast("int").alias("blocks"))
     chosen = chosen.join(blocks, "component")
     texts = source.join(chosen, F.col("id").eqNullSafe(F.col("c_id")) & (F.col("row_hash") == F.col("c_hash"))).select("set_key", "component", "blocks", "text")
 

@@ -44,9 +44,9 @@ def fold(key: str, folds: int) -> Column:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of all words takes from each document, sources weighing 3, 1, 2 in turn."""
     documents, pieces = mix_sources(read(folder, "documents", spark))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return documents.join(taken, "row", "left").select(
-        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "first_slot"
     )
 
 

@@ -152,6 +152,15 @@ def test_mix_reaches_its_targets(docs, rows, empty):
     assert [d.count() for d in mix_sources(empty)] == [0, 0]
 
 
+def test_mix_does_not_depend_on_how_rows_are_read(docs):
+    def taken(df):
+        documents, pieces = mix_sources(df)
+        words = pieces.groupBy("row").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+        return Counter((r.id, r.text_hash, r.words, r.slot) for r in documents.join(words, "row", "left").collect())
+
+    assert taken(docs) == taken(docs.repartition(3, "text")) == taken(docs.coalesce(1))
+
+
 def test_repeated_documents_keep_all_columns(docs):
     mixed = repeat_documents(docs)
     assert mixed.columns == docs.columns

@@ -111,7 +111,7 @@ def test_words_of_odd_texts(spark):
 def test_similar_documents(spark, monkeypatch, words, percent, tile):
     if tile:
         monkeypatch.setattr("tallyhouse.llm.jaccard_join.TILE_GRAMS", tile)
-        monkeypatch.setattr("tallyhouse.llm.jaccard_join.BROADCAST_ROWS", 0)
+        monkeypatch.setattr("tallyhouse.llm.rows.BROADCAST_ROWS", 0)
     rows = made_rows()
     # made up for the test: texts of 8 to 60 words that differ in their last words, so that sizes and overlaps meet every bound
     rng = random.Random(9)
