@@ -14,11 +14,14 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
+from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.operators.sinks import SegmentedTable
-from tallyhouse.plans import analytics, dimensions, facts, history, loads, quality, reports, runs
+from tallyhouse.plans import analytics, dimensions, facts, history, known, loads, names, quality, replay, reports, runs
 from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
-from tallyhouse.session import new_work_folder, warehouse_folder
+from tallyhouse.session import materialize, new_work_folder, warehouse_folder
 from tallyhouse.sources import scans, xml_feed
 from tallyhouse.sources.csv_files import read_reference_csv
 from tallyhouse.sources.raw import Sources
@@ -366,34 +369,57 @@ def _history(spark, root, spec):
     return SegmentedTable(spark, f"{root or warehouse_folder(spark)}/{spec.name}", spec.schema)
 
 
-def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
-                      computed_at: datetime | None = None, warehouse_root: str | None = None):
-    """Rank cities for a period and append the top N to the ``top_sales_by_city`` history."""
+def _facts_of_period(spark, w: Warehouse, facts_by_month: str | None, start: date, end: date) -> DataFrame:
+    """Facts from which a period is ranked: those stored by month, where there are any, are read for its months only."""
+    return read_months(spark, facts_by_month, start, end) if facts_by_month else w.facts
+
+
+def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10, computed_at: datetime | None = None,
+                      warehouse_root: str | None = None, facts_by_month: str | None = None):
+    """Rank cities for a period and append the top N to the ``top_sales_by_city`` history.
+
+    ``facts_by_month`` names a folder that ``write_facts_by_month`` wrote; without
+    it the facts are derived from the raw lines.
+    """
     w = Warehouse(spark, folder)
-    rows = reports.top_sales_by_city(w.facts, w.dim_city, start, end, n, computed_at or datetime.now(timezone.utc))
+    rows = reports.top_sales_by_city(_facts_of_period(spark, w, facts_by_month, start, end), w.dim_city, start, end, n, computed_at or datetime.now(timezone.utc))
     segment = _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(rows)
     return spark.read.schema(TOP_SALES_BY_CITY.schema).parquet(segment)
 
 
-def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10,
-                 computed_at: datetime | None = None, warehouse_root: str | None = None):
-    """Rank salesmen for a period and append the top N to the ``top_salesmen`` history."""
+def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10, computed_at: datetime | None = None,
+                 warehouse_root: str | None = None, facts_by_month: str | None = None):
+    """Rank salesmen for a period and append the top N to the ``top_salesmen`` history; see ``top_sales_by_city``."""
     w = Warehouse(spark, folder)
-    rows = reports.top_salesmen(w.facts, w.dim_salesman, start, end, n, computed_at or datetime.now(timezone.utc))
+    rows = reports.top_salesmen(_facts_of_period(spark, w, facts_by_month, start, end), w.dim_salesman, start, end, n, computed_at or datetime.now(timezone.utc))
     segment = _history(spark, warehouse_root, TOP_SALESMEN).append(rows)
     return spark.read.schema(TOP_SALESMEN.schema).parquet(segment)
 
 
 def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, warehouse_root: str | None = None):
     """Recompute every run's rankings and append them to both histories."""
-    from pyspark.sql import functions as F
+    w = Warehouse(spark, folder)
+    rows = reports.backfill_rankings(materialize(w.facts), w.src.report_runs, w.dim_city, materialize(w.dim_salesman))
+    return _append_run_rankings(spark, "backfill_rankings", rows, computed_at, warehouse_root)
 
-    from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 
-    stamp = F.lit(computed_at or datetime.now(timezone.utc)).cast("timestamp")
+def replay_scheduled_reports(spark, folder, computed_at: datetime | None = None, warehouse_root: str | None = None):
+    """The rankings that daily scheduled runs would have left, each over the facts loaded by then.
+
+    They are appended to both histories.
+    """
     w = Warehouse(spark, folder)
-    rows = reports.backfill_rankings(w.facts, w.src.report_runs, w.dim_city, w.dim_salesman)
-    done = _stored(spark, "backfill_rankings", rows, warehouse_root)
+    salesmen = materialize(w.dim_salesman)
+    loaded = materialize(replay.replayed_facts(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, salesmen))
+    rows = replay.replay_scheduled_reports(loaded, w.src.report_runs, w.dim_city, salesmen)
+    rows = rows.withColumn("total_sales", rows["total_sales"].cast(HISTORY_TOTAL_TYPE))
+    return _append_run_rankings(spark, "replayed_rankings", rows, computed_at, warehouse_root)
+
+
+def _append_run_rankings(spark, name: str, rows: DataFrame, computed_at: datetime | None, warehouse_root: str | None) -> DataFrame:
+    """Store the rankings of many runs and append them to both histories."""
+    stamp = F.lit(computed_at or datetime.now(timezone.utc)).cast("timestamp")
+    done = _stored(spark, name, rows, warehouse_root)
     city = done.where(F.col("report") == "city").orderBy("run_id", "rank").select(
         F.col("name").alias("city_name"), "state", F.col("total_sales").cast(HISTORY_TOTAL_TYPE).alias("total_sales"),
         "period_start", "period_end", stamp.alias("computed_at"),
@@ -488,20 +514,40 @@ def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = N
 
 
 def write_facts_by_month(spark, folder, path: str | None = None):
-    """Store clean facts partitioned by sale month (replacing the folder); month totals read back."""
+    """Store clean facts in a folder per sale month, replacing what is there; month totals read back."""
     from tallyhouse.plans import refresh
 
     target = path or f"{new_work_folder(spark, 'warehouse')}/fact_sales_by_month"
-    stored = refresh.write_facts_by_month(spark, Warehouse(spark, folder).facts, target)
-    return refresh.month_totals(stored)
+    write_months(Warehouse(spark, folder).facts, target)
+    return refresh.month_totals(read_months(spark, target))
+
+
+def revenue_known_by_month_end(spark, folder):
+    """Revenue and lines of every sale month as known at every later month end."""
+    w = Warehouse(spark, folder)
+    states = known.fact_states(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman)
+    return known.revenue_known_by_month_end(states, w.src.sale_items)
+
+
+def salesman_name_history(spark, folder):
+    """Every name each salesman has had and when it applied."""
+    return names.salesman_name_history(Sources(spark, folder).salesman_feed)
+
+
+def revenue_by_name_at_sale(spark, folder):
+    """Each salesman's revenue under the name that was valid when the sale was made."""
+    w = Warehouse(spark, folder)
+    history = materialize(names.salesman_name_history(w.src.salesman_feed))
+    # the last names are the current dimension, so the feed is parsed once
+    salesmen = history.where("valid_to is null").select("id", "name")
+    sales = facts.clean_fact_sales(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, salesmen)
+    return names.revenue_by_name_at_sale(sales, history)
 
 
 def replay_daily_incremental_loads(spark, folder):
     """Which lines the daily id-cursor load loads, in which scheduled run, and at what total."""
-    from tallyhouse.plans.replay import replay_daily_incremental_loads as replay
-
     w = Warehouse(spark, folder)
-    return replay(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman)
+    return replay.replay_daily_incremental_loads(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman)
 
 
 # -- baskets, forecasts, segments ------------------------------------------

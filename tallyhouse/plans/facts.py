@@ -17,6 +17,7 @@ Negative and zero quantities (returns) are kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount, line_total
 from tallyhouse.operators.versions import all_not_null, latest_version, single_valid_row
-from tallyhouse.plans.dimensions import current_dim_city, current_dim_product, current_dim_salesman
-from tallyhouse.schemas import FACT_COLUMNS
-from tallyhouse.sources.raw import Sources
 
 LINE_VALUES = ["sale_id", "product_id", "quantity", "unit_price"]
 LINE_COLUMNS = ["id", *LINE_VALUES, "committed_at"]
@@ -73,16 +71,19 @@ def facts_from_lines(
     dim_city: DataFrame,
     dim_product: DataFrame,
     dim_salesman: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Join chosen lines to valid headers, keep known members, drop overflows.
 
+    The columns ``keep`` of the lines follow the fact columns.
+
     The dimension tests are semi-joins: no dimension column is carried, and
     Spark broadcasts a dimension when its measured size allows (adaptive
     execution re-plans with the runtime size), falling back to a shuffle
     join otherwise.
     """
     h = headers.select(F.col("id").alias("sale_id"), *HEADER_VALUES)
-    facts = lines.select("id", *LINE_VALUES).join(h, "sale_id", "inner")
+    facts = lines.select("id", *LINE_VALUES, *keep).join(h, "sale_id", "inner")
     facts = facts.join(dim_salesman.select(F.col("id").alias("salesman_id")), "salesman_id", "left_semi")
     facts = facts.join(dim_city.select(F.col("id").alias("city_id")), "city_id", "left_semi")
     facts = facts.join(dim_product.select(F.col("id").alias("product_id")), "product_id", "left_semi")
@@ -97,6 +98,7 @@ def facts_from_lines(
         "unit_price",
         total.cast(FACT_AMOUNT_TYPE).alias("line_total"),
         "date",
+        *keep,
     )
 
 
@@ -113,17 +115,6 @@ def clean_fact_sales(
     )
 
 
-def clean_facts_from(src: Sources) -> DataFrame:
-    """Clean facts of a set of raw sources, with the dimensions they define."""
-    return clean_fact_sales(
-        src.sale_items,
-        src.sale_headers,
-        current_dim_city(src.city_file),
-        current_dim_product(src.product_file),
-        current_dim_salesman(src.salesman_feed),
-    )
-
-
 # -- rows set aside --------------------------------------------------------
 
 ITEM_REASONS = (
@@ -319,8 +310,3 @@ def late_items_below_mark(sale_items: DataFrame, as_of: datetime) -> DataFrame:
         .distinct()
     )
     return late.select("id", "sale_id", "committed_at", F.lit(mark).cast("bigint").alias("mark"))
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    """The fact columns in table order."""
-    return df.select(*FACT_COLUMNS)

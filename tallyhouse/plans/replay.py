@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount, line_total
-from tallyhouse.operators.versions import all_not_null, all_rows_equal, column_aggs
-from tallyhouse.plans.facts import HEADER_VALUES, LINE_VALUES, valid_headers
+from tallyhouse.operators.versions import all_not_null
+from tallyhouse.plans.facts import LINE_VALUES, facts_from_lines, valid_headers
+from tallyhouse.plans.known import line_versions
+from tallyhouse.plans.reports import rank_runs, run_periods
+from tallyhouse.schemas import FACT_COLUMNS
 
 
 def scheduled_runs(report_runs: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _first_run_after(times: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("first_seq", pick.cast("int")).drop("day", "ends", "next_first")
 
 
-def replay_daily_incremental_loads(
+def replayed_facts(
     sale_items: DataFrame,
     sale_headers: DataFrame,
     report_runs: DataFrame,
@@ -85,43 +87,39 @@ def replay_daily_incremental_loads(
     dim_product: DataFrame,
     dim_salesman: DataFrame,
 ) -> DataFrame:
-    """One row per loaded line: ``id``, the ``run_id`` that loaded it and its ``line_total`` then."""
+    """The fact rows that the daily loads leave, as their runs saw them, with ``seq`` and ``run_id`` of the run."""
     runs = scheduled_runs(report_runs)
-    # One row per (id, commit time); ``_same`` says its rows are identical.
-    epochs = (
-        sale_items.where(F.col("id") > 0)
-        .groupBy("id", "committed_at")
-        .agg(*column_aggs(LINE_VALUES))
-        .select(
-            "id",
-            "committed_at",
-            all_rows_equal(LINE_VALUES).alias("_same"),
-            *[F.col(f"_hi_{c}").alias(c) for c in LINE_VALUES],
-        )
-    )
-    epochs = _first_run_after(epochs, runs)
+    epochs = _first_run_after(line_versions(sale_items), runs)
     # The epoch is seen only if no later version becomes visible in the same run.
     nxt = Window.partitionBy("id").orderBy("committed_at")
     epochs = epochs.withColumn("_next_seq", F.lead("first_seq").over(nxt)).where(
         F.col("first_seq").isNotNull()
         & (F.col("_next_seq").isNull() | (F.col("_next_seq") > F.col("first_seq")))
     )
-    lines = epochs.where(F.col("_same")).select("id", "first_seq", *LINE_VALUES).where(all_not_null(LINE_VALUES))
-    h = valid_headers(sale_headers).select(F.col("id").alias("sale_id"), *HEADER_VALUES)
-    clean = (
-        lines.join(h, "sale_id")
-        .join(dim_salesman.select(F.col("id").alias("salesman_id")), "salesman_id", "left_semi")
-        .join(dim_city.select(F.col("id").alias("city_id")), "city_id", "left_semi")
-        .join(dim_product.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-        .where(fits_fact_amount(line_total()))
-    )
-    first_clean = clean.groupBy("id").agg(
-        F.min(F.struct("first_seq", line_total().alias("lt"))).alias("_c")
-    ).select("id", F.col("_c.first_seq").alias("seq"), F.col("_c.lt").alias("line_total"))
+    lines = epochs.where(F.col("same") & all_not_null(LINE_VALUES))
+    clean = facts_from_lines(lines, valid_headers(sale_headers), dim_city, dim_product, dim_salesman, keep=["first_seq"])
+    values = [c for c in FACT_COLUMNS if c != "id"]
+    first_clean = clean.groupBy("id").agg(F.min(F.struct(F.col("first_seq").alias("seq"), *values)).alias("_c")).select("id", "_c.*")
     per_run = first_clean.groupBy("seq").agg(F.max("id").alias("_top"))
     prior = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select("seq", F.coalesce(F.max("_top").over(prior), F.lit(0)).alias("mark"))
     loaded = first_clean.join(F.broadcast(marks), "seq").where(F.col("id") > F.col("mark"))
-    return loaded.join(F.broadcast(runs.select("seq", "run_id")), "seq").select(
-        "id", "run_id", F.col("line_total").cast(FACT_AMOUNT_TYPE).alias("line_total")
-    )
+    return loaded.join(F.broadcast(runs.select("seq", "run_id")), "seq").select(*FACT_COLUMNS, "seq", "run_id")
+
+
+def replay_daily_incremental_loads(
+    sale_items: DataFrame,
+    sale_headers: DataFrame,
+    report_runs: DataFrame,
+    dim_city: DataFrame,
+    dim_product: DataFrame,
+    dim_salesman: DataFrame,
+) -> DataFrame:
+    """One row per loaded line: ``id``, the ``run_id`` that loaded it and its ``line_total`` then."""
+    return replayed_facts(sale_items, sale_headers, report_runs, dim_city, dim_product, dim_salesman).select("id", "run_id", "line_total")
+
+
+def replay_scheduled_reports(loaded: DataFrame, report_runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
+    """The rankings of every scheduled run over what it and earlier runs had loaded (``replayed_facts``)."""
+    runs = scheduled_runs(report_runs).select("run_id", "seq")
+    return rank_runs(loaded, runs.join(run_periods(report_runs), "run_id"), dim_city, dim_salesman)

@@ -121,47 +121,62 @@ def salesman_revenue_full_ranking(facts: DataFrame, dim_salesman: DataFrame, sta
     )
 
 
-def backfill_rankings(facts: DataFrame, report_runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
-    """The city and salesman top-N of every run, computed in one distributed plan.
+def run_periods(report_runs: DataFrame) -> DataFrame:
+    """``run_id, period_start, period_end, n`` of every distinct run."""
+    lengths = report_runs.dropDuplicates(["run_id"]).select("run_id", F.coalesce("top_n", F.lit(DEFAULT_TOP_N)).alias("n"))
+    return default_report_period(report_runs).join(lengths, "run_id")
+
+
+def totals_by_run(facts: DataFrame, runs: DataFrame, member: str) -> DataFrame:
+    """``seq, <member>, total_sales`` of every run of ``runs(seq, period_start, period_end)`` and member with facts in it.
 
-    Facts are first reduced to one row per (member, date).  Each run is
-    expanded to the dates of its period (bounded by the calendar, not by
-    the data) and equi-joined to those daily totals; the per-run totals are
-    then ranked with a per-run window whose limit Spark applies before the
-    shuffle.  No driver loop over runs.
+    A fact counts from run ``seq`` on (a column of ``facts``) in the runs whose
+    period holds its date.  In the order of runs these are unbroken spans, mostly
+    one, so a member's sales of a date add to its total at one run and leave it
+    at another instead of being copied to all runs between.
     """
-    periods = default_report_period(report_runs).join(
-        report_runs.dropDuplicates(["run_id"]).select("run_id", "top_n"), "run_id"
-    ).withColumn("n", F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)))
-    days = periods.where(F.col("period_start") <= F.col("period_end")).select(
-        "run_id", "n", "period_start", "period_end",
-        F.explode(F.sequence("period_start", "period_end")).alias("date"),
+    daily = facts.groupBy(member, "date", "seq").agg(F.sum("line_total").alias("total"), F.count("*").alias("lines"))
+    days = runs.where("period_start <= period_end").select(F.col("seq").alias("run"), F.explode(F.sequence("period_start", "period_end")).alias("date"))
+    span = F.col("run") - F.row_number().over(Window.partitionBy("date").orderBy("run"))
+    spans = days.withColumn("span", span).groupBy("date", "span").agg(F.min("run").alias("first"), F.max("run").alias("last"))
+    counted = daily.join(spans, "date").where("last >= seq")
+
+    def change(run: Column, sign: int) -> Column:
+        return F.struct(run.alias("run"), (sign * F.col("total")).alias("d_total"), (sign * F.col("lines")).alias("d_lines"))
+
+    both = F.array(change(F.greatest("first", "seq"), 1), change(F.col("last") + 1, -1))
+    changes = counted.select(member, F.inline(both)).groupBy(member, "run").agg(F.sum("d_total").alias("d_total"), F.sum("d_lines").alias("d_lines"))
+    along = Window.partitionBy(member).orderBy("run")
+    levels = changes.select(
+        member, "run", F.lead("run").over(along).alias("next"), F.sum("d_total").over(along).cast("decimal(20,2)").alias("total_sales"), F.sum("d_lines").over(along).alias("lines")
     )
+    return levels.where("lines > 0").select(F.explode(F.sequence(F.col("run"), F.col("next") - 1)).alias("seq"), member, "total_sales")
+
+
+def rank_runs(facts: DataFrame, runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
+    """The city and salesman top-N of every run, in one distributed plan.
+
+    ``runs`` holds ``run_id, seq, period_start, period_end, n`` with ``seq``
+    counting from 1; ``facts`` say in ``seq`` from which run on they count.
+    """
+    most = runs.agg(F.max("n")).first()[0] or 0
     out = []
-    for report, member, dim, state in (
-        ("city", "city_id", dim_city, F.col("state")),
-        ("salesman", "salesman_id", dim_salesman, F.lit(None).cast("string")),
-    ):
-        daily = facts.groupBy(member, "date").agg(F.sum("line_total").alias("day_total"))
-        per_run = days.join(daily, "date").groupBy("run_id", "n", "period_start", "period_end", member).agg(
-            F.sum("day_total").cast("decimal(20,2)").alias("total_sales")
-        )
-        w = Window.partitionBy("run_id").orderBy(F.col("total_sales").desc(), F.col(member).asc())
-        ranked = per_run.withColumn("rank", F.row_number().over(w).cast("int")).where(
-            F.col("rank") <= F.col("n")
-        )
-        labels = dim.select(F.col("id").alias(member), "name", *(["state"] if report == "city" else []))
+    for report, member, dim in (("city", "city_id", dim_city), ("salesman", "salesman_id", dim_salesman)):
+        best = Window.partitionBy("seq").orderBy(F.col("total_sales").desc(), F.col(member).asc())
+        # the fixed bound lets every task keep its own best rows before the shuffle
+        ranked = totals_by_run(facts, runs, member).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+        labels = dim.select(F.col("id").alias(member), "name", (F.col("state") if report == "city" else F.lit(None).cast("string")).alias("state"))
         out.append(
-            ranked.join(labels, member, "left").select(
-                "run_id",
-                F.lit(report).alias("report"),
-                "rank",
-                F.col(member).alias("member_id"),
-                "name",
-                state.alias("state"),
-                "total_sales",
-                "period_start",
-                "period_end",
+            ranked.join(runs, "seq").where("rank <= n").join(labels, member, "left").select(
+                "run_id", F.lit(report).alias("report"), "rank", F.col(member).alias("member_id"), "name", "state", "total_sales", "period_start", "period_end"
             )
         )
     return out[0].unionByName(out[1])
+
+
+def backfill_rankings(facts: DataFrame, report_runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
+    """The rankings of every run, scheduled or manual, over all facts."""
+    # runs in the order of their periods, so that a date lies in few spans; the calendar of runs is small
+    order = Window.orderBy("period_start", "period_end", "run_id")
+    runs = run_periods(report_runs).withColumn("seq", F.row_number().over(order))
+    return rank_runs(facts.withColumn("seq", F.lit(1)), runs, dim_city, dim_salesman)
