@@ -12,6 +12,7 @@ folder in place of the source folder.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,10 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return dimensions.current_dim_product(self.src.product_file)
 
-    @property
+    @cached_property
     def dim_salesman(self) -> DataFrame:
-        return dimensions.current_dim_salesman(self.src.salesman_feed)
+        """Stored once, so that the responses are parsed once however often a job reads the names."""
+        return materialize(dimensions.current_dim_salesman(self.src.salesman_feed))
 
     @property
     def facts(self) -> DataFrame:
@@ -111,8 +113,9 @@ def current_dim_salesman(spark, folder, warehouse_root: str | None = None):
 
     The others are stored as ``rejected_salesman_responses``, with the reason.
     """
-    rejected_salesman_responses(spark, folder, warehouse_root)
-    return Warehouse(spark, folder).dim_salesman
+    judged = materialize(dimensions.judge_responses(Sources(spark, folder).salesman_feed))
+    _stored(spark, "rejected_salesman_responses", dimensions.rejected_responses(judged), warehouse_root)
+    return dimensions.salesmen_of_responses(judged)
 
 
 def rejected_salesman_responses(spark, folder, warehouse_root: str | None = None):
@@ -399,7 +402,7 @@ def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 1
 def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, warehouse_root: str | None = None):
     """Recompute every run's rankings and append them to both histories."""
     w = Warehouse(spark, folder)
-    rows = reports.backfill_rankings(materialize(w.facts), w.src.report_runs, w.dim_city, materialize(w.dim_salesman))
+    rows = reports.backfill_rankings(materialize(w.facts), w.src.report_runs, w.dim_city, w.dim_salesman)
     return _append_run_rankings(spark, "backfill_rankings", rows, computed_at, warehouse_root)
 
 
@@ -409,9 +412,8 @@ def replay_scheduled_reports(spark, folder, computed_at: datetime | None = None,
     They are appended to both histories.
     """
     w = Warehouse(spark, folder)
-    salesmen = materialize(w.dim_salesman)
-    loaded = materialize(replay.replayed_facts(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, salesmen))
-    rows = replay.replay_scheduled_reports(loaded, w.src.report_runs, w.dim_city, salesmen)
+    loaded = materialize(replay.replayed_facts(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman))
+    rows = replay.replay_scheduled_reports(loaded, w.src.report_runs, w.dim_city, w.dim_salesman)
     rows = rows.withColumn("total_sales", rows["total_sales"].cast(HISTORY_TOTAL_TYPE))
     return _append_run_rankings(spark, "replayed_rankings", rows, computed_at, warehouse_root)
 

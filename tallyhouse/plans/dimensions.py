@@ -101,7 +101,11 @@ def judge_responses(feed: DataFrame) -> DataFrame:
 
 def rejected_salesman_responses(feed: DataFrame) -> DataFrame:
     """Responses the salesman load rejects: ``response_id, fetched_at, record_count, reason``."""
-    return judge_responses(feed).where(F.col("reason").isNotNull()).select(
+    return rejected_responses(judge_responses(feed))
+
+
+def rejected_responses(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select(
         "response_id", "fetched_at", "record_count", "reason"
     )
 
@@ -114,9 +118,14 @@ def accepted_salesman_records(feed: DataFrame) -> DataFrame:
 
 def current_dim_salesman(feed: DataFrame) -> DataFrame:
     """The salesman dimension after applying every accepted response in fetch order."""
+    return salesmen_of_responses(judge_responses(feed))
+
+
+def salesmen_of_responses(judged: DataFrame) -> DataFrame:
+    """The salesman dimension that judged responses give."""
     latest = F.max(F.struct("fetched_at", "response_id", "name"))
     return (
-        accepted_salesman_records(feed)
+        shred_parsed(judged.where(F.col("reason").isNull()))
         .groupBy("id")
         .agg(latest.alias("_last"))
         .select("id", F.col("_last.name").alias("name"))
