@@ -455,6 +455,15 @@ def salesman_history(spark, warehouse: str, start: date | None = None, end: date
 
 # -- loads over the raw tables -----------------------------------------------
 
+def _reference_cells(spark, src: Sources, cities_csv: str | None, products_csv: str | None) -> tuple[DataFrame, DataFrame]:
+    cities = read_reference_csv(spark, cities_csv, ["id", "name", "state"], "dim_city") if cities_csv else src.city_file
+    products = (
+        read_reference_csv(spark, products_csv, ["id", "name", "category", "base_price"], "dim_product")
+        if products_csv else src.product_file
+    )
+    return cities, products
+
+
 def _load_input(spark, folder, warehouse_root, cities_csv=None, products_csv=None, fetched_from=None):
     """The warehouse tables and one set of source batches.
 
@@ -462,11 +471,7 @@ def _load_input(spark, folder, warehouse_root, cities_csv=None, products_csv=Non
     salesman responses fetched at or after ``fetched_from`` are loaded.
     """
     src = Sources(spark, folder)
-    cities = read_reference_csv(spark, cities_csv, ["id", "name", "state"], "dim_city") if cities_csv else src.city_file
-    products = (
-        read_reference_csv(spark, products_csv, ["id", "name", "category", "base_price"], "dim_product")
-        if products_csv else src.product_file
-    )
+    cities, products = _reference_cells(spark, src, cities_csv, products_csv)
     responses = src.salesman_feed if fetched_from is None else src.salesman_feed.where(src.salesman_feed.fetched_at >= fetched_from)
     tables = loads.WarehouseTables(spark, warehouse_root or warehouse_folder(spark))
     return tables, loads.SourceBatches(cities, responses, products, src.sale_items, src.sale_headers)
@@ -510,9 +515,14 @@ def daily_warehouse_run(spark, folder, run_id: int, warehouse_root: str | None =
     return runs.daily_warehouse_run(tables, batches, Sources(spark, folder).report_runs, run_id, stamp)
 
 
-def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = None):
-    """Load dimensions, facts and quarantine tables from the raw tables; row counts read back."""
-    return loads.load_warehouse_with_quarantine(spark, Sources(spark, folder), warehouse_root or warehouse_folder(spark))
+def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = None, cities_csv: str | None = None, products_csv: str | None = None):
+    """Load dimensions, facts and quarantine tables from the raw tables; row counts read back.
+
+    City and product cells come from a CSV file where one is named.
+    """
+    src = Sources(spark, folder)
+    src.city_file, src.product_file = _reference_cells(spark, src, cities_csv, products_csv)
+    return loads.load_warehouse_with_quarantine(spark, src, warehouse_root or warehouse_folder(spark))
 
 
 def write_facts_by_month(spark, folder, path: str | None = None):

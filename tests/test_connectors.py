@@ -1,5 +1,6 @@
 """File connectors: CSV bound by name and landed XML response files (made-up content)."""
 
+import csv
 import os
 
 import pytest
@@ -29,6 +30,19 @@ def test_csv_binds_by_name_and_rejects_other_headers(spark, scratch):
         read_reference_csv(spark, f"{root}/bad", ["id", "name", "category", "base_price"], "dim_product")
 
 
+def test_csv_keeps_every_cell(spark, scratch):
+    # made up for the test
+    cells = ["plain", " two  spaces ", "a,b", 'say "hi"', '"', "line\nbreak", "line\r\nbreak", "Açaí \U0001f600", "", None, "#7", "\\", 'back\\"slash', "'", "x" * 5000]
+    rows = [(str(i), cell, cells[-1 - i], "1.00") for i, cell in enumerate(cells)]
+    path = f"{local(scratch)}/cells/a.csv"
+    write(path, "")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        out = csv.writer(f, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+        out.writerows([("id", "name", "category", "base_price"), *rows])
+    found = read_reference_csv(spark, path, ["id", "name", "category", "base_price"], "dim_product")
+    assert [tuple(r) for r in found.collect()] == rows
+
+
 def test_landed_xml_files_round_trip(spark, scratch):
     root = local(scratch)
     write(f"{root}/feed/r1.xml", '<getAllSalesmenResponse xmlns="urn:example:sales"><return><id>1</id><name>Ana</name></return></getAllSalesmenResponse>')
