@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.operators.sinks import SegmentedTable
-from tallyhouse.plans import analytics, dimensions, facts, history, known, loads, names, quality, replay, reports, runs
+from tallyhouse.plans import analytics, dimensions, facts, history, known, loads, names, quality, replay, reports, runs, waiting
 from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
 from tallyhouse.session import materialize, new_work_folder, warehouse_folder
 from tallyhouse.sources import scans, xml_feed
@@ -525,6 +525,15 @@ def load_warehouse_with_quarantine(spark, folder, warehouse_root: str | None = N
     return loads.load_warehouse_with_quarantine(spark, src, warehouse_root or warehouse_folder(spark))
 
 
+def load_lines_of_late_salesmen(spark, folder, warehouse_root: str | None = None, spans: int = 3):
+    """Load the facts in several spans of time, lines waiting until their salesman arrives; returns those that waited."""
+    w = Warehouse(spark, folder)
+    lines = materialize(waiting.lines_to_load(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product))
+    arrivals = materialize(waiting.salesman_arrivals(w.src.salesman_feed))
+    stored = waiting.load_in_spans(spark, warehouse_root or new_work_folder(spark, "arrivals"), lines, arrivals, spans)
+    return stored.where("loaded_at is not null").select("id", "salesman_id", "committed_at", "loaded_at", "line_total")
+
+
 def write_facts_by_month(spark, folder, path: str | None = None):
     """Store clean facts in a folder per sale month, replacing what is there; month totals read back."""
     from tallyhouse.plans import refresh

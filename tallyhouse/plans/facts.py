@@ -70,12 +70,13 @@ def facts_from_lines(
     headers: DataFrame,
     dim_city: DataFrame,
     dim_product: DataFrame,
-    dim_salesman: DataFrame,
+    dim_salesman: DataFrame | None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Join chosen lines to valid headers, keep known members, drop overflows.
 
-    The columns ``keep`` of the lines follow the fact columns.
+    The columns ``keep`` of the lines follow the fact columns.  Without
+    ``dim_salesman`` any salesman will do.
 
     The dimension tests are semi-joins: no dimension column is carried, and
     Spark broadcasts a dimension when its measured size allows (adaptive
@@ -84,7 +85,8 @@ def facts_from_lines(
     """
     h = headers.select(F.col("id").alias("sale_id"), *HEADER_VALUES)
     facts = lines.select("id", *LINE_VALUES, *keep).join(h, "sale_id", "inner")
-    facts = facts.join(dim_salesman.select(F.col("id").alias("salesman_id")), "salesman_id", "left_semi")
+    if dim_salesman is not None:
+        facts = facts.join(dim_salesman.select(F.col("id").alias("salesman_id")), "salesman_id", "left_semi")
     facts = facts.join(dim_city.select(F.col("id").alias("city_id")), "city_id", "left_semi")
     facts = facts.join(dim_product.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     total = line_total()

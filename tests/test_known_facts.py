@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators.months import read_months, write_months
+from tallyhouse.plans import waiting
 from tallyhouse.plans.names import revenue_by_name_at_sale, salesman_name_history
 from tallyhouse.plans.repair import repair_fact_table
 from tests import brute
@@ -172,3 +173,36 @@ def test_repair(spark, raw, scratch):
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/corrections").collect()} == want
     assert {tuple(r) for r in read_months(spark, path).drop("month").collect()} == set(right.values())
     assert repair_fact_table(spark, path, f"{scratch}/corrections", facts).count() == 0
+
+
+def test_lines_wait_for_their_salesman(spark, raw, scratch):
+    folder, _, versions = raw
+    known = {}
+    for at, records, reason in brute.judge(folder).values():
+        for text, _ in records or [] if reason is None else []:
+            i = brute.whole(text)
+            known[i] = min(at, known.get(i, at))
+    facts, want = brute.clean_facts(folder), {}
+    for i, f in facts.items():
+        committed = max(v[0] for v in versions[i])
+        if committed < known[f[2]]:
+            want[i] = f[2], committed, known[f[2]], f[7]
+    utc = lambda t: t.astimezone(timezone.utc)
+    found = jobs.load_lines_of_late_salesmen(spark, folder, scratch).collect()
+    assert {r.id: (r.salesman_id, utc(r.committed_at), utc(r.loaded_at), r.line_total) for r in found} == want and len(found) == len(want)
+    assert Counter(r.id for r in spark.read.parquet(f"{scratch}/fact_sales").collect()) == Counter(list(facts))
+
+
+def test_a_stopped_load_runs_again(spark, scratch):
+    # made up for the test: salesman 1 is known at once, 2 arrives on day 20, 3 never
+    def at(d):
+        return datetime(2024, 1, d, tzinfo=timezone.utc)
+
+    lines = spark.createDataFrame([(i, i % 3 + 1, at(i)) for i in range(1, 31)], "id long, salesman_id long, committed_at timestamp")
+    arrivals = spark.createDataFrame([(1, at(1)), (2, at(20))], "salesman_id long, known_at timestamp")
+    waiting.load_in_spans(spark, scratch, lines, arrivals, 3)
+    # the second load is repeated as if it had stopped, and the third follows it
+    facts = waiting.load_in_spans(spark, scratch, lines, arrivals, 3, first=1).collect()
+    assert sorted(r.id for r in facts) == [i for i in range(1, 31) if i % 3 < 2]
+    assert sorted(r.id for r in facts if r.loaded_at) == [i for i in range(1, 20) if i % 3 == 1]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/waiting_lines/load=2").collect()) == [i for i in range(1, 31) if i % 3 == 2]
