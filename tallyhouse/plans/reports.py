@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.ranking import global_rank, top_n
+from tallyhouse.session import materialize
 
 DEFAULT_TOP_N = 10
 LOOKBACK_DAYS = 30
@@ -159,6 +160,7 @@ def rank_runs(facts: DataFrame, runs: DataFrame, dim_city: DataFrame, dim_salesm
     ``runs`` holds ``run_id, seq, period_start, period_end, n`` with ``seq``
     counting from 1; ``facts`` say in ``seq`` from which run on they count.
     """
+    runs = materialize(runs)
     most = runs.agg(F.max("n")).first()[0] or 0
     out = []
     for report, member, dim in (("city", "city_id", dim_city), ("salesman", "salesman_id", dim_salesman)):
