@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.months import read_months, write_months
-from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.operators.tables import StoredTable
 from tallyhouse.plans import analytics, dimensions, facts, history, known, loads, names, quality, replay, reports, runs, waiting
 from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
 from tallyhouse.session import materialize, new_work_folder, warehouse_folder
@@ -60,8 +60,7 @@ class Warehouse:
 
 def _stored(spark, name: str, rows: DataFrame, warehouse_root: str | None) -> DataFrame:
     """``rows`` as the whole new content of a warehouse table, read back from it."""
-    table = SegmentedTable(spark, f"{warehouse_root or warehouse_folder(spark)}/{name}", rows.schema)
-    return spark.read.schema(rows.schema).parquet(table.replace(rows))
+    return StoredTable(spark, f"{warehouse_root or warehouse_folder(spark)}/{name}", rows.schema).replace(rows)
 
 
 # -- sources -------------------------------------------------------------
@@ -369,7 +368,7 @@ def key_skew_profile(spark, folder):
 # -- rankings stored in history --------------------------------------------
 
 def _history(spark, root, spec):
-    return SegmentedTable(spark, f"{root or warehouse_folder(spark)}/{spec.name}", spec.schema)
+    return StoredTable(spark, f"{root or warehouse_folder(spark)}/{spec.name}", spec.schema)
 
 
 def _facts_of_period(spark, w: Warehouse, facts_by_month: str | None, start: date, end: date) -> DataFrame:
@@ -386,8 +385,7 @@ def top_sales_by_city(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: in
     """
     w = Warehouse(spark, folder)
     rows = reports.top_sales_by_city(_facts_of_period(spark, w, facts_by_month, start, end), w.dim_city, start, end, n, computed_at or datetime.now(timezone.utc))
-    segment = _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(rows)
-    return spark.read.schema(TOP_SALES_BY_CITY.schema).parquet(segment)
+    return _history(spark, warehouse_root, TOP_SALES_BY_CITY).append(rows)
 
 
 def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 10, computed_at: datetime | None = None,
@@ -395,8 +393,7 @@ def top_salesmen(spark, folder, start=DEFAULT_START, end=DEFAULT_END, n: int = 1
     """Rank salesmen for a period and append the top N to the ``top_salesmen`` history; see ``top_sales_by_city``."""
     w = Warehouse(spark, folder)
     rows = reports.top_salesmen(_facts_of_period(spark, w, facts_by_month, start, end), w.dim_salesman, start, end, n, computed_at or datetime.now(timezone.utc))
-    segment = _history(spark, warehouse_root, TOP_SALESMEN).append(rows)
-    return spark.read.schema(TOP_SALESMEN.schema).parquet(segment)
+    return _history(spark, warehouse_root, TOP_SALESMEN).append(rows)
 
 
 def backfill_daily_reports(spark, folder, computed_at: datetime | None = None, warehouse_root: str | None = None):
@@ -440,7 +437,7 @@ def rank_stored_sales(spark, warehouse: str, start=DEFAULT_START, end=DEFAULT_EN
     """Rank cities and salesmen by the stored facts of a warehouse and append both to its histories."""
     t = loads.WarehouseTables(spark, warehouse)
     stamp = computed_at or datetime.now(timezone.utc)
-    return runs.ranking_rows(*runs.append_rankings(t, t.fact_sales.read(), start, end, n, stamp))
+    return runs.ranking_rows(*runs.append_rankings(t, start, end, n, stamp))
 
 
 def city_history(spark, warehouse: str, start: date | None = None, end: date | None = None):

@@ -19,16 +19,22 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.session import materialize
 
 
-def read_months(spark: SparkSession, path: str, start: date | None = None, end: date | None = None, date_col: str = "date") -> DataFrame:
-    """Rows dated from ``start`` to ``end``, both included, with their ``month``; without bounds all rows."""
-    rows = spark.read.parquet(path)
+def in_period(rows: DataFrame, start: date | str | None = None, end: date | str | None = None, date_col: str = "date") -> DataFrame:
+    """Rows dated from ``start`` to ``end``, both included; the bounds on ``month`` spare the other folders."""
     if start is not None:
-        rows = rows.where((F.col("month") >= F.lit(start.replace(day=1))) & (F.col(date_col) >= F.lit(start)))
+        first = F.lit(start).cast("date")
+        rows = rows.where((F.col("month") >= month_start(first)) & (F.col(date_col) >= first))
     if end is not None:
-        rows = rows.where((F.col("month") <= F.lit(end.replace(day=1))) & (F.col(date_col) <= F.lit(end)))
+        last = F.lit(end).cast("date")
+        rows = rows.where((F.col("month") <= month_start(last)) & (F.col(date_col) <= last))
     return rows
 
 
+def read_months(spark: SparkSession, path: str, start: date | str | None = None, end: date | str | None = None, date_col: str = "date") -> DataFrame:
+    """Rows of a period with their ``month``; without bounds all rows."""
+    return in_period(spark.read.parquet(path), start, end, date_col)
+
+
 def months_of(rows: DataFrame) -> set[date]:
     """The months that hold rows: a list as long as the calendar."""
     return {r["month"] for r in rows.select("month").distinct().collect()}

@@ -1,30 +1,30 @@
 """Warehouse loads: dimension upserts, incremental facts and whole loads.
 
 Every load validates its whole batch before writing and writes each table
-in one commit (see ``operators.sinks.SegmentedTable``), so a rejected batch
-writes nothing and a stopped run leaves the previous content readable.
+as a load that readers see once it is complete (see ``operators.tables``), so a
+rejected batch writes nothing and a stopped run leaves the previous content.
 
 The fact load is an id-cursor load: the mark is the largest stored fact id
 (0 when empty); only lines with a larger id are read, and lines at or
 below the mark never load, even when edited or committed late.  The batch
-is checkpointed once, checked, and appended in a single commit, so a
-failure leaves no facts above the old mark and a rerun picks up the same
-lines again.
+is joined to its sales once, checked, and appended as one load, so a failure
+leaves no facts above the old mark and a rerun picks up the same lines again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount
-from tallyhouse.operators.checks import ValidationError, duplicate_keys, raise_on_violations
-from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.functions.money import FACT_AMOUNT_TYPE, fits_fact_amount, line_total
+from tallyhouse.operators.checks import duplicate_keys, raise_on_violations
+from tallyhouse.operators.tables import StoredTable, list_loads
 from tallyhouse.operators.upsert import merge_by_key
 from tallyhouse.plans.dimensions import judge_responses
-from tallyhouse.plans.facts import build_fact_sales
+from tallyhouse.plans.facts import HEADER_VALUES
 from tallyhouse.schemas import (
     DIM_CITY,
     DIM_PRODUCT,
@@ -46,24 +46,29 @@ class WarehouseTables:
     spark: SparkSession
     root: str
 
-    def table(self, spec: TableSpec) -> SegmentedTable:
-        return SegmentedTable(self.spark, f"{self.root.rstrip('/')}/{spec.name}", spec.schema)
+    def table(self, spec: TableSpec) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root.rstrip('/')}/{spec.name}", spec.schema)
 
     @property
-    def dim_city(self) -> SegmentedTable:
+    def dim_city(self) -> StoredTable:
         return self.table(DIM_CITY)
 
     @property
-    def dim_salesman(self) -> SegmentedTable:
+    def dim_salesman(self) -> StoredTable:
         return self.table(DIM_SALESMAN)
 
     @property
-    def dim_product(self) -> SegmentedTable:
+    def dim_product(self) -> StoredTable:
         return self.table(DIM_PRODUCT)
 
     @property
-    def fact_sales(self) -> SegmentedTable:
-        return self.table(FACT_SALES)
+    def fact_sales(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root.rstrip('/')}/{FACT_SALES.name}", FACT_SALES.schema, by_month=True)
+
+
+def _broken(rules: dict[str, Column]) -> Column:
+    """The names of the rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()]))
 
 
 def _violations(batch: DataFrame, spec: TableSpec, required: list[str], extra: dict | None = None) -> DataFrame:
@@ -71,18 +76,15 @@ def _violations(batch: DataFrame, spec: TableSpec, required: list[str], extra: d
     rules = {f"null {c}": F.col(c).isNull() for c in required}
     rules |= {f"{c} over {n}": F.length(F.col(c)) > n for c, n in spec.max_lengths.items()}
     rules |= extra or {}
-    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()]))
-    rows = batch.select(F.explode(broken).alias("rule"), "*")
+    rows = batch.select(F.explode(_broken(rules)).alias("rule"), "*")
     repeated = duplicate_keys(batch, list(spec.key)).withColumn("rule", F.lit("repeated id"))
     return rows.unionByName(repeated, allowMissingColumns=True)
 
 
-def _upsert(table: SegmentedTable, batch: DataFrame, spec: TableSpec, update: list[str]) -> DataFrame:
+def _upsert(table: StoredTable, batch: DataFrame, spec: TableSpec, update: list[str]) -> DataFrame:
     if batch.isEmpty():
         return table.read()
-    merged = merge_by_key(table.read(), batch, list(spec.key), update)
-    table.replace(merged)
-    return table.read()
+    return table.replace(merge_by_key(table.read(), batch, list(spec.key), update))
 
 
 def load_dim_city(tables: WarehouseTables, cities: DataFrame) -> DataFrame:
@@ -130,96 +132,59 @@ def load_dim_salesman(tables: WarehouseTables, responses: DataFrame) -> DataFram
     return _upsert(tables.dim_salesman, records, DIM_SALESMAN, ["name"])
 
 
-def fact_batch_violations(batch_facts: DataFrame, orphan_lines: DataFrame, dims: dict[str, DataFrame]) -> list[dict]:
-    """Rule breaks of a fact batch: orphans, NULLs, repeated ids, unknown members, overflow.
+def checked_lines(lines: DataFrame, sale_headers: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every line with its sale as a fact row, with the rules it breaks in ``broken``.
 
-    Everything except orphans is one aggregate over the batch left-joined
-    to presence flags of the three dimensions.
+    ``dims`` holds the dimension of each member column.  A line without a sale
+    breaks that rule alone.
     """
-    found = []
-    orphans = orphan_lines.count()
-    if orphans:
-        found.append({"rule": "line without sale", "rows": orphans})
-    flagged = batch_facts
+    sales = sale_headers.select(F.col("id").alias("_sale"), *HEADER_VALUES)
+    rows = lines.join(sales, lines["sale_id"] == sales["_sale"], "left").withColumn("line_total", line_total())
     for col, dim in dims.items():
-        flag = dim.select(F.col("id").alias(col)).distinct().withColumn(f"_{col}_known", F.lit(True))
-        flagged = flagged.join(flag, col, "left")
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in FACT_COLUMNS]
-    aggs += [
-        F.count_if(F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()).alias(f"unknown {col}")
-        for col in dims
-    ]
-    aggs += [
-        F.count_if(~F.coalesce(fits_fact_amount("line_total"), F.lit(True))).alias("line_total over 99999999.99"),
-        (F.count("id") - F.count_distinct("id")).alias("repeated id"),
-    ]
-    counts = flagged.agg(*aggs).first().asDict()
-    found += [{"rule": k, "rows": v} for k, v in counts.items() if v]
-    return found
-
-
-MARK_TAG = "mark"
-
-
-def mark_tag(mark: int) -> str:
-    return f"{MARK_TAG}{int(mark):020d}"
+        known = dim.select(F.col("id").alias(f"_{col}")).distinct()
+        rows = rows.join(known, rows[col] == known[f"_{col}"], "left")
+    rules = {f"null {c}": F.col(c).isNull() for c in FACT_COLUMNS}
+    rules |= {f"unknown {col}": F.col(col).isNotNull() & F.col(f"_{col}").isNull() for col in dims}
+    rules["line_total over 99999999.99"] = ~F.coalesce(fits_fact_amount("line_total"), F.lit(True))
+    orphan = F.array(F.lit("line without sale"))
+    return rows.select(*FACT_COLUMNS, F.when(F.col("_sale").isNull(), orphan).otherwise(_broken(rules)).alias("broken"))
 
 
-def stored_mark(facts: SegmentedTable) -> int:
+def stored_mark(facts: StoredTable) -> int:
     """Largest stored fact id, or 0.
 
-    Each appended fact batch records its largest id in its segment tag, so
-    the mark comes from the folder listing, committed together with the
-    rows; only segments written without a tag are scanned for ``max(id)``.
+    Every load of facts is listed with its largest id; only loads that are
+    listed without it are read.
     """
-    marks, untagged = [0], []
-    for path, tag in facts.visible_segments():
-        digits = tag[len(MARK_TAG) : len(MARK_TAG) + 20]
-        if tag.startswith(MARK_TAG) and len(digits) == 20 and digits.isdigit():
-            marks.append(int(digits))
-        else:
-            untagged.append(path)
-    if untagged:
-        scanned = facts.spark.read.schema(facts.schema).parquet(*untagged).agg(F.max("id")).first()[0]
-        marks.append(int(scanned or 0))
-    return max(marks)
+    loads = facts.loads()
+    marks = [r["last_id"] for r in loads if r["last_id"] is not None]
+    unknown = [r["load"] for r in loads if r["last_id"] is None]
+    if unknown:
+        marks.append(facts.rows_of(unknown).agg(F.max("id")).first()[0] or 0)
+    return max(marks, default=0)
 
 
 def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_headers: DataFrame) -> DataFrame:
-    """Append the lines above the stored mark to ``fact_sales``, all or nothing."""
-    facts = tables.fact_sales
-    mark = stored_mark(facts)
-    # One materialization of the lines above the mark (a single read of the
-    # source) serves the emptiness test, every check and the write.
-    lines = scan_items_above_mark(sale_items, mark).drop("committed_at").transform(materialize)
-    if lines.isEmpty():
-        return facts.read()
-    built = build_fact_sales(lines, sale_headers).transform(materialize)
-    orphans = lines.join(
-        sale_headers.select(F.col("id").alias("sale_id")).where(F.col("sale_id").isNotNull()).distinct(),
-        "sale_id",
-        "left_anti",
-    )
-    dims = {
-        "salesman_id": tables.dim_salesman.read(),
-        "city_id": tables.dim_city.read(),
-        "product_id": tables.dim_product.read(),
-    }
-    problems = fact_batch_violations(built, orphans, dims)
-    if problems:
-        raise ValidationError("fact_sales", problems)
-    top = int(built.agg(F.max("id")).first()[0])
-    facts.append(
-        built.withColumn("line_total", F.col("line_total").cast(FACT_AMOUNT_TYPE)).select(*FACT_COLUMNS),
-        tag=mark_tag(top),
-    )
-    return facts.read()
+    """Append the lines above the stored mark to ``fact_sales``, all or nothing.
 
-
-def compact_fact_table(tables: WarehouseTables) -> DataFrame:
-    """Rewrite ``fact_sales`` as one snapshot that still records the mark."""
+    Where a line breaks a rule, every such line is stored with its rules and the
+    load fails.
+    """
     facts = tables.fact_sales
-    facts.compact(tag=f"{mark_tag(stored_mark(facts))}-compact")
+    lines = scan_items_above_mark(sale_items, stored_mark(facts))
+    dims = {"salesman_id": tables.dim_salesman.read(), "city_id": tables.dim_city.read(), "product_id": tables.dim_product.read()}
+    checked = materialize(checked_lines(lines, sale_headers, dims))
+    batch = checked.agg(
+        F.max("id").alias("last_id"),
+        F.count_if(F.size("broken") > 0).alias("broken"),
+        (F.count("id") - F.count_distinct("id")).alias("repeated"),
+    ).first()
+    if batch["broken"] or batch["repeated"]:
+        repeated = duplicate_keys(checked, ["id"]).withColumn("rule", F.lit("repeated id"))
+        broken = checked.select(F.explode("broken").alias("rule"), *FACT_COLUMNS)
+        raise_on_violations("fact_sales", broken.unionByName(repeated, allowMissingColumns=True))
+    if batch["last_id"] is not None:
+        facts.append(checked.withColumn("line_total", F.col("line_total").cast(FACT_AMOUNT_TYPE)), last_id=batch["last_id"])
     return facts.read()
 
 
@@ -247,58 +212,38 @@ def load_warehouse(tables: WarehouseTables, batches: SourceBatches) -> DataFrame
     return load_fact_incremental(tables, batches.sale_items, batches.sale_headers)
 
 
-QUARANTINE_TABLES = (
-    "quarantine_sale_items",
-    "quarantine_sale_headers",
-    "quarantine_reference_rows",
-    "rejected_salesman_responses",
-)
-
-
 def load_warehouse_with_quarantine(spark: SparkSession, src, root: str) -> DataFrame:
     """Load the warehouse from raw sources, setting bad rows aside instead of failing.
 
-    Dimensions are written first and read back, so the fact and quarantine
-    plans reuse the stored dimensions instead of re-deriving them.  Every
-    table is replaced in one commit; a rerun over the same input writes
-    identical content.  Returns ``table_name, row_count`` as read back.
+    All tables are written first and then shown together, so readers see either
+    the last load or this one.  Facts and rows set aside are judged by the
+    dimensions as written.  A rerun over the same input leaves the same content.
+    Returns ``table_name, row_count`` as read back.
     """
     from tallyhouse.plans import dimensions, facts
 
-    def store(name: str, df: DataFrame) -> SegmentedTable:
-        t = SegmentedTable(spark, f"{root.rstrip('/')}/{name}", df.schema)
-        t.replace(df)
-        return t
-
-    written = {}
-    written["dim_city"] = store("dim_city", dimensions.current_dim_city(src.city_file))
-    written["dim_product"] = store("dim_product", dimensions.current_dim_product(src.product_file))
-    written["dim_salesman"] = store("dim_salesman", dimensions.current_dim_salesman(src.salesman_feed))
-    dim_city, dim_product, dim_salesman = (
-        written["dim_city"].read(),
-        written["dim_product"].read(),
-        written["dim_salesman"].read(),
-    )
-    # One classification pass over the lines yields both the facts and the
-    # quarantined rows, so the two tables partition the extract by construction.
-    classified = materialize(
-        facts.classify_sale_items(src.sale_items, src.sale_headers, dim_city, dim_product, dim_salesman)
-    )
-    written["fact_sales"] = store("fact_sales", facts.facts_from_classified(classified))
-    written["quarantine_sale_items"] = store("quarantine_sale_items", facts.quarantine_from_classified(classified))
-    written["quarantine_sale_headers"] = store(
-        "quarantine_sale_headers", facts.quarantine_sale_headers(src.sale_headers)
-    )
-    written["quarantine_reference_rows"] = store(
-        "quarantine_reference_rows", dimensions.quarantine_reference_rows(src.city_file, src.product_file)
-    )
-    written["rejected_salesman_responses"] = store(
-        "rejected_salesman_responses", dimensions.rejected_salesman_responses(src.salesman_feed)
-    )
-    counts = None
-    for name, table in written.items():
-        part = table.read().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    tables = WarehouseTables(spark, root)
+    written: dict[str, tuple[StoredTable, str]] = {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = tables.fact_sales if name == FACT_SALES.name else StoredTable(spark, f"{root.rstrip('/')}/{name}", rows.schema)
+        written[name] = table, table.write(rows)
+        return table.rows_of([written[name][1]])
+
+    judged = materialize(dimensions.judge_responses(src.salesman_feed))
+    dim_city = store("dim_city", dimensions.current_dim_city(src.city_file))
+    dim_product = store("dim_product", dimensions.current_dim_product(src.product_file))
+    dim_salesman = store("dim_salesman", dimensions.salesmen_of_responses(judged))
+    store("rejected_salesman_responses", dimensions.rejected_responses(judged))
+    store("quarantine_reference_rows", dimensions.quarantine_reference_rows(src.city_file, src.product_file))
+    store("quarantine_sale_headers", facts.quarantine_sale_headers(src.sale_headers))
+    # One classification of the lines gives both the facts and the rows set
+    # aside, so the two tables split the extract by construction.
+    classified = materialize(facts.classify_sale_items(src.sale_items, src.sale_headers, dim_city, dim_product, dim_salesman))
+    stored_facts = store("fact_sales", facts.facts_from_classified(classified))
+    store("quarantine_sale_items", facts.quarantine_from_classified(classified))
+
+    last_ids = {"fact_sales": stored_facts.agg(F.max("id")).first()[0] or 0}
+    list_loads(spark, tables.root.rstrip("/"), [t.entry(load, True, last_id=last_ids.get(name)) for name, (t, load) in written.items()])
+    counts = [t.read().agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, (t, _) in written.items()]
+    return reduce(DataFrame.unionByName, counts)

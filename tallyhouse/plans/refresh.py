@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import REVENUE_TYPE
-from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.operators.tables import StoredTable
 from tallyhouse.plans.analytics import monthly_revenue_by_city
 from tallyhouse.schemas import FACT_SALES, columns_schema
 
@@ -29,11 +29,11 @@ def refresh_monthly_city_revenue(
 
     Revenue, lines and units add up; distinct sales cannot, so ``sale_count``
     is recounted from ``all_facts`` for the (city, month) pairs the batch
-    touches only.  The merged aggregate is written as a new snapshot, so a
+    touches only.  The merged aggregate is written as a new load, so a
     failed refresh leaves the old one readable.  An empty batch writes
     nothing.
     """
-    table = SegmentedTable(spark, path, MONTHLY_CITY_SCHEMA)
+    table = StoredTable(spark, path, MONTHLY_CITY_SCHEMA)
     if new_facts.isEmpty():
         return table.read()
     delta = new_facts.groupBy("city_id", month_start("date").alias("month")).agg(
@@ -61,15 +61,13 @@ def refresh_monthly_city_revenue(
         F.when(F.col("d_lines").isNotNull(), F.col("d_sales")).otherwise(F.col("sale_count")).cast("bigint").alias("sale_count"),
         (F.coalesce("units", zero) + F.coalesce("d_units", zero)).cast("bigint").alias("units"),
     )
-    table.replace(out)
-    return table.read()
+    return table.replace(out)
 
 
 def store_monthly_city_revenue(spark: SparkSession, path: str, facts: DataFrame) -> DataFrame:
     """Write the full monthly city aggregate of ``facts`` as the stored table."""
-    table = SegmentedTable(spark, path, MONTHLY_CITY_SCHEMA)
-    table.replace(monthly_revenue_by_city(facts))
-    return table.read()
+    table = StoredTable(spark, path, MONTHLY_CITY_SCHEMA)
+    return table.replace(monthly_revenue_by_city(facts))
 
 
 def source_fact_reconciliation(expected: DataFrame, stored: DataFrame) -> DataFrame:

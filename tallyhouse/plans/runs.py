@@ -7,27 +7,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.operators.tables import StoredTable
 from tallyhouse.plans import reports
 from tallyhouse.plans.loads import SourceBatches, WarehouseTables, load_warehouse
 from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
 
 
-def history_tables(tables: WarehouseTables) -> tuple[SegmentedTable, SegmentedTable]:
+def history_tables(tables: WarehouseTables) -> tuple[StoredTable, StoredTable]:
     return tables.table(TOP_SALES_BY_CITY), tables.table(TOP_SALESMEN)
 
 
-def append_rankings(
-    tables: WarehouseTables, facts: DataFrame, start: date, end: date, n: int, computed_at: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Compute both top-N rankings from ``facts`` and append each to its history in one commit."""
+def append_rankings(tables: WarehouseTables, start: date, end: date, n: int, computed_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """Rank cities and salesmen by the stored facts of a period, reading only its months, and append both to history."""
     city_hist, salesman_hist = history_tables(tables)
+    facts = tables.fact_sales.read(start, end)
     city = reports.top_sales_by_city(facts, tables.dim_city.read(), start, end, n, computed_at)
     salesmen = reports.top_salesmen(facts, tables.dim_salesman.read(), start, end, n, computed_at)
-    spark = tables.spark
-    city_rows = spark.read.schema(TOP_SALES_BY_CITY.schema).parquet(city_hist.append(city))
-    salesman_rows = spark.read.schema(TOP_SALESMEN.schema).parquet(salesman_hist.append(salesmen))
-    return city_rows, salesman_rows
+    return city_hist.append(city), salesman_hist.append(salesmen)
 
 
 def run_period(report_runs: DataFrame, run_id: int) -> tuple[date, date, int]:
@@ -54,8 +50,8 @@ def daily_warehouse_run(
     period_end, computed_at``.
     """
     start, end, n = run_period(report_runs, run_id)
-    facts = load_warehouse(tables, batches)
-    return ranking_rows(*append_rankings(tables, facts, start, end, n, computed_at))
+    load_warehouse(tables, batches)
+    return ranking_rows(*append_rankings(tables, start, end, n, computed_at))
 
 
 def ranking_rows(city: DataFrame, salesmen: DataFrame) -> DataFrame:

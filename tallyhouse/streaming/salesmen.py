@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sinks import SegmentedTable
+from tallyhouse.operators.tables import StoredTable
 from tallyhouse.plans.dimensions import judge_responses
 from tallyhouse.schemas import columns_schema
 from tallyhouse.sources.xml_feed import shred_parsed
@@ -27,8 +27,8 @@ class SalesmanFeedApplier:
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
         self.spark = spark
-        self.names = SegmentedTable(spark, f"{root}/salesman_names", NAMES_SCHEMA)
-        self.rejected = SegmentedTable(spark, f"{root}/rejected_salesman_responses", REJECTED_SCHEMA)
+        self.names = StoredTable(spark, f"{root}/salesman_names", NAMES_SCHEMA)
+        self.rejected = StoredTable(spark, f"{root}/rejected_salesman_responses", REJECTED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}"

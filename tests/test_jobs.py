@@ -6,8 +6,7 @@ import pytest
 
 from tallyhouse import jobs, session
 from tallyhouse.__main__ import main
-from tallyhouse.operators.sinks import SegmentedTable
-from tallyhouse.plans.loads import WarehouseTables, compact_fact_table
+from tallyhouse.operators.tables import StoredTable
 from tallyhouse.streaming.aggregates import fact_stream
 from tests import seed
 from tests.conftest import scale_dir
@@ -21,7 +20,7 @@ def seed_dir(spark):
 
 
 def stored(spark, warehouse, name, like):
-    return SegmentedTable(spark, f"{warehouse}/{name}", like.schema).read()
+    return StoredTable(spark, f"{warehouse}/{name}", like.schema).read()
 
 
 def same_rows(a, b):
@@ -58,13 +57,17 @@ def test_rows_set_aside_are_stored_once(spark, scratch, job):
     assert rows.count() > 0 and same_rows(stored(spark, scratch, job, rows), rows)
 
 
-def test_a_fact_stream_reads_compacted_rows_once(spark, seed_dir, scratch):
-    facts = jobs.load_warehouse(spark, seed_dir, scratch)
-    before = facts.count()
-    assert compact_fact_table(WarehouseTables(spark, scratch)).count() == before
-    stream = fact_stream(spark, f"{scratch}/fact_sales").writeStream.format("parquet")
-    stream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/seen").awaitTermination()
-    assert spark.read.parquet(f"{scratch}/seen").count() == before
+def test_a_fact_stream_reads_each_load_once(spark, seed_dir, scratch):
+    lines = spark.read.parquet(f"{seed_dir}/sale_items.parquet")
+    part = session.new_work_folder(spark, "part")
+    for name in ("sale_headers", "city_file", "product_file", "salesman_feed"):
+        spark.read.parquet(f"{seed_dir}/{name}.parquet").write.parquet(f"{part}/{name}.parquet")
+    lines.where("id <= 30").write.parquet(f"{part}/sale_items.parquet")
+    for source in (part, seed_dir):
+        loaded = jobs.load_warehouse(spark, source, scratch).count()
+        stream = fact_stream(spark, f"{scratch}/fact_sales").writeStream.format("parquet")
+        stream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/seen").awaitTermination()
+        assert spark.read.parquet(f"{scratch}/seen").count() == loaded
 
 
 def test_a_cluster_session_needs_a_shared_folder():

@@ -36,9 +36,9 @@ def test_incremental_loads(spark, seed_dir, scratch):
     assert revenue(first) == seed.revenue_up_to(30)
     second = loads.load_warehouse(t, batches(src))
     assert second.count() == 72 and revenue(second) == seed.revenue_up_to(72)
-    segments = len(t.fact_sales.segments())
+    loaded = len(t.fact_sales.loads())
     third = loads.load_warehouse(t, batches(src))
-    assert third.count() == 72 and len(t.fact_sales.segments()) == segments
+    assert third.count() == 72 and len(t.fact_sales.loads()) == loaded
 
 
 def test_lines_below_mark_never_load(spark, seed_dir, scratch):
@@ -101,19 +101,39 @@ def test_product_header_binds_by_name(spark, scratch):
         loads.load_dim_product(t, too_big)
 
 
-def test_compaction_keeps_content_and_mark(spark, seed_dir, scratch):
+def test_replaced_facts_keep_the_mark(spark, seed_dir, scratch):
     src = Sources(spark, seed_dir)
     t = loads.WarehouseTables(spark, scratch)
     loads.load_warehouse(t, batches(src, 20))
     loads.load_warehouse(t, batches(src, 30))
     before = sorted(map(tuple, t.fact_sales.read().collect()))
-    loads.compact_fact_table(t)
-    assert len(t.fact_sales.visible_segments()) == 1
+    t.fact_sales.replace(t.fact_sales.read())
+    assert len(t.fact_sales.loads()) == 1
     assert sorted(map(tuple, t.fact_sales.read().collect())) == before
     assert loads.stored_mark(t.fact_sales) == 30
     assert loads.load_warehouse(t, batches(src)).count() == 72
 
 
+def test_every_broken_line_is_stored_with_its_rules(spark, seed_dir, scratch):
+    src = Sources(spark, seed_dir)
+    t = loads.WarehouseTables(spark, scratch)
+    loads.load_warehouse(t, batches(src, 30))
+    # made up for the test: lines without a sale, one twice, one of an unknown product without a price
+    odd = src.sale_items.where("id > 30").withColumns({
+        "sale_id": F.expr("CASE WHEN id = 31 THEN NULL WHEN id = 32 THEN -5 ELSE sale_id END"),
+        "product_id": F.expr("IF(id = 33, -5, product_id)"),
+        "unit_price": F.expr("IF(id = 33, NULL, unit_price)"),
+    })
+    with pytest.raises(ValidationError) as error:
+        loads.load_fact_incremental(t, odd.union(odd.where("id = 34")), src.sale_headers)
+    stored = {(r["rule"], json.loads(r["row"])["id"]) for r in spark.read.parquet(error.value.path).collect()}
+    assert stored == {
+        ("line without sale", 31), ("line without sale", 32), ("unknown product_id", 33), ("null unit_price", 33),
+        ("null line_total", 33), ("repeated id", 34),
+    }
+    assert t.fact_sales.read().count() == 30
+
+
 def test_every_repeated_id_is_reported(spark, scratch):
     t = loads.WarehouseTables(spark, scratch)
     twice = spark.createDataFrame([(str(i), f"City {i}", "NV") for i in range(50)] * 2, "id string, name string, state string")

@@ -53,13 +53,13 @@ def test_default_period_of_one_day_interval(spark, seed_dir):
 
 
 def test_history_appends_and_exact_lookup(spark, seed_dir, scratch):
-    from tallyhouse.operators.sinks import SegmentedTable
+    from tallyhouse.operators.tables import StoredTable
     from tallyhouse.plans import history
     from tallyhouse.schemas import TOP_SALES_BY_CITY
 
     for at in (datetime(2024, 4, 1), datetime(2024, 4, 2)):
         jobs.top_sales_by_city(spark, seed_dir, "2024-01-01", "2024-03-31", 10, at, warehouse_root=scratch)
-    stored = SegmentedTable(spark, f"{scratch}/{TOP_SALES_BY_CITY.name}", TOP_SALES_BY_CITY.schema).read()
+    stored = StoredTable(spark, f"{scratch}/{TOP_SALES_BY_CITY.name}", TOP_SALES_BY_CITY.schema).read()
     assert stored.count() == 12
     assert history.history_by_period(stored, date(2024, 1, 1), date(2024, 3, 31)).count() == 12
     assert history.history_by_period(stored, date(2024, 1, 1), date(2024, 3, 30)).count() == 0
