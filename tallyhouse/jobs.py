@@ -16,12 +16,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.operators.tables import StoredTable
-from tallyhouse.plans import analytics, dimensions, facts, history, known, loads, names, quality, replay, reports, runs, waiting
-from tallyhouse.schemas import TOP_SALES_BY_CITY, TOP_SALESMEN
+from tallyhouse.plans import analytics, arrivals, dimensions, facts, history, known, loads, names, quality, replay, reports, runs, trailing, waiting
+from tallyhouse.schemas import FACT_SALES, TOP_SALES_BY_CITY, TOP_SALESMEN, columns_schema
 from tallyhouse.session import materialize, new_work_folder, warehouse_folder
 from tallyhouse.sources import scans, xml_feed
 from tallyhouse.sources.csv_files import read_reference_csv
@@ -547,6 +548,43 @@ def revenue_known_by_month_end(spark, folder):
     return known.revenue_known_by_month_end(states, w.src.sale_items)
 
 
+def fact_sales_history(spark, folder, warehouse_root: str | None = None):
+    """Store every state each fact has been in; ``facts_as_of`` reads the facts of a past moment from there."""
+    w = Warehouse(spark, folder)
+    states = known.fact_states(w.src.sale_items, w.src.sale_headers, w.dim_city, w.dim_product, w.dim_salesman)
+    return _stored(spark, "fact_sales_history", known.fact_sales_history(states), warehouse_root)
+
+
+def facts_as_of(spark, warehouse: str, moment: datetime):
+    """The facts of a past moment, from the history that ``fact_sales_history`` stored in a warehouse."""
+    schema = columns_schema("valid_from TIMESTAMP, valid_to TIMESTAMP")
+    return known.facts_at(StoredTable(spark, f"{warehouse}/fact_sales_history", StructType([*FACT_SALES.schema, *schema])).read(), moment)
+
+
+def city_trailing_year(spark, folder, path: str | None = None):
+    """Each city's revenue, sales, products and salesmen over the latest twelve months, from results stored per month."""
+    target = path or f"{new_work_folder(spark, 'warehouse')}/city_months"
+    write_months(trailing.city_months(materialize(Warehouse(spark, folder).facts)), target, date_col="month")
+    return trailing.city_trailing_year(read_months(spark, target))
+
+
+def arrival_quality_by_day(spark, folder):
+    """Daily volume, repeats, edits, late lines, missing values and lines without a sale of the line extract."""
+    src = Sources(spark, folder)
+    return arrivals.arrival_quality_by_day(src.sale_items, src.sale_headers)
+
+
+def revenue_blocked_by_fault(spark, folder):
+    """The missing or invalid sales, salesmen, cities and products that keep the most revenue out of the facts."""
+    w = Warehouse(spark, folder)
+    dims = {"salesman": w.dim_salesman, "city": w.dim_city, "product": w.dim_product}
+    source_ids = {
+        "sale": w.src.sale_headers, "salesman": xml_feed.shred_salesman_feed(w.src.salesman_feed),
+        "city": scans.scan_city_file(w.src.city_file), "product": scans.scan_product_file(w.src.product_file),
+    }
+    return arrivals.revenue_blocked_by_fault(w.src.sale_items, w.src.sale_headers, dims, source_ids)
+
+
 def salesman_name_history(spark, folder):
     """Every name each salesman has had and when it applied."""
     return names.salesman_name_history(Sources(spark, folder).salesman_feed)

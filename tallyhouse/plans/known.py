@@ -7,6 +7,8 @@ each valid from one commit until the next.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.money import REVENUE_TYPE
 from tallyhouse.operators.versions import all_not_null, all_rows_equal, column_aggs
 from tallyhouse.plans.facts import LINE_VALUES, facts_from_lines, valid_headers
+from tallyhouse.schemas import FACT_COLUMNS
 
 
 def line_versions(sale_items: DataFrame) -> DataFrame:
@@ -37,6 +40,22 @@ def fact_states(sale_items: DataFrame, sale_headers: DataFrame, dim_city: DataFr
     return facts_from_lines(versions, valid_headers(sale_headers), dim_city, dim_product, dim_salesman, keep=["valid_from", "valid_to"])
 
 
+def fact_sales_history(states: DataFrame) -> DataFrame:
+    """States with the same values and no time between them as one span, from ``valid_from`` to ``valid_to``."""
+    along = Window.partitionBy("id").orderBy("valid_from")
+    values = F.struct(*FACT_COLUMNS)
+    goes_on = (F.lag("valid_to").over(along) == F.col("valid_from")) & (F.lag(values).over(along) == values)
+    starts = states.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    spans = starts.withColumn("span", F.sum("starts").over(along)).groupBy(*FACT_COLUMNS, "span")
+    return spans.agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to")).drop("span")
+
+
+def facts_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The facts as they were known at a moment."""
+    at = F.lit(moment).cast("timestamp")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(*FACT_COLUMNS)
+
+
 def revenue_known_by_month_end(states: DataFrame, sale_items: DataFrame) -> DataFrame:
     """``sale_month, known_month, revenue, line_count``: each sale month as seen from every later month end.
 
