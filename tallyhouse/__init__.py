@@ -13,7 +13,7 @@ Layout:
 * ``functions``  column expressions (parsing, money, dates, JSON).
 * ``sources``    readers for the raw tables, CSV, XML and JDBC.
 * ``operators``  reusable table operators: version collapsing, upserts,
-                 integrity checks, distributed ranking, atomic sinks.
+                 integrity checks, distributed ranking, stored tables.
 * ``plans``      the warehouse jobs and reports built from those operators.
 * ``streaming``  Structured Streaming variants of the loads.
 * ``jobs``       entry points taking ``(spark, source_folder)``.
