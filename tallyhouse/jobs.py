@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.operators.tables import StoredTable
-from tallyhouse.plans import analytics, arrivals, dimensions, facts, history, known, loads, names, quality, replay, reports, runs, trailing, waiting
+from tallyhouse.plans import (
+    analytics, arrivals, dimensions, facts, history, known, loads, lookback, names, quality, replay, reports, restated, runs, trailing, waiting,
+)
 from tallyhouse.schemas import FACT_SALES, TOP_SALES_BY_CITY, TOP_SALESMEN, columns_schema
 from tallyhouse.session import materialize, new_work_folder, warehouse_folder
 from tallyhouse.sources import scans, xml_feed
@@ -606,6 +608,19 @@ def replay_daily_incremental_loads(spark, folder):
     return replay.replay_daily_incremental_loads(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman)
 
 
+def restated_rankings(spark, folder):
+    """How each scheduled ranking, as published, differs from the one that today's facts give."""
+    w = Warehouse(spark, folder)
+    loaded = materialize(replay.replayed_facts(w.src.sale_items, w.src.sale_headers, w.src.report_runs, w.dim_city, w.dim_product, w.dim_salesman))
+    return restated.restated_rankings(loaded, materialize(w.facts), w.src.report_runs)
+
+
+def load_lookback_tradeoff(spark, folder, lookbacks=lookback.LOOKBACK_DAYS):
+    """Lines that daily loads lose, keep outdated or read again, for each number of days they look back."""
+    src = Sources(spark, folder)
+    return lookback.load_lookback_tradeoff(src.sale_items, src.report_runs, lookbacks)
+
+
 # -- baskets, forecasts, segments ------------------------------------------
 
 def frequent_product_pairs(spark, folder):

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse import jobs
 from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.plans import waiting
+from tallyhouse.plans.lookback import load_lookback_tradeoff
 from tallyhouse.plans.names import revenue_by_name_at_sale, salesman_name_history
 from tallyhouse.plans.repair import repair_fact_table
 from tests import brute
@@ -86,6 +87,63 @@ def test_replay_of_scheduled_reports(spark, raw, scratch):
     assert jobs.city_history(spark, scratch).count() + jobs.salesman_history(spark, scratch).count() == len(want)
 
 
+def test_restated_rankings(spark, raw):
+    folder, parts, versions = raw
+    today = facts_before(folder, parts, datetime.max.replace(tzinfo=timezone.utc), versions)
+    loaded, mark, steps = {}, 0, []
+    for run in runs_by_hand(folder):
+        loaded = loaded | facts_before(folder, parts, run["interval_end"], {i: rows for i, rows in versions.items() if i > mark})
+        mark = max([mark, *loaded])
+        steps.append((run, loaded))
+    lost, want = {i: f for i, f in today.items() if i not in loaded}, {}
+    for run, by_then in steps:
+        start, end = utc_day(run["interval_start"]) - timedelta(days=30), utc_day(run["interval_end"])
+        n = 10 if run["top_n"] is None else run["top_n"]
+        for report, at in (("city", 3), ("salesman", 2)):
+            totals, ranks = [], []
+            for facts in (by_then, today, lost):
+                own = defaultdict(Decimal)
+                for f in facts.values():
+                    if start <= f[8] <= end:
+                        own[f[at]] += f[7]
+                totals.append(own)
+                ranks.append({m: k for k, m in enumerate(sorted(own, key=lambda m: (-own[m], m))[:n], 1)})
+            for m in ranks[0].keys() | ranks[1].keys():
+                want[run["run_id"], report, m] = ranks[0].get(m), ranks[1].get(m), *(own.get(m, 0) for own in totals)
+    found = jobs.restated_rankings(spark, folder).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in found} == want and len(found) == len(want)
+    assert any(w[0] != w[1] for w in want.values()) and any(w[4] for w in want.values())
+
+
+def lookback_by_hand(versions, ends, days):
+    """Lost, stale and reread lines, run by run."""
+    lines = {i: times for i, rows in versions.items() if i > 0 and (times := [v[0] for v in rows if v[0] < ends[-1]])}
+    reads, fresh = Counter(), set()
+    for k, end in enumerate(ends):
+        mark = max((i for i, rows in versions.items() if k and min(v[0] for v in rows) < ends[k - 1] - timedelta(days=days)), default=0)
+        for i, times in lines.items():
+            if i > mark and min(times) < end:
+                reads[i] += 1
+                if max(times) < end:
+                    fresh.add(i)
+    return len(lines.keys() - reads.keys()), len(reads.keys() - fresh), sum(reads.values()) - len(reads)
+
+
+def test_load_lookback(spark, raw):
+    folder, _, versions = raw
+    # one run a fortnight keeps the plain version fast
+    runs = spark.createDataFrame([(r["run_id"], r["interval_end"], "schedule") for r in runs_by_hand(folder)[::14]], "run_id long, interval_end timestamp, triggered_by string")
+    ends = [r["interval_end"] for r in runs_by_hand(folder)[::14]]
+    items = spark.read.parquet(f"{folder}/sale_items.parquet")
+    found = {r[0]: tuple(r[1:]) for r in load_lookback_tradeoff(items, runs, (0, 3, 30)).collect()}
+    assert found == {days: lookback_by_hand(versions, ends, days) for days in (0, 3, 30)}
+    assert found[0][2] == 0 and found[0][0] > found[30][0]
+    for few in (runs.limit(0), runs.limit(1)):
+        assert {r.reread_lines for r in load_lookback_tradeoff(items, few).collect()} == {0}
+    rows = jobs.load_lookback_tradeoff(spark, folder).orderBy("lookback_days").collect()
+    assert [r.lookback_days for r in rows] == [0, 1, 3, 7, 14, 30, 60]
+
+
 def test_names_and_sales_under_them(spark, raw):
     folder = raw[0]
     spells, judged = defaultdict(list), brute.judge(folder)
