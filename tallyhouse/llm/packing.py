@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,16 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lookup import count_at_most
 from tallyhouse.llm.words import mix
+from tallyhouse.operators.ranking import running_sum
 from tallyhouse.session import materialize
 
 SEQUENCE = 1024
 END_ID = 0
-#: Dimensions of the curve and bits of each.
-AXES, BITS = 4, 12
+#: Dimensions of the curve and bits of each; the rest of a 63-bit key deals out documents at one place.
+AXES, BITS = 4, 10
+TIE_BITS = 63 - AXES * BITS
 TOKENS_PER_PARTITION = 1 << 24
 #: Documents cut at a time.
 _ROWS = 256
@@ -34,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class Encoder:
-    """Token ids of whole texts by a byte-level ``tokenizers`` file.
+    """Token ids of whole texts by the content of a byte-level ``tokenizers`` file.
 
     ``tiktoken`` runs the file's merges several times as fast.  It needs ids in
     the order of the merges; a file with other ids, another split pattern or a
@@ -42,10 +46,10 @@ class Encoder:
     white space than ``tiktoken`` can split.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, content: str) -> None:
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_str(content)
         fast = _merge_ranks(json.loads(self._tokenizer.to_str()))
         if fast:
             self._encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=fast[0], special_tokens=fast[1])
@@ -82,9 +86,9 @@ def _merge_ranks(file: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(content: str) -> Encoder:
     """One encoder for each task process and file."""
-    return Encoder(path)
+    return Encoder(content)
 
 
 def hilbert_keys(vectors: np.ndarray) -> np.ndarray:
@@ -115,18 +119,23 @@ def hilbert_keys(vectors: np.ndarray) -> np.ndarray:
 
 
 def token_vectors(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A vector of ``AXES`` values for each run of ids: hashed signs, summed and scaled by the root of the length."""
+    """A vector of ``AXES`` values for each run of ids: hashed signs, summed and scaled to unit length.
+
+    Only the mix of tokens gives the direction, so long and short texts of one kind lie together.
+    """
     bits = mix(ids.astype(np.uint64))
     sums = [np.add.reduceat(((bits >> np.uint64(k)) & np.uint64(1)).astype(np.int32), starts) for k in range(AXES)]
     length = np.diff(np.append(starts, len(ids)))[:, None]
-    return np.tanh((2 * np.stack(sums, axis=1) - length) / np.sqrt(length) / 4)
+    signs = 2.0 * np.stack(sums, axis=1) - length
+    return signs / np.maximum(np.linalg.norm(signs, axis=1, keepdims=True), 1)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``id, ids (little-endian unsigned 32-bit), tokens, curve`` of every row."""
+    content = Path(tokenizer_file).read_text(encoding="utf-8")  # sent along, as executors may lack the file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode
+        encode = encoder(content).encode
         for batch in batches:
             done, own, held = 0, [], 0
             for text in batch.column("text"):
@@ -147,6 +156,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, tokens long, curve long")
 
 
+def range_bounds(rows: DataFrame, tokens: int) -> list[int]:
+    """The keys at which ranges of about ``tokens`` tokens begin, but for the first range.
+
+    Only keys and sums are sorted for this; the driver gets one number per range.
+    """
+    sums = running_sum(rows.groupBy("key").agg(F.sum("tokens").alias("tokens")), [F.col("key").asc()], "tokens", "through")
+    part = F.floor((F.col("through") - F.col("tokens")) / tokens)
+    return sorted(r[0] for r in sums.groupBy(part.alias("part")).agg(F.min("key")).select("min(key)").collect())[1:]
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: id, start, length, ids, doc_tokens, sequence_id, offset.
 
@@ -158,11 +177,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(tokenize(source, tokenizer_file))
-    total = rows.agg(F.sum("tokens")).first()[0] or 0
-
-    # the second column splits a run of equal documents over partitions
-    dealt = rows.withColumn("tie", F.xxhash64("id", "tokens")).repartitionByRange(max(1, -(-total // TOKENS_PER_PARTITION)), "curve", "tie")
-    ordered = dealt.sortWithinPartitions("curve", "tie").select("id", "ids", "tokens", F.spark_partition_id().alias("part"))
+    tie = F.xxhash64("id", "tokens")
+    # the low bits split a run of equal documents over partitions
+    rows = rows.withColumn("key", F.shiftleft("curve", TIE_BITS).bitwiseOR(F.shiftrightunsigned(tie, 64 - TIE_BITS)))
+    bounds = range_bounds(rows, TOKENS_PER_PARTITION)
+    dealt = rows.withColumn("part", count_at_most(bounds, F.col("key"))).repartitionById(len(bounds) + 1, "part")
+    ordered = dealt.sortWithinPartitions("key", tie).select("id", "ids", "tokens", "part")
     kind = source.schema["id"].dataType.simpleString()
     return ordered.mapInArrow(_pack, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

@@ -6,7 +6,9 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,7 @@ from tallyhouse.llm.exact_duplicates import drop_exact_duplicates, find_exact_du
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.mixing import mix_sources, repeat_documents
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tallyhouse.llm.packing import encoder, pack_documents
+from tallyhouse.llm.packing import encoder, pack_documents, range_bounds, token_vectors
 from tallyhouse.llm.queries import near_duplicate_documents
 from tallyhouse.llm.sharding import shard_documents, tree
 
@@ -194,10 +196,27 @@ def test_packing_round_trip(docs, rows, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_packing_ranges_hold_equal_tokens(spark):
+    # a third of all rows is short and comes first, one key holds a tenth of the tokens
+    sizes = [1] * 100 + [20] * 99 + [220] + [19] * 100
+    rows = spark.createDataFrame(list(enumerate(sizes)), "key long, tokens long")
+    bounds = range_bounds(rows, 500)
+    ends = [*bounds, len(sizes)]
+    held = [sum(sizes[a:b]) for a, b in zip([0, *bounds], ends, strict=True)]
+    assert len(held) == -(-sum(sizes) // 500) and max(held) <= 500 + 220
+    assert range_bounds(rows.limit(0), 500) == []
+
+
+def test_place_on_curve_ignores_length():
+    ids = np.random.default_rng(5).integers(1, 50_000, 40).astype(np.uint32)
+    both = token_vectors(np.concatenate([ids, np.tile(ids, 200)]), np.array([0, 40]))
+    assert np.allclose(both[0], both[1]) and np.isclose(np.linalg.norm(both[0]), 1)
+
+
 def test_tokens_of_very_long_white_space():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = "a" + " \n" * 600_000 + "b"
-    assert encoder(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert encoder(Path(path).read_text(encoding="utf-8")).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
 def test_near_duplicates_name_their_component(spark, scratch):
