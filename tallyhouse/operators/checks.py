@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.versions import all_rows_equal, column_aggs
 from tallyhouse.session import new_work_folder
 
 
@@ -82,3 +83,18 @@ def raise_on_violations(table: str, violations: DataFrame) -> None:
     violations.select("rule", F.to_json(F.struct(*rest)).alias("row")).write.parquet(path)
     counts = violations.sparkSession.read.parquet(path).groupBy("rule").count().orderBy("rule").collect()
     raise ValidationError(table, [{"rule": r["rule"], "rows": r["count"]} for r in counts], path)
+
+
+def compare_tables(first: DataFrame, second: DataFrame, key: str = "id") -> DataFrame:
+    """One row per key of either table: its rows in each, and the columns of ``second``.
+
+    ``same`` is true where each table holds one row of the key and these agree in
+    every column, nulls included.  Both tables have the columns of ``first``.
+    """
+    values = [c for c in first.columns if c != key]
+    both = first.select(key, *values, F.lit(1).alias("_table")).unionAll(second.select(key, *values, F.lit(2).alias("_table")))
+    rows = [F.count_if(F.col("_table") == n).alias(name) for n, name in ((1, "first_rows"), (2, "second_rows"))]
+    later = [F.max(F.when(F.col("_table") == 2, F.col(c))).alias(c) for c in values]
+    counted = both.groupBy(key).agg(*rows, *column_aggs(values), *later)
+    once = (F.col("first_rows") == 1) & (F.col("second_rows") == 1)
+    return counted.select(key, "first_rows", "second_rows", *values, (once & all_rows_equal(values)).alias("same"))

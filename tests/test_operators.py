@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import ValidationError
+from tallyhouse.operators.checks import ValidationError, compare_tables
 from tallyhouse.operators.ranking import global_rank, running_sum, top_k_per_group, top_n
 from tallyhouse.operators.upsert import upsert_by_key
 from tallyhouse.operators.versions import latest_version, single_valid_row
@@ -116,3 +116,14 @@ def test_ranks_and_sums_of_many_rows_with_default_partitions(spark):
     summed = running_sum(rows, [F.col("value"), F.col("id")], "value", "total")
     assert summed.count() == n
     assert summed.agg(F.max("total")).first()[0] == sum(values)
+
+
+def test_compare_tables(spark):
+    # equal, changed, null on one side, null on both, repeated, and missing on either side
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, None), (5, "e"), (6, "f")], "id long, name string")
+    second = spark.createDataFrame([("a", 1), ("B", 2), ("c", 3), (None, 4), ("e", 5), ("e", 5), ("g", 7)], "name string, id long")
+    found = {r[0]: tuple(r[1:]) for r in compare_tables(first, second).collect()}
+    assert found == {
+        1: (1, 1, "a", True), 2: (1, 1, "B", False), 3: (1, 1, "c", False), 4: (1, 1, None, True),
+        5: (1, 2, "e", False), 6: (1, 0, None, False), 7: (0, 1, "g", False),
+    }
