@@ -73,34 +73,37 @@ def store_monthly_city_revenue(spark: SparkSession, path: str, facts: DataFrame)
 def source_fact_reconciliation(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Month by month, how a stored fact table differs from what the sources imply.
 
-    One full outer join on the fact id classifies every id as missing,
-    extra, changed or equal; all counts then come from one aggregate.
+    One full outer join on the fact id classifies every id as missing, extra,
+    changed or equal.  Each fact then counts once in the month of either side,
+    so one aggregate gives all figures.
     """
     cols = [c for c in FACT_SALES.columns if c != "id"]
-    e = expected.select("id", F.struct(*cols).alias("e"), month_start("date").alias("e_month"))
-    f = stored.select("id", F.struct(*cols).alias("f"), month_start("date").alias("f_month"))
-    j = e.join(f, "id", "full_outer")
-    changed = F.col("e").isNotNull() & F.col("f").isNotNull() & ~F.col("e").eqNullSafe(F.col("f"))
-    per_e = j.where(F.col("e").isNotNull()).groupBy(F.col("e_month").alias("month")).agg(
-        F.count(F.lit(1)).alias("expected_lines"),
-        F.sum("e.line_total").alias("expected_revenue"),
-        F.count_if(F.col("f").isNull()).alias("missing_lines"),
-        F.count_if(changed).alias("changed_lines"),
-    )
-    per_f = j.where(F.col("f").isNotNull()).groupBy(F.col("f_month").alias("month")).agg(
-        F.count(F.lit(1)).alias("loaded_lines"),
-        F.sum("f.line_total").alias("loaded_revenue"),
-        F.count_if(F.col("e").isNull()).alias("extra_lines"),
-    )
-    out = per_e.join(per_f, "month", "full_outer")
-    z = F.lit(0)
-    return out.select(
-        "month",
-        F.coalesce("expected_lines", z).cast("bigint").alias("expected_lines"),
-        F.coalesce("loaded_lines", z).cast("bigint").alias("loaded_lines"),
-        F.coalesce("missing_lines", z).cast("bigint").alias("missing_lines"),
-        F.coalesce("extra_lines", z).cast("bigint").alias("extra_lines"),
-        F.coalesce("changed_lines", z).cast("bigint").alias("changed_lines"),
-        F.coalesce("expected_revenue", z.cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("expected_revenue"),
-        F.coalesce("loaded_revenue", z.cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("loaded_revenue"),
+    e = expected.select("id", F.struct(*cols).alias("e"))
+    f = stored.select("id", F.struct(*cols).alias("f"))
+    in_e, in_f = F.col("e").isNotNull(), F.col("f").isNotNull()
+    changed = in_e & in_f & ~F.col("e").eqNullSafe(F.col("f"))
+
+    def side(name: str, missing, extra, changed):
+        row = F.col(name)
+        return F.struct(
+            month_start(row["date"]).alias("month"), F.lit(name).alias("side"), row["line_total"].alias("total"),
+            missing.alias("missing"), extra.alias("extra"), changed.alias("changed"),
+        )
+
+    no = F.lit(False)
+    sides = F.array(F.when(in_e, side("e", ~in_f, no, changed)), F.when(in_f, side("f", no, ~in_e, no)))
+    rows = e.join(f, "id", "full_outer").select(F.inline(F.array_compact(sides)))
+    of_e, of_f = F.col("side") == "e", F.col("side") == "f"
+
+    def revenue(of):
+        return F.coalesce(F.sum(F.when(of, F.col("total"))), F.lit(0)).cast(REVENUE_TYPE)
+
+    return rows.groupBy("month").agg(
+        F.count_if(of_e).alias("expected_lines"),
+        F.count_if(of_f).alias("loaded_lines"),
+        F.count_if(F.col("missing")).alias("missing_lines"),
+        F.count_if(F.col("extra")).alias("extra_lines"),
+        F.count_if(F.col("changed")).alias("changed_lines"),
+        revenue(of_e).alias("expected_revenue"),
+        revenue(of_f).alias("loaded_revenue"),
     )

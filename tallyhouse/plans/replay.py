@@ -27,11 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.operators.versions import all_not_null
-from tallyhouse.plans.facts import LINE_VALUES, facts_from_lines, valid_headers
-from tallyhouse.plans.known import line_versions
+from tallyhouse.plans.known import fact_states
 from tallyhouse.plans.reports import rank_runs, run_periods
 from tallyhouse.schemas import FACT_COLUMNS
+from tallyhouse.session import materialize, store_once
 
 
 def scheduled_runs(report_runs: DataFrame) -> DataFrame:
@@ -43,8 +42,8 @@ def scheduled_runs(report_runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "interval_end", F.row_number().over(order).alias("seq"))
 
 
-def _first_run_after(times: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``first_seq``: the first run whose interval end is after ``committed_at``.
+def _first_run_after(times: DataFrame, runs: DataFrame, time: str, name: str) -> DataFrame:
+    """Add column ``name``: the first run whose interval end is after ``time``.
 
     Runs are bucketed by the UTC date of their interval end.  A time on day
     D is answered by the runs ending on D after it, or else by the first
@@ -55,7 +54,7 @@ def _first_run_after(times: DataFrame, runs: DataFrame) -> DataFrame:
         F.min(utc_date("interval_end")).alias("lo"), F.max(utc_date("interval_end")).alias("hi")
     ).first()
     if bounds["lo"] is None:
-        return times.withColumn("first_seq", F.lit(None).cast("int"))
+        return times.withColumn(name, F.lit(None).cast("int"))
     by_day = runs.groupBy(utc_date("interval_end").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct("interval_end", "seq"))).alias("ends"),
         F.min("seq").alias("day_first"),
@@ -67,16 +66,40 @@ def _first_run_after(times: DataFrame, runs: DataFrame) -> DataFrame:
     lookup = calendar.join(by_day, "day", "left").select(
         "day", "ends", F.min("day_first").over(later).alias("next_first")
     )
-    t = times.withColumn("day", utc_date("committed_at"))
+    t = times.withColumn("day", utc_date(time))
     joined = t.join(F.broadcast(lookup), "day", "left")
-    same_day = F.filter(F.coalesce("ends", F.array()), lambda e: e["interval_end"] > F.col("committed_at"))
+    same_day = F.filter(F.coalesce("ends", F.array()), lambda e: e["interval_end"] > F.col(time))
     pick = (
         F.when(F.col("day") < F.lit(bounds["lo"]), F.lit(1))
         .when(F.col("day") > F.lit(bounds["hi"]), F.lit(None))
         .when(F.size(same_day) > 0, same_day[0]["seq"])
         .otherwise(F.col("next_first"))
     )
-    return joined.withColumn("first_seq", pick.cast("int")).drop("day", "ends", "next_first")
+    return joined.withColumn(name, pick.cast("int")).drop("day", "ends", "next_first")
+
+
+def loaded_and_current(states: DataFrame, report_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The facts that the daily loads leave, those of today, and those of today that no run ever loads.
+
+    ``states`` are the ``fact_states`` of all lines; they are computed once for
+    all three.  Loaded facts have the values their run saw, with its ``seq`` and
+    ``run_id``.
+    """
+    runs = scheduled_runs(report_runs)
+    seen = _first_run_after(_first_run_after(states, runs, "valid_from", "first_seq"), runs, "valid_to", "next_seq")
+    # a state is seen only if no later version becomes visible in the same run
+    visible = F.col("first_seq").isNotNull() & (F.col("next_seq").isNull() | (F.col("next_seq") > F.col("first_seq")))
+    seen = seen.select(*FACT_COLUMNS, F.when(visible, F.col("first_seq")).alias("seq"), F.col("valid_to").isNull().alias("current"))
+    along = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_last())
+    seen = store_once(seen.withColumn("first", F.col("seq").isNotNull() & (F.row_number().over(along) == 1)).where("first OR current"), "fact_states")
+
+    candidates = seen.where("first")
+    per_run = candidates.groupBy("seq").agg(F.max("id").alias("_top"))
+    prior = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    marks = materialize(per_run.select("seq", F.coalesce(F.max("_top").over(prior), F.lit(0)).alias("mark")).join(runs.select("seq", "run_id"), "seq"))
+    loaded = candidates.join(F.broadcast(marks), "seq").where(F.col("id") > F.col("mark")).select(*FACT_COLUMNS, "seq", "run_id")
+    current = seen.where("current").select(*FACT_COLUMNS)
+    return loaded, current, current.join(loaded.select("id"), "id", "left_anti")
 
 
 def replayed_facts(
@@ -88,23 +111,7 @@ def replayed_facts(
     dim_salesman: DataFrame,
 ) -> DataFrame:
     """The fact rows that the daily loads leave, as their runs saw them, with ``seq`` and ``run_id`` of the run."""
-    runs = scheduled_runs(report_runs)
-    epochs = _first_run_after(line_versions(sale_items), runs)
-    # The epoch is seen only if no later version becomes visible in the same run.
-    nxt = Window.partitionBy("id").orderBy("committed_at")
-    epochs = epochs.withColumn("_next_seq", F.lead("first_seq").over(nxt)).where(
-        F.col("first_seq").isNotNull()
-        & (F.col("_next_seq").isNull() | (F.col("_next_seq") > F.col("first_seq")))
-    )
-    lines = epochs.where(F.col("same") & all_not_null(LINE_VALUES))
-    clean = facts_from_lines(lines, valid_headers(sale_headers), dim_city, dim_product, dim_salesman, keep=["first_seq"])
-    values = [c for c in FACT_COLUMNS if c != "id"]
-    first_clean = clean.groupBy("id").agg(F.min(F.struct(F.col("first_seq").alias("seq"), *values)).alias("_c")).select("id", "_c.*")
-    per_run = first_clean.groupBy("seq").agg(F.max("id").alias("_top"))
-    prior = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_run.select("seq", F.coalesce(F.max("_top").over(prior), F.lit(0)).alias("mark"))
-    loaded = first_clean.join(F.broadcast(marks), "seq").where(F.col("id") > F.col("mark"))
-    return loaded.join(F.broadcast(runs.select("seq", "run_id")), "seq").select(*FACT_COLUMNS, "seq", "run_id")
+    return loaded_and_current(fact_states(sale_items, sale_headers, dim_city, dim_product, dim_salesman), report_runs)[0]
 
 
 def replay_daily_incremental_loads(
