@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import HISTORY_TOTAL_TYPE
 from tallyhouse.operators.ranking import global_rank, top_n
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, store_once
 
 DEFAULT_TOP_N = 10
 LOOKBACK_DAYS = 30
+MEMBERS = {"city": "city_id", "salesman": "salesman_id"}
 
 
 def _d(v: date | str | Column) -> Column:
@@ -128,8 +129,10 @@ def run_periods(report_runs: DataFrame) -> DataFrame:
     return default_report_period(report_runs).join(lengths, "run_id")
 
 
-def totals_by_run(facts: DataFrame, runs: DataFrame, member: str) -> DataFrame:
-    """``seq, <member>, total_sales`` of every run of ``runs(seq, period_start, period_end)`` and member with facts in it.
+def totals_by_span(facts: DataFrame, runs: DataFrame, member: str) -> DataFrame:
+    """``member_id, first, last, total_sales``: each member's total in the runs from ``first`` to ``last``, where it has facts.
+
+    ``runs`` holds ``seq, period_start, period_end``.
 
     A fact counts from run ``seq`` on (a column of ``facts``) in the runs whose
     period holds its date.  In the order of runs these are unbroken spans, mostly
@@ -151,29 +154,45 @@ def totals_by_run(facts: DataFrame, runs: DataFrame, member: str) -> DataFrame:
     levels = changes.select(
         member, "run", F.lead("run").over(along).alias("next"), F.sum("d_total").over(along).cast("decimal(20,2)").alias("total_sales"), F.sum("d_lines").over(along).alias("lines")
     )
-    return levels.where("lines > 0").select(F.explode(F.sequence(F.col("run"), F.col("next") - 1)).alias("seq"), member, "total_sales")
+    return levels.where("lines > 0").select(F.col(member).alias("member_id"), F.col("run").alias("first"), (F.col("next") - 1).alias("last"), "total_sales")
+
+
+def each_run(spans: DataFrame) -> DataFrame:
+    """A row per run ``seq`` for every row of ``totals_by_span``."""
+    return spans.withColumn("seq", F.explode(F.sequence("first", "last"))).drop("first", "last")
+
+
+def best_of_runs(spans: DataFrame, most: int, rankings: list[str]) -> DataFrame:
+    """The ``most`` best members of every run with their ``rank``, separately for each value of ``rankings``.
+
+    The members are dealt into ``most`` groups.  A total below the best of every
+    group has that many better ones, so only the few others are sorted.
+    """
+    totals, ranking = each_run(spans), ["seq", *rankings]
+    group = F.pmod(F.xxhash64("member_id"), F.lit(max(most, 1))).alias("group")
+    tops = totals.groupBy(*ranking, group).agg(F.max("total_sales").alias("top"))
+    bounds = tops.groupBy(*ranking).agg(F.when(F.count("*") == most, F.min("top")).alias("least"))
+    best = Window.partitionBy(*ranking).orderBy(F.desc("total_sales"), "member_id")
+    able = totals.join(F.broadcast(bounds), ranking).where("least IS NULL OR total_sales >= least").drop("least")
+    return able.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
 
 
 def rank_runs(facts: DataFrame, runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
-    """The city and salesman top-N of every run, in one distributed plan.
+    """The city and salesman top-N of every run.
 
     ``runs`` holds ``run_id, seq, period_start, period_end, n`` with ``seq``
     counting from 1; ``facts`` say in ``seq`` from which run on they count.
     """
     runs = materialize(runs)
     most = runs.agg(F.max("n")).first()[0] or 0
-    out = []
-    for report, member, dim in (("city", "city_id", dim_city), ("salesman", "salesman_id", dim_salesman)):
-        best = Window.partitionBy("seq").orderBy(F.col("total_sales").desc(), F.col(member).asc())
-        # the fixed bound lets every task keep its own best rows before the shuffle
-        ranked = totals_by_run(facts, runs, member).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-        labels = dim.select(F.col("id").alias(member), "name", (F.col("state") if report == "city" else F.lit(None).cast("string")).alias("state"))
-        out.append(
-            ranked.join(runs, "seq").where("rank <= n").join(labels, member, "left").select(
-                "run_id", F.lit(report).alias("report"), "rank", F.col(member).alias("member_id"), "name", "state", "total_sales", "period_start", "period_end"
-            )
-        )
-    return out[0].unionByName(out[1])
+    spans = [totals_by_span(facts, runs, member).withColumn("report", F.lit(report)) for report, member in MEMBERS.items()]
+    ranked = best_of_runs(store_once(spans[0].unionByName(spans[1]), "totals"), most, ["report"]).join(runs, "seq").where("rank <= n")
+    labels = dim_city.select(F.lit("city").alias("report"), F.col("id").alias("member_id"), "name", "state").unionByName(
+        dim_salesman.select(F.lit("salesman").alias("report"), F.col("id").alias("member_id"), "name", F.lit(None).cast("string").alias("state"))
+    )
+    return ranked.join(labels, ["report", "member_id"], "left").select(
+        "run_id", "report", "rank", "member_id", "name", "state", "total_sales", "period_start", "period_end"
+    )
 
 
 def backfill_rankings(facts: DataFrame, report_runs: DataFrame, dim_city: DataFrame, dim_salesman: DataFrame) -> DataFrame:
