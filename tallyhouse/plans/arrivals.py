@@ -20,28 +20,28 @@ def arrival_quality_by_day(sale_items: DataFrame, sale_headers: DataFrame) -> Da
     load by id no longer looks.
     """
     day = utc_date("committed_at").alias("arrival_date")
-    # one shuffle by id serves the distinct rows, each line's first time and its counts per day
-    rows = sale_items.select(*LINE_COLUMNS).repartition("id").groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
-    rows = rows.withColumn("first", F.min("committed_at").over(Window.partitionBy("id")))
-    lines = rows.groupBy("id", day).agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.max((F.col("committed_at") > F.col("first")).cast("int")).alias("edited"),
-        F.min(utc_date("first")).alias("first_date"),
-        F.sum(F.when(all_not_null(LINE_VALUES), 0).otherwise(F.col("copies"))).alias("incomplete_rows"),
+    along = Window.partitionBy("id").orderBy("committed_at", *LINE_VALUES)
+    rows = sale_items.where("committed_at IS NOT NULL").select(*LINE_COLUMNS).withColumns(
+        {
+            "nth": F.row_number().over(along), "copies": F.row_number().over(along) - F.rank().over(along),
+            "first": F.first("committed_at").over(along), "next": F.lead("committed_at").over(along),
+        }
     )
     # one row per date: as small as the calendar
     earlier = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
     tops = sale_items.groupBy(day).agg(F.max("id").alias("top")).select("arrival_date", F.max("top").over(earlier).alias("passed"))
-    late = (F.col("id") > 0) & (F.col("first_date") == F.col("arrival_date")) & (F.col("id") < F.col("passed"))
-    days = lines.join(F.broadcast(tops), "arrival_date").groupBy("arrival_date").agg(
-        F.sum("row_count").alias("row_count"), F.sum("repeated_rows").alias("repeated_rows"), F.sum("edited").alias("edited_lines"),
-        F.count_if(late).alias("late_lines"), F.sum("incomplete_rows").alias("incomplete_rows"),
+    # a line counts as edited once a day, at its last row of that day
+    last = F.col("next").isNull() | (utc_date("next") > F.col("arrival_date"))
+    days = rows.withColumn("arrival_date", day).join(F.broadcast(tops), "arrival_date").groupBy("arrival_date").agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("copies") > 0).alias("repeated_rows"),
+        F.count_if(last & (F.col("committed_at") > F.col("first"))).alias("edited_lines"),
+        F.count_if((F.col("nth") == 1) & (F.col("id") > 0) & (F.col("id") < F.col("passed"))).alias("late_lines"),
+        F.count_if(~all_not_null(LINE_VALUES)).alias("incomplete_rows"),
     )
     orphans = (
-        sale_items.where("sale_id IS NOT NULL").groupBy("sale_id", day).agg(F.count("*").alias("rows"))
+        sale_items.where("sale_id IS NOT NULL").select("sale_id", day)
         .join(sale_headers.select(F.col("id").alias("sale_id")), "sale_id", "left_anti")
-        .groupBy("arrival_date").agg(F.sum("rows").alias("orphan_rows"))
+        .groupBy("arrival_date").agg(F.count("*").alias("orphan_rows"))
     )
     return days.join(orphans, "arrival_date", "left").fillna(0, "orphan_rows")
 
