@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.plans.facts import latest_sale_items
+from tallyhouse.sources.raw import Sources
 from tests import brute
 from tests.conftest import scale_dir
 
@@ -125,3 +128,17 @@ def edit_history_by_hand(folder):
 def test_item_edit_history(spark, folder):
     got = {r["id"]: tuple(r)[1:] for r in jobs.item_edit_history(spark, folder).collect()}
     assert got == edit_history_by_hand(folder)
+
+
+def test_tasks_after_a_shuffle_grow_in_number_not_in_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    Sources(session, "unused")
+    # lines made up for the test, about 50 MB once shuffled
+    lines = session.range(3_000_000).select(
+        "id", F.xxhash64("id").alias("sale_id"), F.xxhash64("id", F.lit(1)).alias("product_id"), F.lit(1).alias("quantity"),
+        F.lit(1).cast("decimal(10,2)").alias("unit_price"), F.timestamp_seconds("id").alias("committed_at"),
+    )
+    per_task = latest_sale_items(lines).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 3_000_000
+    assert max(r["count"] for r in per_task) < 1_000_000
