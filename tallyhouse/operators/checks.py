@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.versions import all_rows_equal, column_aggs
 from tallyhouse.session import new_work_folder
 
 
@@ -92,9 +91,11 @@ def compare_tables(first: DataFrame, second: DataFrame, key: str = "id") -> Data
     every column, nulls included.  Both tables have the columns of ``first``.
     """
     values = [c for c in first.columns if c != key]
-    both = first.select(key, *values, F.lit(1).alias("_table")).unionAll(second.select(key, *values, F.lit(2).alias("_table")))
+    both = first.select(key, F.struct(*values).alias("row"), F.lit(1).alias("_table")).unionAll(second.select(key, F.struct(*values), F.lit(2)))
     rows = [F.count_if(F.col("_table") == n).alias(name) for n, name in ((1, "first_rows"), (2, "second_rows"))]
-    later = [F.max(F.when(F.col("_table") == 2, F.col(c))).alias(c) for c in values]
-    counted = both.groupBy(key).agg(*rows, *column_aggs(values), *later)
-    once = (F.col("first_rows") == 1) & (F.col("second_rows") == 1)
-    return counted.select(key, "first_rows", "second_rows", *values, (once & all_rows_equal(values)).alias("same"))
+    # nearly every key has two rows, so these are shuffled as they are, not as wide partial results
+    counted = both.repartition(key).groupBy(key).agg(
+        *rows, F.min("row").alias("_lo"), F.max("row").alias("_hi"), F.max(F.when(F.col("_table") == 2, F.col("row"))).alias("_later")
+    )
+    same = (F.col("first_rows") == 1) & (F.col("second_rows") == 1) & F.col("_lo").eqNullSafe(F.col("_hi"))
+    return counted.select(key, "first_rows", "second_rows", "_later.*", same.alias("same"))

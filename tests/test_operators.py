@@ -127,3 +127,10 @@ def test_compare_tables(spark):
         1: (1, 1, "a", True), 2: (1, 1, "B", False), 3: (1, 1, "c", False), 4: (1, 1, None, True),
         5: (1, 2, "e", False), 6: (1, 0, None, False), 7: (0, 1, "g", False),
     }
+
+
+def test_compare_tables_shuffles_rows_not_partial_results(spark, capsys):
+    rows = spark.range(9).withColumn("name", F.lit("a"))
+    compare_tables(rows, rows).explain()
+    below_shuffle = capsys.readouterr().out.split("Exchange", 1)[1]
+    assert "Aggregate" not in below_shuffle
