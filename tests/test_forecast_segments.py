@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.plans import forecast
 from tests.conftest import scale_dir
 
 
@@ -22,3 +23,16 @@ def test_segments_label_every_active_salesman(spark):
     active = jobs.salesman_activity_span(spark, folder).count()
     assert seg.count() == active
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_segments_compute_the_facts_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda total: runs.add(1) or total, "decimal(10,2)").asNondeterministic()
+    # facts made up for the test
+    facts = spark.range(60).select(
+        (F.col("id") % 6).alias("salesman_id"), F.col("id").alias("sale_id"), (F.col("id") % 4).alias("city_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 9).cast("int")).alias("date"), F.col("id").cast("decimal(10,2)").alias("line_total"),
+    )
+    rows = forecast.salesman_segments(facts.withColumn("line_total", seen("line_total")), k=2).collect()
+    assert runs.value == 60
+    assert {r.salesman_id: (r.revenue, r.avg_basket, r.active_days, r.cities, r.sales) for r in rows}[1] == (280.0, 28.0, 3, 2, 10)
