@@ -36,7 +36,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources.csv_files import check_header
 from tallyhouse.sources.scans import scan_city_file, scan_items_above_mark, scan_product_file
 from tallyhouse.sources.xml_feed import shred_parsed
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, store_once
 
 
 @dataclass
@@ -173,7 +173,7 @@ def load_fact_incremental(tables: WarehouseTables, sale_items: DataFrame, sale_h
     facts = tables.fact_sales
     lines = scan_items_above_mark(sale_items, stored_mark(facts))
     dims = {"salesman_id": tables.dim_salesman.read(), "city_id": tables.dim_city.read(), "product_id": tables.dim_product.read()}
-    checked = materialize(checked_lines(lines, sale_headers, dims))
+    checked = store_once(checked_lines(lines, sale_headers, dims), "checked")
     batch = checked.agg(
         F.max("id").alias("last_id"),
         F.count_if(F.size("broken") > 0).alias("broken"),
