@@ -23,6 +23,8 @@ run tables that get broadcast stay small whatever the volume of lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,10 +80,12 @@ def _first_run_after(times: DataFrame, runs: DataFrame, time: str, name: str) ->
     return joined.withColumn(name, pick.cast("int")).drop("day", "ends", "next_first")
 
 
-def loaded_and_current(states: DataFrame, report_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def loaded_and_current(
+    states: DataFrame, report_runs: DataFrame, store: Callable[[DataFrame, str], DataFrame] = store_once
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The facts that the daily loads leave, those of today, and those of today that no run ever loads.
 
-    ``states`` are the ``fact_states`` of all lines; they are computed once for
+    ``states`` are the ``fact_states`` of all lines; ``store`` keeps them once for
     all three.  Loaded facts have the values their run saw, with its ``seq`` and
     ``run_id``.
     """
@@ -89,11 +93,13 @@ def loaded_and_current(states: DataFrame, report_runs: DataFrame) -> tuple[DataF
     seen = _first_run_after(_first_run_after(states, runs, "valid_from", "first_seq"), runs, "valid_to", "next_seq")
     # a state is seen only if no later version becomes visible in the same run
     visible = F.col("first_seq").isNotNull() & (F.col("next_seq").isNull() | (F.col("next_seq") > F.col("first_seq")))
-    seen = seen.select(*FACT_COLUMNS, F.when(visible, F.col("first_seq")).alias("seq"), F.col("valid_to").isNull().alias("current"))
-    along = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_last())
-    seen = store_once(seen.withColumn("first", F.col("seq").isNotNull() & (F.row_number().over(along) == 1)).where("first OR current"), "fact_states")
+    seen = seen.select(*FACT_COLUMNS, F.when(visible, F.col("first_seq")).alias("seq"), F.col("valid_to").isNull().alias("current"), "edited")
+    seen = store(seen.where("seq IS NOT NULL OR current"), "fact_states")
 
-    candidates = seen.where("first")
+    # most lines have one state, so only those of edited lines are brought together
+    once, edited = (seen.where(which).where("seq IS NOT NULL").select(*FACT_COLUMNS, "seq") for which in ("NOT edited", "edited"))
+    along = Window.partitionBy("id").orderBy("seq")
+    candidates = once.unionByName(edited.withColumn("_state", F.row_number().over(along)).where("_state = 1").drop("_state"))
     per_run = candidates.groupBy("seq").agg(F.max("id").alias("_top"))
     prior = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     marks = materialize(per_run.select("seq", F.coalesce(F.max("_top").over(prior), F.lit(0)).alias("mark")).join(runs.select("seq", "run_id"), "seq"))

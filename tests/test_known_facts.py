@@ -11,7 +11,7 @@ from tallyhouse.operators.months import read_months, write_months
 from tallyhouse.plans import waiting
 from tallyhouse.plans.lookback import load_lookback_tradeoff
 from tallyhouse.plans.names import revenue_by_name_at_sale, salesman_name_history
-from tallyhouse.plans.repair import repair_fact_table
+from tallyhouse.plans.repair import fact_corrections, repair_fact_table
 from tests import brute
 from tests.conftest import scale_dir
 
@@ -233,6 +233,15 @@ def test_repair(spark, raw, scratch):
     assert repair_fact_table(spark, path, f"{scratch}/corrections", facts).count() == 0
 
 
+def test_repair_matches_only_wrong_facts_by_id(spark):
+    day = date(2024, 5, 1)
+    good, repeated, gone = fact(1, day), (*fact(1, day)[:5], 9, *fact(1, day)[6:]), fact(2, day)
+    stored, right = spark.createDataFrame([good, repeated, gone, fact(3, day)], FACTS), spark.createDataFrame([good, fact(3, day), fact(4, day)], FACTS)
+    found = fact_corrections(stored, right)
+    assert {(r.id, r.action) for r in found.collect()} == {(1, "delete"), (2, "delete"), (4, "insert")} and found.count() == 3
+    assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_wait_for_their_salesman(spark, raw, scratch):
     folder, _, versions = raw
     known = {}
