Spelling variants: try a letter only where some word has it between the same neighbours

Symptom: finding the words at one edit took 51 of about 223 CPU seconds over 0.51 GB of documents, nearly all in Python.
Evidence: every place of a word was tried with each later letter of 90, about 670 hashes a word over one vocabulary; only about 86 of these letters stand between the same two neighbours in any word.
Fix: note once which letters the vocabulary has between which neighbours (a table of fixed size), and hash only those edits for the filters. Results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 669 -> 533 s, shuffle 0.46 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 130 -> 130 MB; at 6 GB of input CPU 3713 -> 2723 s, shuffle 2.63 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 55 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 260 -> 311 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -1,7 +1,8 @@
 """Spelling variants of words, found by trying edits against Bloom filters.
 
-All words at one edit from a word are generated as hashes, without building
-them.  Filters of the vocabulary, one for each word length, say which of these
+Words at one edit from a word are generated as hashes, without building them.
+A letter is tried only between two neighbours where some word of the vocabulary
+has it.  Filters of the vocabulary, one for each word length, say which of these
 edits may be words.  Only those are written out, shuffled and joined with the
 vocabulary, which removes what the filters let through by chance.
 """
@@ -24,6 +25,9 @@ from tallyhouse.session import materialize
 
 #: Letters a word may hold once A-Z are lower-cased: a-z and U+00C0 to U+00FF, which are single bytes in Latin-1.
 LETTERS = np.array([*range(0x61, 0x7B), *range(0xC0, 0x100)], np.uint8)
+#: Places of bytes in ``LETTERS``, from 1 on; 0 stands for the end of a word.
+NUMBER = np.zeros(256, np.int64)
+NUMBER[LETTERS] = np.arange(1, len(LETTERS) + 1)
 #: Words in lower-cased UTF-8.
 WORD = re.compile(rb"(?:[a-z]++|\xc3[\x80-\xbf])++")
 #: Words that one set of filters holds; a larger vocabulary is tried against several sets in turn.
@@ -53,11 +57,15 @@ def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 7, mi
 
 @dataclass(frozen=True)
 class Spelled:
-    """Words as one run of letters, with what edits of their hashes need."""
+    """Words as one run of letters, with what edits of their hashes need.
+
+    ``beside`` numbers the two neighbours of a letter.
+    """
 
     letters: np.ndarray
     word: np.ndarray
     place: np.ndarray
+    beside: np.ndarray
     power: np.ndarray
     term: np.ndarray
     before: np.ndarray
@@ -71,12 +79,14 @@ def spell(words: list[str]) -> Spelled:
     start = np.cumsum(length) - length
     word = np.repeat(np.arange(len(words)), length)
     place = np.arange(len(letters)) - start[word]
+    left = np.where(place > 0, np.roll(NUMBER[letters], 1), 0)
+    right = np.where(place < length[word] - 1, np.roll(NUMBER[letters], -1), 0)
     powers = np.full(int(length.max(initial=0)) + 1, _STEP, np.uint64)
     powers[0] = 1
     power = np.cumprod(powers, dtype=np.uint64)[place]
     term = BYTE[letters] * power
     until = np.concatenate([np.zeros(1, np.uint64), np.cumsum(term, dtype=np.uint64)])
-    return Spelled(letters, word, place, power, term, until[:-1] - until[start[word]], until[start + length] - until[start], length)
+    return Spelled(letters, word, place, left * (len(LETTERS) + 1) + right, power, term, until[:-1] - until[start[word]], until[start + length] - until[start], length)
 
 
 @dataclass(frozen=True)
@@ -103,6 +113,20 @@ class Filters:
         return own % np.uint64(self.parts) == self.part, block, bits
 
 
+def letters_between(vocabulary: DataFrame) -> np.ndarray:
+    """For every two neighbours, which of ``LETTERS`` stand between them in some word."""
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = spell(batch.column(0).to_pylist())
+            yield pa.record_batch([pa.array(np.unique(own.beside * len(LETTERS) + NUMBER[own.letters] - 1))], ["seen"])
+
+    found = vocabulary.select("word").mapInArrow(seen, "seen long").distinct().toArrow()
+    out = np.zeros(((len(LETTERS) + 1) ** 2, len(LETTERS)), bool)
+    out.flat[found["seen"].to_numpy()] = True
+    return out
+
+
 def _filled(vocabulary: DataFrame, filters: Filters) -> np.ndarray:
     """The blocks of the filters, of eight bytes for every two words."""
 
@@ -118,11 +142,11 @@ def _filled(vocabulary: DataFrame, filters: Filters) -> np.ndarray:
     return out
 
 
-def possible_edits(words: list[str], filters: Filters, filled: np.ndarray) -> Iterator[tuple[int, str]]:
+def possible_edits(words: list[str], between: np.ndarray, filters: Filters, filled: np.ndarray) -> Iterator[tuple[int, str]]:
     """``(number of the word, edit)`` for edits that the filters take for words.
 
-    Letters are deleted, and replaced by later ones of ``LETTERS``; the other
-    edits are the same pairs seen from the other word.
+    Letters are deleted, and replaced by later ones of ``LETTERS`` that
+    ``between`` allows; the other edits are the same pairs seen from the other word.
     """
     own = spell(words)
     for i in range(0, len(own.letters), _POSITIONS):
@@ -133,15 +157,16 @@ def possible_edits(words: list[str], filters: Filters, filled: np.ndarray) -> It
         same = np.concatenate([own.letters[max(0, i - 1) : i] if i else np.zeros(1, np.uint8), letters[:-1]]) == letters
         cut = np.flatnonzero(~same | (place == 0))
         here, block, bits = filters.places(mix(before[cut] + (total - before - term)[cut] * _BACK), length[cut] - 1)
-        for k in cut[here & ((filled[block] & bits) == bits)]:
-            w, p = words[word[k]], place[k]
-            yield int(word[k]), w[:p] + w[p + 1 :]
-        k, to = np.nonzero(LETTERS > letters[:, None])
+        k = cut[here & ((filled[block] & bits) == bits)]
+        for n, p in zip(word[k].tolist(), place[k].tolist(), strict=True):
+            w = words[n]
+            yield n, w[:p] + w[p + 1 :]
+        k, to = np.divmod(np.flatnonzero(between[own.beside[at]] & (LETTERS > letters[:, None])), len(LETTERS))
         here, block, bits = filters.places(mix(total[k] - term[k] + BYTE[LETTERS[to]] * own.power[at][k]), length[k])
         hit = here & ((filled[block] & bits) == bits)
-        for k, letter in zip(k[hit], LETTERS[to[hit]], strict=True):
-            w, p = words[word[k]], place[k]
-            yield int(word[k]), w[:p] + chr(letter) + w[p + 1 :]
+        for n, p, letter in zip(word[k[hit]].tolist(), place[k[hit]].tolist(), LETTERS[to[hit]].tolist(), strict=True):
+            w = words[n]
+            yield n, w[:p] + chr(letter) + w[p + 1 :]
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -154,6 +179,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     # two words a block, and enough blocks to keep chance hits rare for few words
     blocks = sizes // (2 * parts) + 64
     sc, edits = vocabulary.sparkSession.sparkContext, None
+    between = sc.broadcast(letters_between(vocabulary))
     for part in range(parts):
         filters = Filters(np.cumsum(blocks) - blocks, blocks, part, parts)
         filled = sc.broadcast(_filled(vocabulary, filters))
@@ -162,7 +188,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
             for batch in batches:
                 for i in range(0, batch.num_rows, 1000):
                     some = batch.slice(i, 1000)
-                    found = list(possible_edits(some.column(0).to_pylist(), filters, filled.value))
+                    found = list(possible_edits(some.column(0).to_pylist(), between.value, filters, filled.value))
                     own = some.take(pa.array([k for k, _ in found], pa.int64()))
                     yield pa.record_batch([*own.columns, pa.array([e for _, e in found], pa.string())], ["a", "a_n", "edit"])
 

@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.llm.jaccard_join import bitmaps, most_differences, part_keys, similar_documents, size_bands
 from tallyhouse.llm.manifest import manifest
-from tallyhouse.llm.spelling import LETTERS, count_words, spelling_variants
+from tallyhouse.llm.spelling import LETTERS, LONGEST, Filters, count_words, letters_between, possible_edits, spelling_variants
 from tests.llm.test_documents import SCHEMA, lower, made_rows, shingles
 
 
@@ -99,6 +99,22 @@ def test_spelling_variants(spark, monkeypatch, filter_words):
         assert (r.n, r.n_near, r.form, r.form_n, r.root) == (n[r.word], len(near[r.word]), form[r.word], n.get(form[r.word]), root(r.word))
 
 
+def test_letters_are_tried_where_neighbours_allow_them(spark):
+    words = ["lantern", "lanterns", "lentern", "pattern", "àntenna", "zzzzzzz"]
+    between = letters_between(spark.createDataFrame([(w,) for w in words], "word string").repartition(3))
+    seen = {f" {w} "[i : i + 3] for w in words for i in range(len(w))}
+    assert between.sum() == len(seen)
+    # filters that let every edit through
+    filters, filled = Filters(np.zeros(LONGEST + 1, np.int64), np.ones(LONGEST + 1, np.int64), 0, 1), np.full(1, ~np.uint64(0))
+    for k, word in enumerate(words):
+        cut = {word[:i] + word[i + 1 :] for i in range(len(word))}
+        later = {(i, chr(c)) for i in range(len(word)) for c in LETTERS if chr(c) > word[i]}
+        put = {word[:i] + c + word[i + 1 :] for i, c in later if f" {word[:i]}{c}{word[i + 1 :]} "[i : i + 3] in seen}
+        found = [e for w, e in possible_edits(words, between, filters, filled) if w == k]
+        assert set(found) == cut | put and len(found) == len(cut) + len(put)
+    assert not letters_between(spark.createDataFrame([], "word string")).any()
+
+
 def test_words_of_odd_texts(spark):
     rows = made_rows()
     docs = spark.createDataFrame([*rows, (1, "ÉTERNEL éternel2éternel Éternel", None, None, None)], SCHEMA).repartition(3)
