Spelling variants: find long words with one pattern instead of filtering all words

Symptom: the step that reads texts and counts their words took 142 of about 223 CPU seconds over 0.51 GB of documents.
Evidence: over 10,000 texts, counting alone took 3.0 CPU seconds in Python; it built an object for each word, though four in five are too short to count.
Fix: one pattern over the decoded text finds only words with enough letters, so short words are never built and Spark need not filter them again. Results stay the same, also for text that is not valid UTF-8.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 669 -> 533 s, shuffle 0.46 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 130 -> 130 MB; at 6 GB of input CPU 3713 -> 2723 s, shuffle 2.63 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 55 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 260 -> 311 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -28,8 +28,6 @@ LETTERS = np.array([*range(0x61, 0x7B), *range(0xC0, 0x100)], np.uint8)
 #: Places of bytes in ``LETTERS``, from 1 on; 0 stands for the end of a word.
 NUMBER = np.zeros(256, np.int64)
 NUMBER[LETTERS] = np.arange(1, len(LETTERS) + 1)
-#: Words in lower-cased UTF-8.
-WORD = re.compile(rb"(?:[a-z]++|\xc3[\x80-\xbf])++")
 #: Words that one set of filters holds; a larger vocabulary is tried against several sets in turn.
 FILTER_WORDS = 1 << 22
 #: Words of this length and above share a filter.
@@ -41,18 +39,19 @@ _POSITIONS = 1 << 14
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 7, min_count: int = 2) -> DataFrame:
     """``word, n`` of all words with enough letters and occurrences; null texts have none."""
+    words = re.compile(f"[{re.escape(bytes(LETTERS).decode('latin-1'))}]{{{max(1, min_length)},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[bytes] = Counter()
+            found: Counter[str] = Counter()
             for text in batch.column(0):
                 if text.is_valid:
-                    # a word has no fewer bytes than letters
-                    found.update([w for w in WORD.findall(text.as_buffer().to_pybytes().lower()) if len(w) >= min_length])
-            yield pa.record_batch([pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                    # lower-cased as bytes, which changes A-Z only
+                    found.update(words.findall(text.as_buffer().to_pybytes().lower().decode("utf-8", "replace")))
+            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n long")
-    return counted.where(F.char_length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 @dataclass(frozen=True)

@@ -123,6 +123,16 @@ def test_words_of_odd_texts(spark):
     assert spelling_variants(count_words(docs.limit(0))).count() == 0
 
 
+def test_short_words_never_reach_the_count(spark):
+    # deliberately corrupted text, made up for the test: lone bytes of longer characters stand between and beside letters
+    texts = [b"abcdefg\xc3 ABCDEFG\x80h", b"\xe2\x82\xc3\xa9bcdefg \xc3\x89bcdefg", "ééébcd éabcdef éabcdef œabcdefg 字abcdefg😀ab×÷defgh ab×÷defgh".encode(), b"", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text binary")
+    counted = count_words(docs, min_count=1)
+    assert {r.word: r.n for r in counted.collect()} == {"abcdefg": 4, "ébcdefg": 1, "Ébcdefg": 1, "éabcdef": 2, "ab×÷defgh": 2}
+    assert {r.word for r in count_words(docs, min_length=0, min_count=1).collect()} >= {"h", "ééébcd"}
+    assert "char_length" not in counted._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize(("words", "percent", "tile"), [(3, 90, None), (5, 80, None), (3, 90, 2048), (5, 80, 2048)])
 def test_similar_documents(spark, monkeypatch, words, percent, tile):
     if tile:
